@@ -108,9 +108,12 @@ class Pieces:
 
         A window that looks at most that far back then sees what it would see in the whole group.
         """
+        own = df.withColumn(IS_CONTEXT, F.lit(False))
+        if not self.cuts:
+            return own
         tails = latest_rows(df.where(self._is_cut()), self.partition, self.order, rows)
         context = tails.withColumns({PIECE: F.col(PIECE) + 1, IS_CONTEXT: F.lit(True)})
-        return df.withColumn(IS_CONTEXT, F.lit(False)).unionByName(context)
+        return own.unionByName(context)
 
     def carry(
         self, df: DataFrame, summaries: Mapping[str, Column], carried: Mapping[str, Column]

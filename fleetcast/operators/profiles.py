@@ -24,6 +24,9 @@ MIN_WARM_PAIRS = 31
 # Keeps the coefficient of variation defined for a device that never used energy.
 _MEAN_OFFSET = 1e-9
 
+# The calendar cycles over which a device has a profile, each with the slot of a reading.
+CYCLES = {"hour": utc.hour, "dow": utc.weekday, "month": utc.month}
+
 DEVICE_STATS = (
     "dev_mean_x2",
     "dev_std_x2",
@@ -146,7 +149,7 @@ def mean_use_by(train: DataFrame, slot: Column, name: str) -> DataFrame:
     )
 
 
-def slot_map(slot: str, value: Column | str) -> Column:
+def slot_map(slot: str, value: str) -> Column:
     """An aggregate: a device's profile as one map from calendar slot to value.
 
     The calendar bounds it at 24 entries. With all profiles on one row per device, attaching them
@@ -160,19 +163,28 @@ def pooled_mean(mean: str, rows: str) -> Column:
     return F.try_divide(F.sum(F.col(mean) * F.col(rows)), F.sum(rows))
 
 
-def packed_profiles(train: DataFrame, seasonal: bool = True) -> DataFrame:
-    """Per device, the map ``by_hour``, and if ``seasonal`` also ``by_weekday`` and ``by_month``."""
-
-    def packed(profile: DataFrame, slot: str, value: Column | str, name: str) -> DataFrame:
-        return profile.groupBy("device_id").agg(slot_map(slot, value).alias(name))
+def packed_profiles(train: DataFrame, cycles: Sequence[str] = tuple(CYCLES)) -> DataFrame:
+    """Per device, a map ``by_<cycle>`` from each slot to its usual use and temperature.
 
-    hours = packed(hour_profile(train), "hour", "dev_hour_x2", "by_hour")
-    if not seasonal:
-        return hours
-    weekdays = packed(weekday_profile(train), "dayofweek", "dev_dow_x2", "by_weekday")
-    month_values = F.struct("dev_month_x2", "dev_month_x2_std", "dev_month_temp_mean")
-    months = packed(month_profile(train), "month", month_values, "by_month")
-    return hours.join(weekdays, "device_id").join(months, "device_id")
+    All cycles come from one pass over the training rows.
+    """
+    slots = (F.struct(F.lit(name).alias("cycle"), CYCLES[name]().alias("slot")) for name in cycles)
+    usual = F.struct(
+        F.avg("x2").alias("mean"),
+        std_or_zero("x2").alias("std"),
+        F.avg("temperature").alias("temperature"),
+    )
+    maps = (
+        F.expr(f"map_from_entries(collect_list((slot, usual)) FILTER (WHERE cycle = '{name}'))")
+        for name in cycles
+    )
+    return (
+        train.select("device_id", "x2", "temperature", F.inline(F.array(*slots)))
+        .groupBy("device_id", "cycle", "slot")
+        .agg(usual.alias("usual"))
+        .groupBy("device_id")
+        .agg(*(packed.alias(f"by_{name}") for name, packed in zip(cycles, maps)))
+    )
 
 
 def unpack_profiles(df: DataFrame) -> DataFrame:
@@ -181,18 +193,20 @@ def unpack_profiles(df: DataFrame) -> DataFrame:
     A missing entry falls back on the device's ``dev_mean_x2`` or ``dev_std_x2``. In a month that
     training never saw, the reading's temperature counts as normal, so its anomaly is 0.
     """
-    columns = {"dev_hour_x2": F.coalesce(F.try_element_at("by_hour", utc.hour()), "dev_mean_x2")}
-    if "by_month" in df.columns:
-        month = F.try_element_at("by_month", utc.month())
-        normal = F.coalesce(month["dev_month_temp_mean"], "temperature")
+    usual = {
+        name: F.try_element_at(f"by_{name}", slot())
+        for name, slot in CYCLES.items()
+        if f"by_{name}" in df.columns
+    }
+    columns = {f"dev_{name}_x2": F.coalesce(usual[name]["mean"], "dev_mean_x2") for name in usual}
+    if "month" in usual:
+        normal = F.coalesce(usual["month"]["temperature"], "temperature")
         columns |= {
-            "dev_dow_x2": F.coalesce(F.try_element_at("by_weekday", utc.weekday()), "dev_mean_x2"),
-            "dev_month_x2": F.coalesce(month["dev_month_x2"], "dev_mean_x2"),
-            "dev_month_x2_std": F.coalesce(month["dev_month_x2_std"], "dev_std_x2"),
+            "dev_month_x2_std": F.coalesce(usual["month"]["std"], "dev_std_x2"),
             "dev_month_temp_mean": normal,
             "temp_dev_from_monthly": F.col("temperature") - normal,
         }
-    return df.withColumns(columns).drop("by_hour", "by_weekday", "by_month")
+    return df.withColumns(columns).drop(*(f"by_{name}" for name in usual))
 
 
 def target_encode(df: DataFrame, readings: DataFrame) -> DataFrame:

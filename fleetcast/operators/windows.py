@@ -7,13 +7,11 @@ sort is newest first, because back-filling is then a running aggregate like the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast import schema
@@ -28,9 +26,11 @@ _SIGNALS = {
 }
 
 # Spark adds up a sliding frame anew for every row. Long windows are therefore put together from
-# sums over these shorter ones: a week takes 6 + 4 + 7 additions rather than 168. Differences of
-# running totals would be as fast, but one huge value would spoil all the rows after it.
-_BLOCKS = (24, 6)
+# sums over blocks of this many rows: a week takes 12 + 14 additions rather than 168. Differences
+# of running totals would be faster still, but one huge value would spoil all the rows after it.
+_BLOCK = 12
+
+_NEWEST_FIRST = f"PARTITION BY device_id, {PIECE} ORDER BY timedate DESC, row_id DESC"
 
 
 @dataclass(frozen=True)
@@ -136,76 +136,69 @@ def window_pieces(
     """Add ``features`` and keep the rows' pieces, so that a later join can reuse the shuffle."""
     absent = set(schema.READING_OPTIONAL) - set(readings.columns)
     features = [feature for feature in features if feature.signal not in absent]
-    signals = {f"_{f.signal}": F.expr(_SIGNALS.get(f.signal, f.signal)) for f in features}
-    newest_first = pieces.backward
+    signals = {f"_{f.signal}": _SIGNALS.get(f.signal, f.signal) for f in features}
+    parts, formulas = {}, {}
+    for feature in features:
+        formulas[feature.name] = _formula(feature, parts)
 
-    rows = pieces.with_context(pieces.assign(readings), reach(features)).withColumns(signals)
-    spans = {(f.signal, f.rows) for f in features if f.statistic in ("mean", "sum")}
+    rows = pieces.with_context(pieces.assign(readings), reach(features))
     result = (
-        _with_totals(rows, spans, newest_first)
-        .withColumns({feature.name: _evaluate(feature, newest_first) for feature in features})
-        .where(~F.col(IS_CONTEXT))
-        .select(*readings.columns, PIECE, *(feature.name for feature in features))
+        rows.selectExpr("*", *_select_list(signals))
+        .selectExpr("*", *_select_list(parts))
+        .selectExpr(*rows.columns, *_select_list(formulas))
+        .where(f"NOT {IS_CONTEXT}")
+        .drop(IS_CONTEXT)
     )
-    return backfill(result, [f.name for f in features if f.statistic == "lag"], pieces)
+    return _backfill_across(result, [f.name for f in features if f.statistic == "lag"], pieces)
 
 
-def backfill(df: DataFrame, columns: Sequence[str], pieces: Pieces) -> DataFrame:
-    """Replace nulls with the group's next non-null value, however many pieces ahead it lies."""
-    if not columns:
-        return df
-    place = F.struct(*pieces.order)
-    carried = pieces.carry(
-        df,
-        {name: F.min_by(name, F.when(F.col(name).isNotNull(), place)) for name in columns},
-        {f"_next_{name}": F.last(name, True).over(pieces.later) for name in columns},
-    )
-    from_here_on = pieces.backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = {
-        name: F.coalesce(F.last(name, True).over(from_here_on), f"_next_{name}") for name in columns
-    }
-    return carried.withColumns(filled).select(*df.columns)
+def _formula(feature: WindowFeature, parts: dict[str, str]) -> str:
+    """A feature as SQL. Windows cannot be nested, so inner ones are added to ``parts`` by name."""
+    value, rows = f"_{feature.signal}", feature.rows
+
+    def trailing(function: str, length: int) -> str:
+        name = f"{value}_{function}_{length}"
+        frame = f"ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING"
+        parts[name] = f"{function}({value}) OVER ({_NEWEST_FIRST} {frame})"
+        return name
 
+    def in_blocks(function: str) -> str:
+        length = rows if rows % _BLOCK else _BLOCK
+        newest = trailing(function, length)
+        blocks = [newest, *(_earlier(newest, offset) for offset in range(length, rows, length))]
+        return f"({' + '.join(f'coalesce({block}, 0)' for block in blocks)})"
 
-def _total(kind: str, signal: str, rows: int) -> str:
-    return f"_{kind}_{signal}_{rows}"
+    if feature.statistic == "mean":
+        return f"try_divide({in_blocks('sum')}, {in_blocks('count')})"
+    if feature.statistic == "sum":
+        return f"if({in_blocks('count')} > 0, {in_blocks('sum')}, null)"
+    if feature.statistic == "std":
+        return f"coalesce({trailing('stddev_samp', rows)}, 0)"
 
+    lagged = f"{value}_lag_{rows}"
+    parts[lagged] = _earlier(value, rows)
+    if feature.statistic == "change":
+        return f"coalesce({value} - {lagged}, 0)"
+    return f"last({lagged}, true) OVER ({_NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
 
-def _block(rows: int) -> int | None:
-    return next((block for block in _BLOCKS if block < rows and rows % block == 0), None)
 
+def _earlier(column: str, rows: int) -> str:
+    return f"lead({column}, {rows}) OVER ({_NEWEST_FIRST})"
 
-def _with_totals(df: DataFrame, spans: set[tuple[str, int]], newest_first: WindowSpec) -> DataFrame:
-    """Add the sum and the number of values for each signal and window length."""
-    spans = set(spans)
-    for block in _BLOCKS:
-        spans |= {(signal, block) for signal, rows in spans if _block(rows) == block}
 
-    for block in (None, *reversed(_BLOCKS)):
-        totals = {}
-        for signal, rows in sorted(span for span in spans if _block(span[1]) == block):
-            if block is None:
-                frame = newest_first.rowsBetween(Window.currentRow, rows - 1)
-                value = f"_{signal}"
-                totals[_total("sum", signal, rows)] = F.sum(F.zeroifnull(value)).over(frame)
-                totals[_total("count", signal, rows)] = F.count(value).over(frame)
-                continue
-            for kind in ("sum", "count"):
-                part = _total(kind, signal, block)
-                older = (F.lead(part, at, 0).over(newest_first) for at in range(block, rows, block))
-                totals[_total(kind, signal, rows)] = reduce(add, older, F.col(part))
-        df = df.withColumns(totals)
-    return df
+def _select_list(formulas: Mapping[str, str]) -> list[str]:
+    return [f"{formula} AS {name}" for name, formula in formulas.items()]
 
 
-def _evaluate(feature: WindowFeature, newest_first: WindowSpec) -> Column:
-    value = f"_{feature.signal}"
-    if feature.statistic in ("mean", "sum"):
-        total, count = (_total(kind, feature.signal, feature.rows) for kind in ("sum", "count"))
-        divisor = count if feature.statistic == "mean" else 1
-        return F.expr(f"if({count} > 0, {total} / {divisor}, null)")
-    if feature.statistic == "std":
-        frame = newest_first.rowsBetween(Window.currentRow, feature.reach)
-        return F.coalesce(F.stddev_samp(value).over(frame), F.lit(0.0))
-    older = F.lead(value, feature.rows).over(newest_first)
-    return older if feature.statistic == "lag" else F.coalesce(F.col(value) - older, F.lit(0.0))
+def _backfill_across(df: DataFrame, columns: Sequence[str], pieces: Pieces) -> DataFrame:
+    """Fill the gaps at the end of a piece from the nearest later piece that has a value."""
+    if not (columns and pieces.cuts):
+        return df
+    place = F.struct(*pieces.order)
+    carried = pieces.carry(
+        df,
+        {name: F.min_by(name, place) for name in columns},
+        {f"_next_{name}": F.last(name, True).over(pieces.later) for name in columns},
+    )
+    filled = {name: F.coalesce(name, f"_next_{name}") for name in columns}
+    return carried.withColumns(filled).select(*df.columns)

@@ -28,7 +28,7 @@ class FeatureSet:
     names: tuple[str, ...]
     windows: tuple[windows.WindowFeature, ...]
     weights: row_features.SeasonWeights
-    seasonal_profiles: bool
+    profile_cycles: tuple[str, ...]
 
 
 BASIC = FeatureSet(
@@ -46,7 +46,7 @@ BASIC = FeatureSet(
     ),
     windows=windows.SHORT_WINDOWS,
     weights=row_features.BASIC_WEIGHTS,
-    seasonal_profiles=False,
+    profile_cycles=("hour",),
 )
 
 _FURTHER_WINDOWS = (*windows.LONG_WINDOWS, *windows.LAGS_AND_TRENDS)
@@ -61,7 +61,7 @@ EXTENDED = FeatureSet(
     ),
     windows=(*BASIC.windows, *_FURTHER_WINDOWS),
     weights=row_features.EXTENDED_WEIGHTS,
-    seasonal_profiles=True,
+    profile_cycles=tuple(profiles.CYCLES),
 )
 
 
@@ -86,7 +86,7 @@ class TrainingStatistics:
             if feature_set is None:
                 return counted("device_id", profiles.entity_stats(train))
             stats = profiles.entity_stats(train, profiles.response_aggregates())
-            packed = profiles.packed_profiles(train, feature_set.seasonal_profiles)
+            packed = profiles.packed_profiles(train, feature_set.profile_cycles)
             return counted("device_id", stats.join(packed, "device_id"))
 
         tables = run_together(
