@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZONE_SUFFIX = r":\d\d(\.\d+)? ?(Z|UTC|[+-]\d\d(:?\d\d)?)\z"
-
 
 def epoch_hour(time: str = "timedate") -> Column:
     """Whole hours since the epoch: consecutive clock hours get consecutive numbers."""
@@ -43,9 +41,6 @@ def year(time: str = "timedate") -> Column:
 
 def parse(text: Column) -> Column:
     """Read ISO 8601 text as an instant. No zone means UTC; unreadable text gives null."""
-    zoned = (
-        F.when(text.rlike(_ZONE_SUFFIX), text)
-        .when(text.contains(":"), F.concat(text, F.lit("Z")))
-        .otherwise(F.concat(text, F.lit(" 00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    timed = F.regexp_replace(text, r"^[\d-]+\z", "$0 00:00:00")
+    with_seconds = F.regexp_replace(timed, r"^[\d-]+[ T]\d\d:\d\d(?!:)", "$0:00")
+    return F.regexp_replace(with_seconds, r"^[\d-]+[ T][\d:.]+\z", "$0Z").try_cast("timestamp")

@@ -19,6 +19,7 @@ from fleetcast.operators.selection import (
     train_rows,
     typed_rows,
 )
+from fleetcast.session import WIDE_ROW_SETTINGS, unless_set
 from fleetcast.sources.storage import StoragePath
 
 FOLDS = 5
@@ -103,7 +104,8 @@ class TrainingSet:
             "device_type",
         )
         writer = rows.write.option("parquet.enable.dictionary#features.list.element", "false")
-        writer.parquet(f"{path}/rows", partitionBy="device_type")
+        with unless_set(table.sparkSession, WIDE_ROW_SETTINGS):
+            writer.parquet(f"{path}/rows", partitionBy="device_type")
         description = {
             "features": list(features),
             "segments": {key: asdict(segment) for key, segment in segments.items()},

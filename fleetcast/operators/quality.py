@@ -33,25 +33,26 @@ def missing_value_report(stored: DataFrame) -> DataFrame:
     Takes readings as they are stored, before non-finite values are turned into null.
     """
     names = present(stored, schema.MEASUREMENTS)
-    group = F.when(F.col("period").isin(*schema.PERIODS), F.col("period")).otherwise("other")
-    tallies = (
-        F.expr(
-            f"""struct(
-                count(*) - count({name}) AS null_count,
-                count_if(isnan({name})) AS nan_count,
-                count({name}) - count_if(isnan({name})) - count(_{name}) AS infinite_count,
-                count(_{name}) AS finite_count,
-                min(_{name}) AS min_value, max(_{name}) AS max_value, avg(_{name}) AS mean_value
-            ) AS {name}"""
-        )
-        for name in names
-    )
+    groups = F.lit(["other", *schema.PERIODS])
+    group = F.zeroifnull(F.array_position(F.lit(list(schema.PERIODS)), F.col("period")))
+    usable = finite("value")
     return (
-        stored.withColumns({f"_{name}": finite(name) for name in names})
-        .groupBy(group.alias("period_group"))
-        .agg(F.count("*").alias("readings"), *tallies)
-        .unpivot(["period_group", "readings"], names, "measurement", "tally")
-        .select("period_group", "measurement", "readings", "tally.*")
+        stored.select(group.alias("group"), F.array(*names).alias("values"))
+        .select("group", F.posexplode("values").alias("column", "value"))
+        .groupBy("group", "column")
+        .agg(
+            F.get(groups, F.col("group").cast("int")).alias("period_group"),
+            F.get(F.lit(names), "column").alias("measurement"),
+            F.count("*").alias("readings"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_if(F.isnan("value")).alias("nan_count"),
+            F.count_if(F.abs("value") == float("inf")).alias("infinite_count"),
+            F.count(usable).alias("finite_count"),
+            F.min(usable).alias("min_value"),
+            F.max(usable).alias("max_value"),
+            F.avg(usable).alias("mean_value"),
+        )
+        .drop("group", "column")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast import schema
@@ -23,19 +23,15 @@ TEST_FROM = datetime(2025, 6, 30, 22, tzinfo=timezone.utc)
 
 DAILY_VALUES = ("x2", *schema.SERIES_REGRESSORS)
 
+# Columns that seldom change, and of which a rollup keeps the first value rather than the mean.
+_SETTINGS = ("device_type", "x3")
+
 
 def hourly_rollup(raw: DataFrame) -> DataFrame:
     """One row per device and hour: sensor means, and the hour's first type and setting."""
-    return (
-        keyed_rows(raw)
-        .groupBy("device_id", utc.hour_start().alias("hour_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            *means(present(raw, schema.AVERAGED_SENSORS)),
-            *(earliest(name).alias(name) for name in present(raw, ["device_type", "x3"])),
-        )
-        .withColumnRenamed("hour_start", "timedate")
-    )
+    firsts = [earliest(name).alias(name) for name in present(raw, _SETTINGS)]
+    hours = keyed_rows(raw).withColumn("hour", utc.hour_start())
+    return _roll_up(hours, ["device_id", "hour"], firsts).withColumnRenamed("hour", "timedate")
 
 
 def assign_periods(
@@ -76,12 +72,8 @@ def monthly_rollup(raw: DataFrame, devices: DataFrame) -> DataFrame:
         # Among equal times the lowest code wins, and codes follow the text with null last.
         code_order = "struct(timedate, device_type IS NULL, string(device_type) AS text)"
         firsts.append(F.expr(f"coalesce(min({code_order}).text, '') AS type_text"))
-    monthly = (
-        with_year_month(keyed_rows(raw))
-        .groupBy(*schema.CELL)
-        .agg(F.count("*").alias("readings"), *means(present(raw, schema.AVERAGED_SENSORS)), *firsts)
-        .join(devices, "device_id", "left")
-    )
+    monthly = _roll_up(with_year_month(keyed_rows(raw)), schema.CELL, firsts)
+    monthly = monthly.join(devices, "device_id", "left")
     if not has_types:
         return monthly
     codes = label_encode(raw).selectExpr(
@@ -103,3 +95,24 @@ def entity_feature_profile(monthly: DataFrame, features: Sequence[str]) -> DataF
         F.count("*").alias("month_count"),
         F.count("x2").alias("labelled_months"),
     )
+
+
+def _roll_up(raw: DataFrame, keys: Sequence[str], firsts: Sequence[Column]) -> DataFrame:
+    """Row count and sensor means per group, and the aggregates ``firsts`` over ``_SETTINGS``.
+
+    Picking a first value makes Spark sort its input. So readings are first added up, by hash,
+    per group and combination of settings, and only those few totals are sorted.
+    """
+    sensors = present(raw, schema.AVERAGED_SENSORS)
+    if not firsts:
+        return raw.groupBy(*keys).agg(F.count("*").alias("readings"), *means(sensors))
+    totals = raw.groupBy(*keys, *present(raw, _SETTINGS)).agg(
+        F.count("*").alias("readings"),
+        F.min("timedate").alias("timedate"),
+        *(F.expr(f"{how}({name}) AS {how}_{name}") for name in sensors for how in ("sum", "count")),
+    )
+    return totals.groupBy(*keys).agg(
+        F.sum("readings").alias("readings"),
+        *(F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS {name}") for name in sensors),
+        *firsts,
+    )

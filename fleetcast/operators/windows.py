@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -26,8 +27,8 @@ _SIGNALS = {
 }
 
 # Spark adds up a sliding frame anew for every row. Long windows are therefore put together from
-# sums over blocks of this many rows: a week takes 12 + 14 additions rather than 168. Differences
-# of running totals would be faster still, but one huge value would spoil all the rows after it.
+# blocks of this many rows: a week takes 12 + 14 additions rather than 168. Differences of running
+# totals would be faster still, but one huge value would spoil all the rows after it.
 _BLOCK = 12
 
 _NEWEST_FIRST = f"PARTITION BY device_id, {PIECE} ORDER BY timedate DESC, row_id DESC"
@@ -137,9 +138,8 @@ def window_pieces(
     absent = set(schema.READING_OPTIONAL) - set(readings.columns)
     features = [feature for feature in features if feature.signal not in absent]
     signals = {f"_{f.signal}": _SIGNALS.get(f.signal, f.signal) for f in features}
-    parts, formulas = {}, {}
-    for feature in features:
-        formulas[feature.name] = _formula(feature, parts)
+    parts = {}
+    formulas = {feature.name: _formula(feature, parts) for feature in features}
 
     rows = pieces.with_context(pieces.assign(readings), reach(features))
     result = (
@@ -155,31 +155,35 @@ def window_pieces(
 def _formula(feature: WindowFeature, parts: dict[str, str]) -> str:
     """A feature as SQL. Windows cannot be nested, so inner ones are added to ``parts`` by name."""
     value, rows = f"_{feature.signal}", feature.rows
+    if feature.statistic == "change":
+        return f"coalesce({value} - {_earlier(value, rows)}, 0)"
+    if feature.statistic == "lag":
+        parts[f"_{feature.name}"] = _earlier(value, rows)
+        return f"last(_{feature.name}, true) OVER ({_NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
 
-    def trailing(function: str, length: int) -> str:
-        name = f"{value}_{function}_{length}"
-        frame = f"ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING"
-        parts[name] = f"{function}({value}) OVER ({_NEWEST_FIRST} {frame})"
-        return name
+    length = rows if rows % _BLOCK else _BLOCK
+    frame = f"{_NEWEST_FIRST} ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING"
 
-    def in_blocks(function: str) -> str:
-        length = rows if rows % _BLOCK else _BLOCK
-        newest = trailing(function, length)
+    def per_block(function: str) -> list[str]:
+        newest = f"{value}_{function}_{length}"
+        parts[newest] = f"{function}({value}) OVER ({frame})"
         blocks = [newest, *(_earlier(newest, offset) for offset in range(length, rows, length))]
-        return f"({' + '.join(f'coalesce({block}, 0)' for block in blocks)})"
+        return [f"coalesce({figure}, 0)" for figure in blocks]
 
+    sums, counts = per_block("sum"), per_block("count")
+    total, count = f"({' + '.join(sums)})", f"({' + '.join(counts)})"
     if feature.statistic == "mean":
-        return f"try_divide({in_blocks('sum')}, {in_blocks('count')})"
+        return f"try_divide({total}, {count})"
     if feature.statistic == "sum":
-        return f"if({in_blocks('count')} > 0, {in_blocks('sum')}, null)"
-    if feature.statistic == "std":
-        return f"coalesce({trailing('stddev_samp', rows)}, 0)"
-
-    lagged = f"{value}_lag_{rows}"
-    parts[lagged] = _earlier(value, rows)
-    if feature.statistic == "change":
-        return f"coalesce({value} - {lagged}, 0)"
-    return f"last({lagged}, true) OVER ({_NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
+        return f"if({count} > 0, {total}, null)"
+    # The squared deviations of a window are those within its blocks plus those between them.
+    within = [f"{n} * {variance}" for n, variance in zip(counts, per_block("var_pop"))]
+    between = [
+        f"pow({s} * {m} - {t} * {n}, 2) / greatest({n} * {m}, 1)"
+        for (s, n), (t, m) in combinations(zip(sums, counts), 2)
+    ]
+    squares = f"{' + '.join(within)} + ({' + '.join(between) or 0}) / {count}"
+    return f"if({count} > 1, sqrt(({squares}) / ({count} - 1)), 0)"
 
 
 def _earlier(column: str, rows: int) -> str:

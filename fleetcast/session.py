@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM only ever interprets methods longer than this. Spark would fuse a wide feature table
+# into one, at several times the cost per row.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _DEFAULTS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +35,16 @@ def create_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, from which the library sizes its own tasks."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` that the session leaves open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in open_names:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)

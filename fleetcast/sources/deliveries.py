@@ -7,6 +7,7 @@ header is resolved once and travels with its lines, so parsing needs no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,20 +17,15 @@ from fleetcast import schema
 from fleetcast.functions import utc
 from fleetcast.operators.joins import attach
 from fleetcast.operators.pieces import number_rows
-from fleetcast.operators.selection import null_non_finite
 from fleetcast.sources.sinks import write_table
 
 OK = "ok"
 LINE = ("file_id", "line_no")
 
-# What a field of each type must look like; Spark's own casts accept more than this.
-_FIELD_PATTERNS = {
-    "bigint": r"^[+-]?\d+\z",
-    "int": r"^[+-]?\d+\z",
-    "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z",
-    "timestamp": r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z",
-    "string": r"(?s).",
-}
+# What a field must look like; Spark's own casts accept more than this.
+_INTEGER = r"^[+-]?\d+\z"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z"
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -50,31 +46,39 @@ def parse_lines(deliveries: DataFrame, columns: Sequence[str] = schema.READING)
     The status is ``field_count``, ``bad_device`` or ``bad_time`` for a line that is rejected, and
     all its values are null. On an ``ok`` line, absent and unreadable values are null.
     """
-    positions = F.transform(_names(columns), lambda name: F.array_position("header", name) - 1)
-    lines = (
-        _with_lines(deliveries)
-        .select("file_id", "lines", F.size("header").alias("width"), positions.alias("positions"))
-        .select("file_id", "width", "positions", F.posexplode("lines").alias("index", "text"))
-        .where("index > 0 AND text != ''")
-        .withColumn("fields", F.split("text", ","))
-    )
-    kept = ["file_id", "line_no", "text"]
-    fields = lines.selectExpr(
+    measured = [name for name in columns if name in schema.MEASUREMENTS]
+    keys = [name for name in columns if name not in measured]
+    layouts = _with_lines(deliveries).selectExpr(
         "file_id",
-        "bigint(index + 1) AS line_no",
-        "text",
-        "size(fields) = width AS whole",
-        *(f"trim(get(fields, int(positions[{at}]))) AS {name}" for at, name in enumerate(columns)),
+        "lines",
+        "size(header) AS width",
+        *(f"{_position(name)} AS at_{name}" for name in keys),
+        f"array({', '.join(map(_position, measured))}) AS positions",
     )
-    typed = null_non_finite(fields.withColumns({name: _parse_field(name) for name in columns}))
     status = (
-        F.when(~F.col("whole"), "field_count")
-        .when(F.col("device_id").isNull(), "bad_device")
-        .when(F.col("timedate").isNull(), "bad_time")
+        F.when(F.size("fields") != F.col("width"), "field_count")
+        .when(F.isnull("device_id"), "bad_device")
+        .when(F.isnull("timedate"), "bad_time")
         .otherwise(OK)
     )
-    return typed.withColumn("status", status).selectExpr(
-        *kept, "status", *(f"if(status = '{OK}', {name}, null) AS {name}" for name in columns)
+    numbers = F.transform(F.transform("positions", _field), _parse_decimal)
+    finite_numbers = F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
+    values = {name: f"if(status = '{OK}', {name}, null)" for name in keys}
+    values |= {name: f"numbers[{index}]" for index, name in enumerate(measured)}
+    return (
+        layouts.select("*", F.posexplode_outer("lines").alias("index", "text"))
+        .where("index > 0 AND text != ''")
+        .withColumn("fields", F.split("text", ","))
+        .withColumns({name: _parse_key(name, _field(F.col(f"at_{name}"))) for name in keys})
+        .withColumn("status", status)
+        .withColumn("numbers", F.when(F.col("status") == OK, finite_numbers))
+        .selectExpr(
+            "file_id",
+            "bigint(index + 1) AS line_no",
+            "text",
+            "status",
+            *(f"{values[name]} AS {name}" for name in columns),
+        )
     )
 
 
@@ -120,26 +124,23 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
 
 def split_by_header(deliveries: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The files that have all of ``columns``, and a list of the others with what they lack."""
-    marked = deliveries.withColumn("header", _header()).withColumn(
-        "missing_columns", _listed(_absent(columns))
-    )
+    marked = _with_lines(deliveries).withColumn("missing_columns", _listed(_absent(columns)))
     return (
         marked.where("missing_columns = ''").select(*deliveries.columns),
         marked.where("missing_columns != ''").select("file_id", "file_name", "missing_columns"),
     )
 
 
-def _content() -> Column:
-    return F.coalesce("content", F.lit(""))
-
-
-def _header() -> Column:
-    first_line = F.regexp_extract(_content(), r"^\uFEFF?([^\n]*?)(\r?\n|\z)", 1)
-    return F.transform(F.split(first_line, ","), lambda name: F.trim(name))
+def _with_lines(deliveries: DataFrame) -> DataFrame:
+    """Add each file's ``lines``, and its ``header`` as names without byte-order mark or padding."""
+    lines = F.split(F.coalesce("content", F.lit("")), r"\r?\n")
+    first_line = F.trim(F.regexp_replace(F.col("lines")[0], r"^\uFEFF", ""))
+    return deliveries.withColumn("lines", lines).withColumn("header", F.split(first_line, " *, *"))
 
 
-def _with_lines(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumns({"header": _header(), "lines": F.split(_content(), r"\r?\n")})
+def _position(column: str) -> str:
+    """SQL for the index of a column's first field, or -1 when the header lacks it."""
+    return f"int(array_position(header, '{schema.csv_name(column)}')) - 1"
 
 
 def _names(columns: Iterable[str]) -> Column:
@@ -154,9 +155,18 @@ def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(names), ",")
 
 
-def _parse_field(name: str) -> Column:
-    kind = schema.COLUMN_TYPES[name]
-    readable = f"if({name} rlike r'{_FIELD_PATTERNS[kind]}', {name}, null)"
+def _field(position: Column) -> Column:
+    return F.trim(F.get("fields", position))
+
+
+def _parse_decimal(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+
+
+def _parse_key(column: str, text: Column) -> Column:
+    kind = schema.COLUMN_TYPES[column]
+    if kind == "string":
+        return F.when(text != "", text)
     if kind == "timestamp":
-        return utc.parse(F.expr(readable))
-    return F.expr(f"try_cast({readable} AS {kind})")
+        return utc.parse(F.regexp_extract(text, _TIME, 0))
+    return F.regexp_extract(text, _INTEGER, 0).try_cast(kind)

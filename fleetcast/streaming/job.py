@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetcast.session import WIDE_ROW_SETTINGS, unless_set
 from fleetcast.sources.keyed_table import KeyedTable
 from fleetcast.sources.tables import declared_type
 
@@ -68,19 +68,5 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/progress")
             .foreachBatch(self.apply)
         )
-        with _state_on_disk(self.spark):
+        with _starting, unless_set(self.spark, {**_STATE_SETTINGS, **WIDE_ROW_SETTINGS}):
             return (writer.trigger(**trigger) if trigger else writer).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply ``_STATE_SETTINGS`` to a query that starts now, unless the session has its own."""
-    with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
