@@ -17,8 +17,9 @@ from fleetcast.operators.selection import distinct_keys, filter_horizon, is_trai
 from fleetcast.settings import Horizon
 from fleetcast.workspace import materialize
 
-# The two parts of the season that are rescaled separately.
+# The two parts of the season that are rescaled separately, and their usual factors.
 MONTH_GROUPS = {"may_august": (5, 6, 7, 8), "september_october": (9, 10)}
+SEASON_FACTORS = {"may_august": 1.1, "september_october": 0.9}
 
 FALLBACK_SOURCES = ("device_month", "device_mean", "fleet_median")
 
@@ -99,9 +100,8 @@ def missing_months(grid: DataFrame, draft: DataFrame) -> DataFrame:
     )
 
 
-def season_factors(may_august: float = 1.1, september_october: float = 0.9) -> dict[int, float]:
+def season_factors(by_group: Mapping[str, float] = SEASON_FACTORS) -> dict[int, float]:
     """The factor of each month, from one factor per part of the season."""
-    by_group = {"may_august": may_august, "september_october": september_october}
     return {month: by_group[group] for group, months in MONTH_GROUPS.items() for month in months}
 
 

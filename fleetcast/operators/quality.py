@@ -137,39 +137,38 @@ def range_shift(
     """
     names = present(readings, features)
     typed = typed_rows(readings)
-    ranges = materialize(
-        train_rows(typed)
-        .groupBy("device_type")
-        .agg(
-            *(F.expr(f"count({name}) AS seen_{name}") for name in names),
-            *(sketch_quantiles(n, [tail, 1 - tail], rank_error).alias(f"ends_{n}") for n in names),
+    sketches = (
+        F.struct(
+            F.count(name).alias("seen"),
+            sketch_quantiles(name, [tail, 1 - tail], rank_error).alias("ends"),
         )
+        for name in names
     )
-    counts = (
-        F.expr(
-            f"""struct(
-                count({name}) AS future_values,
-                count_if({name} < ends_{name}[0]) AS below_count,
-                count_if({name} > ends_{name}[1]) AS above_count
-            ) AS {name}"""
+    ranges = materialize(
+        train_rows(typed).groupBy("device_type").agg(F.array(*sketches).alias("ranges"))
+    )
+    outside = (
+        attach(future_rows(typed), ranges, "device_type")
+        .select("device_type", "ranges", F.posexplode(F.array(*names)).alias("column", "value"))
+        .groupBy("device_type", "column")
+        .agg(
+            F.count("value").alias("future_values"),
+            F.expr("count_if(value < ranges[column].ends[0]) AS below_count"),
+            F.expr("count_if(value > ranges[column].ends[1]) AS above_count"),
         )
-        for name in names
     )
-    outside = attach(future_rows(typed), ranges, "device_type").groupBy("device_type").agg(*counts)
-    findings = (f"struct(seen_{n} AS seen, ends_{n} AS ends, {n}.*) AS {n}" for n in names)
     return (
         outside.join(ranges, "device_type")
-        .selectExpr("device_type", *findings)
-        .unpivot("device_type", names, "feature", "found")
-        .where("found.seen > 0 AND found.future_values > 0")
+        .withColumn("feature", F.get(F.lit(names), "column"))
         .selectExpr(
             "device_type",
             "feature",
-            "found.seen AS train_values",
-            "found.future_values",
-            "found.ends[0] AS low",
-            "found.ends[1] AS high",
-            "found.below_count",
-            "found.above_count",
+            "ranges[column].seen AS train_values",
+            "future_values",
+            "ranges[column].ends[0] AS low",
+            "ranges[column].ends[1] AS high",
+            "below_count",
+            "above_count",
         )
+        .where("train_values > 0 AND future_values > 0")
     )

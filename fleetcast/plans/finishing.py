@@ -6,13 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcast import schema
 from fleetcast.operators import summaries
 from fleetcast.operators.horizon import complete, draft_cells, fallback_grid, scale_by_month
 from fleetcast.operators.selection import filter_horizon
 from fleetcast.plans.outcome import JobPaths, Outcome
 from fleetcast.settings import HORIZON, Horizon
 from fleetcast.sources.sinks import write_forecast
-from fleetcast.sources.tables import read_forecast
+from fleetcast.sources.tables import read_forecast, read_telemetry
 from fleetcast.workspace import materialize
 
 
@@ -31,9 +32,13 @@ def publish(spark: SparkSession, paths: JobPaths, horizon: Horizon = HORIZON) ->
     return read_forecast(spark, paths.output)
 
 
-def complete_draft(draft: DataFrame, readings: DataFrame, horizon: Horizon = HORIZON) -> Outcome:
-    """Give every reporting device all months, from its history where the draft has none."""
-    cells = draft_cells(filter_horizon(draft, horizon))
-    fallbacks = fallback_grid(readings, horizon, seasonal=True)
-    result = materialize(complete(cells, fallbacks, "draft").drop("fallback"))
-    return Outcome(result, {"sources": lambda: summaries.cells_by(result, "source")})
+def fill_gaps(
+    spark: SparkSession, paths: JobPaths, readings: str, horizon: Horizon = HORIZON
+) -> DataFrame:
+    """Write a draft with all months for every device in ``readings``, filled from its history."""
+    paths.check(spark, readings)
+    cells = draft_cells(filter_horizon(read_forecast(spark, paths.source), horizon))
+    history = read_telemetry(spark, readings, schema.USAGE)
+    completed = complete(cells, fallback_grid(history, horizon, seasonal=True), "draft")
+    result = materialize(completed.drop("fallback"))
+    return Outcome(result, {"sources": lambda: summaries.cells_by(result, "source")}).publish(paths)

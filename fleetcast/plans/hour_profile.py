@@ -16,13 +16,11 @@ from fleetcast.settings import HORIZON, Horizon
 from fleetcast.sources.tables import read_telemetry
 from fleetcast.workspace import materialize
 
-COLUMNS = ("device_id", "timedate", "period", "x2")
-
 
 def run(spark: SparkSession, paths: JobPaths, horizon: Horizon = HORIZON) -> DataFrame:
     """Read hourly readings, forecast, report and write the forecast."""
     paths.check(spark)
-    return forecast(read_telemetry(spark, paths.source, COLUMNS), horizon).publish(paths)
+    return forecast(read_telemetry(spark, paths.source, schema.USAGE), horizon).publish(paths)
 
 
 def forecast(readings: DataFrame, horizon: Horizon = HORIZON) -> Outcome:

@@ -33,10 +33,10 @@ class JobPaths:
     reports: str | None = None
     single_file: bool = False
 
-    def check(self, spark: SparkSession) -> None:
+    def check(self, spark: SparkSession, *other_inputs: str) -> None:
         """Fail before any work is done if an output would replace an input."""
-        for output in filter(None, (self.output, self.reports)):
-            protect_inputs(spark, output, self.source, self.devices)
+        inputs = [self.source, self.devices, *other_inputs]
+        protect_inputs(spark, [self.output, self.reports], inputs)
 
 
 @dataclass(frozen=True)

@@ -6,22 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast import schema
+from fleetcast.concurrency import run_together
 from fleetcast.operators import rollups
-from fleetcast.operators.selection import present
+from fleetcast.operators.selection import null_non_finite, present
 from fleetcast.operators.weather import attach_weather, nearest_sites
 from fleetcast.plans.outcome import report
-from fleetcast.sources import deliveries
+from fleetcast.sources import deliveries, tables
 from fleetcast.sources.keyed_table import KeyedTable
-from fleetcast.sources.sinks import write_table
+from fleetcast.sources.sinks import protect_inputs, write_table
 
 
-def hourly_table(
-    raw: DataFrame, devices: DataFrame, sites: DataFrame, weather: DataFrame
-) -> DataFrame:
-    """Five-minute readings as hourly means, with their period and the nearest site's weather."""
-    hours = rollups.assign_periods(rollups.hourly_rollup(raw))
-    table = attach_weather(hours, nearest_sites(devices, sites), weather)
-    return table.select(*present(table, schema.READING), "readings", "site_id")
+def ingest(
+    spark: SparkSession, source: str, table: str, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
+    """Load deliveries, from a folder of CSV files or a table of them.
+
+    Readings go to ``table`` and rejected lines to ``quarantine``. Both are replaced, so a rerun
+    adds no rows, and both are returned.
+    """
+    protect_inputs(spark, [table, quarantine], [source])
+    lines = deliveries.parse_lines(deliveries.read_deliveries(spark, source))
+    accepted, rejected = run_together(
+        spark,
+        [
+            lambda: write_table(deliveries.accepted_lines(lines), table),
+            lambda: write_table(deliveries.rejected_lines(lines), quarantine),
+        ],
+    )
+    return accepted, rejected
 
 
 def daily_panel_from_deliveries(files: DataFrame, skipped_path: str) -> DataFrame:
@@ -36,6 +48,43 @@ def daily_panel_from_deliveries(files: DataFrame, skipped_path: str) -> DataFram
     return rollups.daily_rollup(deliveries.accepted_lines(lines))
 
 
+def make_hourly(
+    spark: SparkSession, raw: str, devices: str, sites: str, weather: str, output: str
+) -> DataFrame:
+    """Write five-minute readings as hourly means, with their period and the local weather."""
+    protect_inputs(spark, [output], [raw, devices, sites, weather])
+    hours = rollups.assign_periods(rollups.hourly_rollup(tables.read_raw_telemetry(spark, raw)))
+    places = null_non_finite(tables.read_columns(spark, sites, schema.WEATHER_SITES))
+    observed = tables.read_columns(spark, weather, schema.WEATHER_HOURS, schema.OPTIONAL_WEATHER)
+    device_sites = nearest_sites(tables.read_devices(spark, devices), places)
+    table = attach_weather(hours, device_sites, null_non_finite(observed))
+    return write_table(table.select(*present(table, schema.READING), "readings", "site_id"), output)
+
+
+def split(spark: SparkSession, source: str, store: str, set_aside: str) -> DataFrame:
+    """Store hourly readings in one folder per period and device type; return the stored table.
+
+    Rows with an unknown period or without a type go to ``set_aside``. Each task writes its own
+    rows, so the dominant type is never gathered in one place.
+    """
+    protect_inputs(spark, [store, set_aside], [source])
+    readings = tables.read_hourly_as_stored(spark, source)
+    usable = F.col("period").isin(*schema.PERIODS) & F.col("device_type").isNotNull()
+    stored, _ = run_together(
+        spark,
+        [
+            lambda: write_table(readings.where(usable), store, ["period", "device_type"]),
+            lambda: write_table(readings.where(~usable.eqNullSafe(True)), set_aside),
+        ],
+    )
+    return stored
+
+
 def current_readings(spark: SparkSession, path: str) -> KeyedTable:
     """The table with one reading per device and time, in which the latest arrival wins."""
     return KeyedTable(spark, path, key=("device_id", "timedate"), version=("row_id",))
+
+
+def upsert(spark: SparkSession, source: str, table: str) -> None:
+    """Merge a batch of late, re-sent or corrected readings into :func:`current_readings`."""
+    current_readings(spark, table).merge(tables.read_hourly_as_stored(spark, source))

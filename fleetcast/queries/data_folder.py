@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast import schema
 from fleetcast.plans.outcome import JobPaths
 from fleetcast.sources import tables
+from fleetcast.sources.deliveries import read_deliveries
 from fleetcast.sources.storage import StoragePath
 from fleetcast.workspace import new_folder
 
@@ -22,9 +22,7 @@ def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly readings with their NaN and infinities."""
-    path = locate(spark, data_dir, "hourly_readings")
-    return tables.read_columns(spark, path, schema.HOURLY, schema.READING_OPTIONAL)
+    return tables.read_hourly_as_stored(spark, locate(spark, data_dir, "hourly_readings"))
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_columns(spark, locate(spark, data_dir, "reading_files"), schema.DELIVERIES)
+    return read_deliveries(spark, locate(spark, data_dir, "reading_files"))
 
 
 def job_paths(spark: SparkSession, data_dir: str, source: str, registry: bool = False) -> JobPaths:

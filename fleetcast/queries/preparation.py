@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from fleetcast import schema
 from fleetcast.operators.joins import attach_locations
 from fleetcast.operators.quality import split_summary
-from fleetcast.operators.selection import null_non_finite
 from fleetcast.plans import preparation
 from fleetcast.queries import data_folder
 from fleetcast.queries.sql_parts import CAPTURES, FINITE, IS_FUTURE, MEAN, REGISTRY, UTC_TIME, each
 from fleetcast.sources import deliveries
-from fleetcast.sources.sinks import write_period_splits, write_table
-from fleetcast.sources.tables import read_columns
 from fleetcast.streaming.replay import in_arrival_order
 from fleetcast.workspace import new_folder
 
@@ -45,8 +42,8 @@ def _absent(columns: tuple[str, ...]) -> str:
 def ingest_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered CSV files into a typed table and a quarantine; list every line's fate."""
     folder = new_folder(spark, "ingest")
-    files = data_folder.delivered_files(spark, data_dir)
-    accepted, rejected = deliveries.ingest(files, f"{folder}/readings", f"{folder}/quarantine")
+    source = data_folder.locate(spark, data_dir, "reading_files")
+    accepted, rejected = preparation.ingest(spark, source, f"{folder}/table", f"{folder}/rejected")
     lines = accepted.withColumn("status", F.lit(deliveries.OK))
     lines = lines.unionByName(rejected, allowMissingColumns=True)
     return lines.select(*deliveries.LINE, "status", *schema.READING)
@@ -139,8 +136,8 @@ FROM hourly_readings LEFT JOIN registry USING (device_id)
 def store_period_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store readings by period and device type, and summarise each stored split."""
     folder = new_folder(spark, "splits")
-    readings = data_folder.hourly_as_stored(spark, data_dir)
-    return split_summary(write_period_splits(readings, f"{folder}/store", f"{folder}/set_aside"))
+    source = data_folder.locate(spark, data_dir, "hourly_readings")
+    return split_summary(preparation.split(spark, source, f"{folder}/store", f"{folder}/set_aside"))
 
 
 STORE_PERIOD_SPLITS_SQL = f"""
@@ -155,16 +152,9 @@ GROUP BY ALL
 
 def hourly_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the hourly table with weather from five-minute readings."""
-    sites, weather = (
-        null_non_finite(read_columns(spark, data_folder.locate(spark, data_dir, name), columns))
-        for name, columns in (
-            ("weather_sites", schema.WEATHER_SITES),
-            ("weather_hours", schema.WEATHER_HOURS),
-        )
-    )
-    raw, devices = data_folder.raw(spark, data_dir), data_folder.devices(spark, data_dir)
-    table = preparation.hourly_table(raw, devices, sites, weather)
-    return write_table(table, f"{new_folder(spark, 'hourly')}/readings")
+    names = ("raw_readings", "devices", "weather_sites", "weather_hours")
+    inputs = (data_folder.locate(spark, data_dir, name) for name in names)
+    return preparation.make_hourly(spark, *inputs, f"{new_folder(spark, 'hourly')}/readings")
 
 
 HOURLY_FROM_RAW_SQL = f"""

@@ -39,8 +39,10 @@ HOURLY = ("row_id", *READING)
 RAW = ("device_id", "timedate", "device_type", *SENSORS)
 RAW_OPTIONAL = ("device_type", *TEMPERATURE_SENSORS, "x1", "x3")
 
+# The few hourly columns that the lighter jobs read.
+USAGE = ("device_id", "timedate", "period", "x2")
 SERIES_REGRESSORS = ("t1", "x1", "temperature")
-SERIES_INPUT = ("device_id", "timedate", "period", "x2", *SERIES_REGRESSORS)
+SERIES_INPUT = (*USAGE, *SERIES_REGRESSORS)
 SERIES_PLUS_REGRESSORS = (*SERIES_REGRESSORS, "temp_delta_12h", "devicetype_mean_x2")
 SERIES_PLUS_INPUT = ("row_id", *SERIES_INPUT, "device_type")
 

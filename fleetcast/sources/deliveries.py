@@ -17,7 +17,7 @@ from fleetcast import schema
 from fleetcast.functions import utc
 from fleetcast.operators.joins import attach
 from fleetcast.operators.pieces import number_rows
-from fleetcast.sources.sinks import write_table
+from fleetcast.sources.tables import is_csv, read_columns
 
 OK = "ok"
 LINE = ("file_id", "line_no")
@@ -28,8 +28,13 @@ _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z"
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files of a folder as deliveries, numbered by modification time and then name."""
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries from a Parquet table of them, or from a folder of CSV files.
+
+    The files of a folder are numbered by modification time and then by name.
+    """
+    if not is_csv(spark, path):
+        return read_columns(spark, path, schema.DELIVERIES)
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv")
     order = ["modificationTime", "path"]
     ids = number_rows(files.select(*order), None, order, "file_id").select("path", "file_id")
@@ -92,12 +97,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") != OK).select(*LINE, "status", "text")
 
 
-def ingest(deliveries: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Write the readings to ``table`` and rejected lines to ``quarantine``; return both."""
-    lines = parse_lines(deliveries)
-    return write_table(accepted_lines(lines), table), write_table(rejected_lines(lines), quarantine)
-
-
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Per file: the columns that it lacks or adds, and which forecasts it can feed."""
     data_lines = F.size(F.filter("lines", lambda line, index: (index > 0) & (line != "")))

@@ -1,11 +1,11 @@
-"""Writing forecasts and prepared readings. Every write replaces its earlier output."""
+"""Writing tables and forecasts. Every write replaces its earlier output."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import permutations, product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetcast import schema
 from fleetcast.operators.selection import forecast_table, order_forecast
@@ -14,11 +14,14 @@ from fleetcast.sources.storage import StoragePath
 MAX_SINGLE_FILE_ROWS = 20_000_000
 
 
-def protect_inputs(spark: SparkSession, output: str, *inputs: str | None) -> None:
-    """Refuse an output path whose replacement would take an input with it."""
-    for path in filter(None, inputs):
-        if StoragePath(spark, output).contains(path):
-            raise ValueError(f"writing {output} would overwrite the input {path}")
+def protect_inputs(
+    spark: SparkSession, outputs: Iterable[str | None], inputs: Iterable[str | None]
+) -> None:
+    """Refuse output paths whose replacement would take an input or another output with it."""
+    outputs, inputs = list(filter(None, outputs)), list(filter(None, inputs))
+    for output, other in (*product(outputs, inputs), *permutations(outputs, 2)):
+        if StoragePath(spark, output).contains(other):
+            raise ValueError(f"writing {output} would overwrite {other}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,14 +44,3 @@ def write_forecast(forecast: DataFrame, path: str, single_file: bool = False) ->
     else:
         raise ValueError(f"a single file holds at most {MAX_SINGLE_FILE_ROWS} forecast rows")
     table.toDF(*map(schema.csv_name, table.columns)).write.csv(path, mode="overwrite", header=True)
-
-
-def write_period_splits(readings: DataFrame, store: str, set_aside: str) -> DataFrame:
-    """Store readings in one folder per period and device type, and return the stored table.
-
-    Rows with an unknown period or without a type go to ``set_aside``. Each task writes its own
-    rows, so the dominant type is never gathered in one place.
-    """
-    usable = F.col("period").isin(*schema.PERIODS) & F.col("device_type").isNotNull()
-    write_table(readings.where(~usable.eqNullSafe(True)), set_aside)
-    return write_table(readings.where(usable), store, ["period", "device_type"])

@@ -40,7 +40,7 @@ def read_columns(
 
     Those listed in ``optional`` are skipped when absent; any other absent one is an error.
     """
-    if _is_csv(spark, path):
+    if is_csv(spark, path):
         # Spark binds a given schema by position, so read text and cast by name. A file whose
         # header differs from the others' then fails instead of being misread.
         stored = spark.read.csv(path, header=True, enforceSchema=False)
@@ -83,6 +83,11 @@ def read_telemetry(
     return clean_readings(readings)
 
 
+def read_hourly_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly readings with their NaN and infinities, for jobs that only move or audit them."""
+    return read_columns(spark, path, schema.HOURLY, schema.READING_OPTIONAL)
+
+
 def read_raw_telemetry(spark: SparkSession, path: str) -> DataFrame:
     """Five-minute readings. Rows without a device or time stay: they count for the type codes."""
     return null_non_finite(read_columns(spark, path, schema.RAW, schema.RAW_OPTIONAL))
@@ -102,7 +107,8 @@ def read_forecast(spark: SparkSession, path: str) -> DataFrame:
     return read_columns(spark, path, schema.FORECAST)
 
 
-def _is_csv(spark: SparkSession, path: str) -> bool:
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder holds CSV rather than Parquet, going by file names."""
     if path.endswith((".csv", ".parquet")):
         return path.endswith(".csv")
     name = StoragePath(spark, path).any_data_file()

@@ -40,7 +40,7 @@ class DailyPanel(StreamJob):
 class DeviceStats(StreamJob):
     """Each device's training statistics and temperature slope, from a few running moments."""
 
-    columns = ("device_id", "timedate", "period", "x2", "temperature")
+    columns = (*schema.USAGE, "temperature")
     key = ("device_id",)
 
     def changes(self, stream: DataFrame) -> DataFrame:
