@@ -109,6 +109,7 @@ def _add_preparation(add: AddCommand) -> None:
 
     job("ingest", "load CSV deliveries", preparation.ingest, "source", "table", "quarantine")
     job("upsert", "merge readings into a table", preparation.upsert, "source", "table")
+    job("export", "write a merged table as plain Parquet", preparation.export, "table", "output")
     job("split", "store readings by split", preparation.split, "source", "store", "set_aside")
     hourly_paths = ("raw", "devices", "sites", "weather", "output")
     job("hourly", "make the hourly table with weather", preparation.make_hourly, *hourly_paths)
@@ -123,12 +124,15 @@ def _add_streams(add: AddCommand) -> None:
         return command
 
     stream("ingest", FileIngest)
-    stream("hourly", aggregates.HourlyRollup)
+    command = stream("hourly", aggregates.HourlyRollup, _hourly_rollup)
+    command.add_argument("--max-lateness", help="drop rows later than '60 days' or the like")
     stream("daily", aggregates.DailyPanel)
     stream("stats", aggregates.DeviceStats)
     stream("features", LatestFeatures)
-    _with_horizon(stream("tracking", aggregates.ForecastTracking, _tracking)).add_argument("forecast")
-    _with_horizon(stream("forecast", scoring.ModelForecast, _scoring)).add_argument("scorer")
+    command = _with_horizon(stream("tracking", aggregates.ForecastTracking, _tracking))
+    command.add_argument("forecast")
+    command = _with_horizon(stream("forecast", scoring.ModelForecast, _scoring))
+    command.add_argument("scorer")
     command = add("train-scorer", "store models for stream-forecast", _train, "source", "scorer")
     _with_settings(command, TYPE_TREES)
 
@@ -206,6 +210,10 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
     job.start(job.watch(args.inbox, args.files_per_batch), **trigger).awaitTermination()
 
 
+def _hourly_rollup(spark: SparkSession, args: Namespace) -> StreamJob:
+    return aggregates.HourlyRollup(spark, args.path, args.max_lateness)
+
+
 def _tracking(spark: SparkSession, args: Namespace) -> StreamJob:
     forecast = tables.read_forecast(spark, args.forecast)
     return aggregates.ForecastTracking(spark, args.path, forecast, _horizon(args))

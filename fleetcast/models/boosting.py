@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ from fleetcast.workspace import shared_folder
 FEATURES = "features"
 
 _MIN_TASK_ROWS = 32_000
+
+# PySpark shows a model's nodes only as text, tree by tree and with the leaves in index order.
 _SPLIT = re.compile(r"If \(feature (\d+) ")
+_LEAF = re.compile(r"Predict: (\S+)")
 
 
 def sanitize_features(names: Sequence[str]) -> Column:
@@ -82,22 +86,24 @@ def predict_in_stages(
 ) -> DataFrame:
     """Repeat each row per ``tree_count``, with the ``prediction`` of only that many trees.
 
-    Each tree is evaluated once per row, however many counts are asked for.
+    MLlib finds a row's leaf in every tree at once; the stages are partial sums of their values.
     """
-    kept = [name for name in rows.columns if name != FEATURES]
-    terms = []
-    for index, (tree, weight) in enumerate(zip(model.trees[: max(tree_counts)], model.treeWeights)):
-        rows = tree.setPredictionCol(f"_tree_{index}").transform(rows)
-        terms.append(f"_tree_{index} * {weight!r}D")
-    counts = F.explode(F.lit(list(tree_counts))).alias("tree_count")
+    trees = model.toDebugString.split("Tree ")[1:]
+    values = [
+        [weight * float(value) for value in _LEAF.findall(tree)]
+        for tree, weight in zip(trees, model.treeWeights)
+    ]
+    leaf_values = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+    terms = F.transform(
+        vector_to_array("_leaves"), lambda leaf, tree: leaf_values[tree][leaf.cast("int")]
+    )
+    so_far = F.aggregate(F.slice("_terms", 1, F.col("tree_count")), F.lit(0.0), lambda a, b: a + b)
     return (
-        rows.selectExpr(*kept, f"array({', '.join(terms)}) AS terms")
-        .select("*", counts)
-        .selectExpr(
-            *kept,
-            "tree_count",
-            "aggregate(slice(terms, 1, tree_count), 0D, (sum, term) -> sum + term) AS prediction",
-        )
+        model.transform(rows, {model.leafCol: "_leaves"})
+        .select(*rows.columns, terms.alias("_terms"))
+        .withColumn("tree_count", F.explode(F.lit(list(tree_counts))))
+        .withColumn("prediction", so_far)
+        .drop("_terms")
     )
 
 

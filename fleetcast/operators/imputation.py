@@ -38,14 +38,15 @@ def impute_median(df: DataFrame, medians: Mapping[str, float]) -> DataFrame:
 def impute_from_history(daily: DataFrame, regressors: Sequence[str]) -> DataFrame:
     """Fill gaps on future days with the device's mean over its training days.
 
-    Adds ``filled_count`` and keeps only devices that have training days. A device has a few rows
-    per calendar day at most, so the window is small whatever its share of the readings.
+    Adds ``filled_count``, and keeps the training and future days of devices that have the former.
+    That is at most three rows per calendar day, so a window is small even for the busiest device.
     """
     device = Window.partitionBy("device_id")
     usual = {f"_usual_{r}": F.avg(F.when(is_train(), F.col(r))).over(device) for r in regressors}
     gaps = " + ".join(f"int({r} IS NULL AND _usual_{r} IS NOT NULL)" for r in regressors)
     return (
-        daily.withColumns({**usual, "_trained": F.bool_or(is_train()).over(device)})
+        daily.where(is_train() | is_future())
+        .withColumns({**usual, "_trained": F.bool_or(is_train()).over(device)})
         .where("_trained")
         .withColumn("filled_count", F.when(is_future(), F.expr(gaps)).otherwise(0))
         .withColumns(

@@ -104,8 +104,6 @@ def _roll_up(raw: DataFrame, keys: Sequence[str], firsts: Sequence[Column]) -> D
     per group and combination of settings, and only those few totals are sorted.
     """
     sensors = present(raw, schema.AVERAGED_SENSORS)
-    if not firsts:
-        return raw.groupBy(*keys).agg(F.count("*").alias("readings"), *means(sensors))
     totals = raw.groupBy(*keys, *present(raw, _SETTINGS)).agg(
         F.count("*").alias("readings"),
         F.min("timedate").alias("timedate"),

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.concurrency import run_together
@@ -14,6 +15,7 @@ from fleetcast.operators import summaries
 from fleetcast.operators.horizon import horizon_grid
 from fleetcast.settings import Horizon
 from fleetcast.sources.sinks import protect_inputs, write_forecast
+from fleetcast.workspace import materialize
 
 log = logging.getLogger("fleetcast")
 
@@ -55,15 +57,16 @@ class Outcome:
 
     def _report(self, name: str, folder: str | None) -> None:
         table = self.reports[name]()
-        report(name, table)
         if folder:
+            table = materialize(table)
             table.write.csv(f"{folder}/{name}", mode="overwrite", header=True)
+        report(name, table)
 
 
 def report(name: str, table: DataFrame) -> None:
     """Log a small table."""
-    rows = ("  ".join(map(str, row)) for row in table.take(_LOGGED_ROWS))
-    log.info("%s\n  %s", name, "\n  ".join(["  ".join(table.columns), *rows]))
+    shown = table.orderBy(*table.columns).take(_LOGGED_ROWS)
+    log.info("%s\n%s\n", name, pd.DataFrame(shown, columns=table.columns).to_string(index=False))
 
 
 def forecast_reports(forecast: DataFrame, devices: DataFrame, horizon: Horizon) -> Reports:

@@ -88,3 +88,9 @@ def current_readings(spark: SparkSession, path: str) -> KeyedTable:
 def upsert(spark: SparkSession, source: str, table: str) -> None:
     """Merge a batch of late, re-sent or corrected readings into :func:`current_readings`."""
     current_readings(spark, table).merge(tables.read_hourly_as_stored(spark, source))
+
+
+def export(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Write :func:`current_readings` as a plain Parquet table, which any job can read."""
+    protect_inputs(spark, [output], [table])
+    return write_table(current_readings(spark, table).read(), output)

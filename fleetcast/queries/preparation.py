@@ -195,6 +195,7 @@ def upsert_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = in_arrival_order(data_folder.hourly_as_stored(spark, data_dir), "row_id", batches=3)
     for batch in (*batches, batches[0]):
         table.merge(batch)
+    table.compact()
     return table.read()
 
 

@@ -19,7 +19,7 @@ from fleetcast.settings import ENSEMBLE_TREES, HORIZON, MONTHLY_TREES, TYPE_TREE
 from fleetcast.sources.sinks import write_table
 from fleetcast.workspace import new_folder
 
-QUICK_MONTHLY_TREES = replace(MONTHLY_TREES.quick(), min_leaf_rows=3)
+QUICK_MONTHLY_TREES = replace(MONTHLY_TREES.quick(trees=10), leaves=15)
 QUICK_TYPE_MODEL = type_models.TYPE_MODEL.with_trees(TYPE_TREES.quick())
 QUICK_ENSEMBLE = type_models.ENSEMBLE.with_trees(ENSEMBLE_TREES.quick())
 QUICK_SEARCH = validation.SearchSpace(trees=(1, 2, 4), rates=(0.1, 0.3), leaves=(7, 31))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast import schema
+from fleetcast.functions.aggregates import means
 from fleetcast.operators import profiles, rollups, selection
 from fleetcast.operators.horizon import draft_cells
 from fleetcast.operators.selection import clean_readings
@@ -15,16 +16,32 @@ from fleetcast.workspace import materialize
 
 
 class HourlyRollup(StreamJob):
-    """Hourly means of five-minute readings. A row that is sent again counts once."""
+    """Hourly means of five-minute readings, in which a row that is sent again counts once.
+
+    To recognise a copy however late it comes, the state has to remember every row. A feed with a
+    known ``max_lateness``, such as ``"60 days"``, keeps only that much and drops later rows.
+    """
 
     columns = schema.RAW
     key = ("device_id", "timedate")
 
+    def __init__(self, spark: SparkSession, path: str, max_lateness: str | None = None) -> None:
+        super().__init__(spark, path)
+        self._max_lateness = max_lateness
+
     def changes(self, stream: DataFrame) -> DataFrame:
         # State compares rows by their bytes; adding zero makes -0.0 and 0.0 the same.
         unsigned = {name: F.expr(f"{name} + 0D") for name in schema.SENSORS}
-        distinct = clean_readings(stream).withColumns(unsigned).dropDuplicates()
-        return rollups.hourly_rollup(distinct.drop("device_type", "x3"))
+        readings = clean_readings(stream).withColumns(unsigned)
+        if self._max_lateness:
+            readings = readings.withWatermark("timedate", self._max_lateness)
+        return (
+            readings.dropDuplicates()
+            .groupBy("device_id", F.window("timedate", "1 hour"))
+            .agg(F.count("*").alias("readings"), *means(schema.AVERAGED_SENSORS))
+            .withColumn("timedate", F.col("window.start"))
+            .select(*self.key, "readings", *schema.AVERAGED_SENSORS)
+        )
 
 
 class DailyPanel(StreamJob):

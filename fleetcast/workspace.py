@@ -24,13 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="fleetcast-")
             StoragePath(spark, folder).delete_on_exit()
-        if not context.getCheckpointDir():
+        if not (in_use and StoragePath(spark, folder).contains(in_use)):
             context.setCheckpointDir(folder)
     return folder
 
