@@ -31,10 +31,12 @@ def sanitize_features(names: Sequence[str]) -> Column:
 
     Single precision halves the table, and keeps last-digit noise in sums away from the splits.
     """
-    values = F.expr(f"cast(array({', '.join(names)}) AS array<float>)")
-    zero = F.lit(0).cast("float")
-    usable = F.transform(values, lambda v: F.when(F.abs(v) < float("inf"), v).otherwise(zero))
-    return usable.alias(FEATURES)
+    # The remainder keeps a finite value and makes an infinite one NaN. Naming each column only
+    # once lets Spark compute it straight into the array.
+    usable = (
+        f"coalesce(nanvl(float({name}) % float('inf'), float(0)), float(0))" for name in names
+    )
+    return F.expr(f"array({', '.join(usable)}) AS {FEATURES}")
 
 
 def with_vectors(rows: DataFrame) -> DataFrame:

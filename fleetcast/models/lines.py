@@ -128,7 +128,7 @@ def _cell(distance: Column, unit: Column, per_doubling: int) -> Column:
 
 
 def _fit_centres(centres: DataFrame) -> DataFrame:
-    """Per device, the error of its ``current`` line, and the ``lift`` and ``tilt`` to the ``least``."""
+    """Per device: its ``current`` error, the ``least``, and the ``lift`` and ``tilt`` to it."""
 
     def fit_device(table: pa.Table) -> pa.Table:
         x, y, weight = (table[name].to_numpy() for name in ("x", "y", "weight"))

@@ -76,7 +76,7 @@ def monthly_mae(
     """Error of device-month means per correction and slice of months; empty slices are absent.
 
     Biases fitted on these same rows flatter the corrected errors, the seasonal one down to almost
-    zero. Judge a model by the correction ``none`` or on later months.
+    zero. Compare models under the correction ``none`` or on later months.
     """
     rows = attach_bias(predicted.where(residual().isNotNull()), biases)
     errors = (

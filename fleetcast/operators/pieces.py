@@ -107,13 +107,20 @@ class Pieces:
         """Copy the last ``rows`` rows before each cut into the piece after it, marked as context.
 
         A window that looks at most that far back then sees what it would see in the whole group.
+        Where the copying starts is found from the sort keys alone, and is one row per piece.
         """
-        own = df.withColumn(IS_CONTEXT, F.lit(False))
         if not self.cuts:
-            return own
+            return df.withColumn(IS_CONTEXT, F.lit(False))
+        place = F.struct(*self.order)
         tails = latest_rows(df.where(self._is_cut()), self.partition, self.order, rows)
-        context = tails.withColumns({PIECE: F.col(PIECE) + 1, IS_CONTEXT: F.lit(True)})
-        return own.unionByName(context)
+        starts = tails.groupBy(*self.partition).agg(F.min(place).alias("_tail_start"))
+        in_tail = place >= F.col("_tail_start")
+        roles = F.when(in_tail, F.lit([False, True])).otherwise(F.lit([False]))
+        return (
+            df.join(F.broadcast(starts), self.partition, "left")
+            .select(*df.columns, F.explode_outer(roles).alias(IS_CONTEXT))
+            .withColumn(PIECE, F.col(PIECE) + F.col(IS_CONTEXT).cast("int"))
+        )
 
     def carry(
         self, df: DataFrame, summaries: Mapping[str, Column], carried: Mapping[str, Column]

@@ -67,7 +67,6 @@ class SeasonWeights:
 
 
 # The months that border on the forecast season count most, and deep winter least.
-EQUAL_WEIGHTS = SeasonWeights({})
 BASIC_WEIGHTS = SeasonWeights({1: 0.7, 2: 0.7, 4: 2.0, 10: 2.0, 12: 0.7})
 EXTENDED_WEIGHTS = SeasonWeights(
     {1: 0.6, 2: 0.6, 3: 1.5, 4: 3.0, 10: 2.0, 11: 1.5, 12: 0.6}, recent_factor=1.5

@@ -49,7 +49,8 @@ def attach_weather(hourly: DataFrame, device_sites: DataFrame, weather: DataFram
 
 def _closeness(site: Column) -> Column:
     north, east = (site[axis] - F.col(axis) for axis in schema.COORDINATES)
-    return F.struct((north * north + east * east).alias("distance"), site["site_id"].alias("site_id"))
+    distance = north * north + east * east
+    return F.struct(distance.alias("distance"), site["site_id"].alias("site_id"))
 
 
 def _nearest_on_grid(devices: DataFrame, sites: DataFrame) -> DataFrame:

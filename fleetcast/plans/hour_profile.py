@@ -83,12 +83,13 @@ def _profile_months(readings: DataFrame, horizon: Horizon) -> DataFrame:
         )
         .where("overall IS NOT NULL")
     )
+    score = non_negative(F.coalesce(F.try_element_at("by_hour", "hour"), "overall"))
     return (
         selection.horizon_readings(selection.future_rows(readings), horizon)
         .groupBy(*schema.CELL, utc.hour().alias("hour"))
         .agg(F.count("*").alias("rows"))
         .join(usual, "device_id")
-        .withColumn("score", non_negative(F.coalesce(F.try_element_at("by_hour", "hour"), "overall")))
+        .withColumn("score", score)
         .groupBy(*schema.CELL)
         .agg(
             profiles.pooled_mean("score", "rows").alias("prediction"),

@@ -1,4 +1,4 @@
-"""Judging models on labels that they have not seen: to choose one, and to choose its settings."""
+"""Testing models on labels that they have not seen: to choose one, and to choose its settings."""
 
 from __future__ import annotations
 
@@ -68,9 +68,9 @@ def compare_methods(
 
     The monthly model learns from every label it is given, so those of the horizon are hidden.
     """
-    blinded = raw.withColumn("x2", F.when(F.col("timedate") < horizon.start, F.col("x2")))
+    blind = raw.withColumn("x2", F.when(F.col("timedate") < horizon.start, F.col("x2")))
     methods = {
-        "monthly_model_forecast": lambda: monthly_model.forecast(blinded, devices, horizon, monthly),
+        "monthly_model_forecast": lambda: monthly_model.forecast(blind, devices, horizon, monthly),
         "type_model_forecast": lambda: type_models.forecast(readings, type_model, None, horizon),
         "ensemble_forecast": lambda: type_models.forecast(readings, ensemble, devices, horizon),
         "series_forecast": lambda: device_series.forecast(rollups.daily_rollup(readings), horizon),

@@ -22,7 +22,9 @@ split_files AS (
             AS lines
     FROM reading_files
 ),
-files AS (SELECT *, [trim(n, ' ') FOR n IN string_split(lines[1], ',')] AS header FROM split_files)"""
+files AS (
+    SELECT *, [trim(n, ' ') FOR n IN string_split(lines[1], ',')] AS header FROM split_files
+)"""
 
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"

@@ -52,7 +52,8 @@ totals AS (
 ),
 gaps AS (
     SELECT device_id,
-        coalesce(date_diff('hour', lag(h) OVER (PARTITION BY device_id ORDER BY h), h) - 1, 0) AS gap
+        coalesce(date_diff('hour', lag(h) OVER (PARTITION BY device_id ORDER BY h), h) - 1, 0)
+            AS gap
     FROM (SELECT DISTINCT device_id, date_trunc('hour', timedate) AS h FROM readings)
 ),
 hours AS (

@@ -19,7 +19,8 @@ from fleetcast.settings import HORIZON
 
 _RESIDUALS = f"""{READINGS},
 lines AS (
-    SELECT device_type, regr_intercept(x2, temperature) AS level, regr_slope(x2, temperature) AS slope
+    SELECT device_type, regr_intercept(x2, temperature) AS level,
+        regr_slope(x2, temperature) AS slope
     FROM train WHERE x2 IS NOT NULL GROUP BY device_type HAVING count(DISTINCT temperature) > 1
 ),
 predicted AS (

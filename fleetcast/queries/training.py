@@ -1,4 +1,4 @@
-"""Fitting models, scoring with them and judging them."""
+"""Fitting models, scoring with them and measuring their error."""
 
 from __future__ import annotations
 

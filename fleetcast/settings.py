@@ -55,6 +55,8 @@ class TreeSettings:
             raise ValueError(f"a model needs at least one tree with one split: {self}")
         if not (0 < self.rate <= 1 and 0 < self.feature_share <= 1):
             raise ValueError(f"rate and feature_share must lie in (0, 1]: {self}")
+        if self.loss not in ("squared", "absolute"):
+            raise ValueError(f"loss must be 'squared' or 'absolute', not {self.loss!r}")
 
     @property
     def levels(self) -> int:

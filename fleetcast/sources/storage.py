@@ -6,8 +6,6 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 class StoragePath:
     """A local, HDFS or object-store path, reached through Hadoop's file system API."""
@@ -27,10 +25,6 @@ class StoragePath:
         """Whether anything lies at this path, which may be a glob pattern."""
         return bool(self._files.globStatus(self._path))
 
-    def is_written(self) -> bool:
-        """Whether a Spark write into this folder ran to its end."""
-        return (self / SUCCESS_MARKER).exists()
-
     def contains(self, other: str) -> bool:
         """Whether ``other`` is this path or lies below it."""
         return StoragePath(self._spark, other)._absolute().startswith(self._absolute())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetcast import schema
 from fleetcast.functions import utc
 from fleetcast.operators.selection import clean_readings, null_non_finite
+from fleetcast.sources.sinks import write_table
 from fleetcast.sources.storage import StoragePath
 from fleetcast.workspace import new_folder
 
@@ -72,14 +73,16 @@ def read_telemetry(
 ) -> DataFrame:
     """Readings that have a device and a time, with NaN and infinities turned into null.
 
-    Exports without a ``row_id`` are numbered in file order and staged as Parquet, which fixes
-    the numbers across retries and saves parsing the text again for every pass.
+    A job that asks for ``row_id`` orders histories and makes several passes. Its input is staged
+    as Parquet if it is CSV, to parse it once, or if it lacks the column: rows are then numbered in
+    file order, and staging keeps those numbers the same across passes and retries.
     """
     readings = read_columns(spark, path, columns, {*optional, "row_id"})
-    if "row_id" in columns and "row_id" not in readings.columns:
-        staged = f"{new_folder(spark, 'numbered')}/readings"
-        readings.select(F.monotonically_increasing_id().alias("row_id"), "*").write.parquet(staged)
-        readings = spark.read.parquet(staged)
+    unnumbered = "row_id" not in readings.columns
+    if "row_id" in columns and (unnumbered or is_csv(spark, path)):
+        if unnumbered:
+            readings = readings.select(F.monotonically_increasing_id().alias("row_id"), "*")
+        readings = write_table(readings, f"{new_folder(spark, 'staged')}/readings")
     return clean_readings(readings)
 
 

@@ -135,7 +135,7 @@ def _weather() -> list[dict]:
 
 
 def _drafts() -> list[tuple]:
-    whole = [(device, 2025, month, month / 50) for device in (1, SHARED_ID) for month in range(5, 11)]
+    whole = [(device, 2025, m, m / 50) for device in (1, SHARED_ID) for m in range(5, 11)]
     return [
         *whole,
         whole[0],
@@ -171,7 +171,7 @@ def _files() -> list[tuple]:
     ]
     contents = [
         f"{full}\n1,2025-03-30 01:00:00,train,19,{numbers}\n2,2025-05-01 00:00:00,test,T,{numbers}",
-        "﻿" + "\r\n".join([short, *lines, lines[0], ""]),
+        "\ufeff" + "\r\n".join([short, *lines, lines[0], ""]),
         "x2, deviceId ,,timedate,x2,Temperature,żółć,deviceType\n"
         "0.1,3,,2025-01-01 00:00:00,0.9,4,gęślą,2147483648\n",
         "timedate,x2\n2025-01-01 00:00:00,0.1",

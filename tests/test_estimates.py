@@ -56,7 +56,8 @@ def test_device_quartiles(spark, data_dir, readings):
 
 def test_type_and_month_quantiles(spark, data_dir, readings):
     labelled = readings.dropna(subset=["x2", "device_type"])
-    labels = labelled.groupby(["device_type", labelled.timedate.dt.year, labelled.timedate.dt.month])
+    times = labelled.timedate.dt
+    labels = labelled.groupby(["device_type", times.year, times.month])
     found = to_pandas(quality.approx_target_quantiles(spark, data_dir))
     found = found.set_index(["device_type", "year", "month"])
     assert found.labelled_rows.to_dict() == labels.size().to_dict()
@@ -71,7 +72,8 @@ def test_active_devices(spark, data_dir):
     found = to_pandas(quality.approx_active_devices(spark, data_dir))
     assert dict(zip(found.ds, found.readings)) == days.value_counts().to_dict()
     for day in found.itertuples():
-        for estimate, start in ((day.day_devices, day.ds), (day.month_devices, day.ds.replace(day=1))):
+        first_of_month = day.ds.replace(day=1)
+        for estimate, start in ((day.day_devices, day.ds), (day.month_devices, first_of_month)):
             exact = raw.device_id[days.between(start, day.ds)].nunique()
             assert estimate == pytest.approx(exact, rel=0.03)
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcast.models import trend
 from fleetcast.plans import device_series
@@ -81,7 +82,7 @@ def test_every_reason_for_a_fallback_and_a_failed_fit_stops_nothing(spark):
 
 def test_labels_outside_training_change_nothing(spark):
     panel = spark.createDataFrame(days_of(1, 30), DAILY_SCHEMA)
-    altered = panel.selectExpr("device_id", "ds", "period", "if(period = 'train', x2, 9) AS x2", "x1")
+    altered = panel.withColumn("x2", F.expr("if(period = 'train', x2, 9)"))
     assert rows(device_series.fit(altered).days) == rows(device_series.fit(panel).days)
 
 

@@ -38,7 +38,7 @@ def test_csv_columns_are_bound_by_name_and_times_become_utc(spark, tmp_path):
     found = to_pandas(tables.read_telemetry(spark, path, columns))
     assert list(found.columns) == columns[:-1]
     assert list(found.device_id) == [1, 2, 3, 4, 5]
-    assert list(found.timedate.dt.strftime("%H:%M")) == ["01:00", "02:30", "01:00", "00:00", "01:00"]
+    assert " ".join(found.timedate.dt.strftime("%H:%M")) == "01:00 02:30 01:00 00:00 01:00"
     np.testing.assert_array_equal(found.device_type, [19, 7, np.nan, 11, 11])
     np.testing.assert_array_equal(found.x2, [0.5, np.nan, np.nan, np.nan, 0.1])
 
@@ -69,7 +69,10 @@ def test_a_missing_registry_fails_only_when_required(spark, tmp_path):
 def test_a_forecast_is_written_in_numeric_order_and_replaces_the_last(spark, tmp_path, single_file):
     output = tmp_path / "new" / "forecast"
     forecast = spark.range(60, numPartitions=4).selectExpr(
-        "id * 7 % 30 AS device_id", "2025D AS year", "10 - id div 30 AS month", "id / 3 AS prediction"
+        "id * 7 % 30 AS device_id",
+        "2025D AS year",
+        "10 - id div 30 AS month",
+        "id / 3 AS prediction",
     )
     with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_forecast(forecast.where("device_id > 5"), str(output))
@@ -94,7 +97,7 @@ def test_a_folder_of_deliveries_is_ingested_once_however_often_it_runs(spark, tm
     inbox = tmp_path / "inbox"
     # The broken line is made up for the test.
     write_csv(inbox / "a.csv", "x2,timedate,deviceId", "0.2,2025-01-01 00:00:00,2", "0.3,soon,3")
-    older = write_csv(inbox / "b.csv", "﻿deviceId,timedate,x2", "1,2025-01-01T00:00:00Z,0.1")
+    older = write_csv(inbox / "b.csv", "\ufeffdeviceId,timedate,x2", "1,2025-01-01T00:00:00Z,0.1")
     os.utime(older, (0, 0))
     for _ in range(2):
         table, quarantine = preparation.ingest(
@@ -127,7 +130,7 @@ def test_the_nearest_site_equals_brute_force(spark, max_listed):
     site_places = random.integers(-8, 8, (25, 2)).astype(float)
     device_places = np.vstack([random.integers(-20, 20, (80, 2)) / 2, [[80, -170]]])
     sites, devices = (
-        spark.createDataFrame(pd.DataFrame(places, columns=schema.COORDINATES).reset_index(names=key))
+        spark.createDataFrame(pd.DataFrame(places).reset_index(), [key, *schema.COORDINATES])
         for places, key in ((site_places, "site_id"), (device_places, "device_id"))
     )
     expected = ((device_places[:, None] - site_places) ** 2).sum(axis=2).argmin(axis=1)

@@ -136,7 +136,10 @@ def test_a_stopped_training_goes_on_without_refitting(readings, tmp_path):
     assert manifest["features"] == list(RECIPE.features.names)
     assert TreeSettings(**manifest["settings"]) == TINY
     refitted = segments.fit_segment_models(training, RECIPE.scoring_variants)
-    assert_same(*(segments.score_segments(training.rows, m, [42]) for m in (store.load(), refitted)))
+    assert_same(
+        segments.score_segments(training.rows, store.load(), [42]),
+        segments.score_segments(training.rows, refitted, [42]),
+    )
 
 
 def test_any_change_of_input_or_recipe_changes_the_fingerprint(spark):
@@ -154,7 +157,8 @@ def test_the_monthly_model_needs_no_optional_column_and_no_label(spark, odd_dir)
     devices = data_folder.devices(spark, odd_dir)
     outcome = monthly_model.forecast(raw.withColumn("x2", F.col("x2") + 5), devices, settings=TINY)
     assert rows(outcome.forecast.groupBy("prediction").count()) == [(1.0, 36)]
-    assert outcome.reports["training"]().first().features == "month_sin,month_cos,latitude,longitude"
+    (summary,) = outcome.reports["training"]().collect()
+    assert summary.features == "month_sin,month_cos,latitude,longitude"
 
     unlabelled = monthly_model.forecast(raw.where("device_id = 3"), devices, settings=TINY).forecast
     assert set(rows(unlabelled, "prediction", "month_count", "labelled_months")) == {(None, 1, 0)}
