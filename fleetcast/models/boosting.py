@@ -20,6 +20,8 @@ from fleetcast.workspace import shared_folder
 FEATURES = "features"
 
 _MIN_TASK_ROWS = 32_000
+# MLlib needs a positive step even when the labels are constant.
+_LEAST_STEP = 1e-12
 
 # PySpark shows a model's nodes only as text, tree by tree and with the leaves in index order.
 _SPLIT = re.compile(r"If \(feature (\d+) ")
@@ -124,4 +126,4 @@ def _step_size(settings: TreeSettings, label_spread: float) -> float:
     if settings.loss == "squared":
         return settings.rate / 2
     scale = float(f"{label_spread:.2g}")
-    return min(max(settings.rate * scale, 1e-12), 1.0)
+    return min(settings.rate * scale, 1.0) if scale > 0 else _LEAST_STEP

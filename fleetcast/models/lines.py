@@ -124,7 +124,7 @@ def _cell(distance: Column, unit: Column, per_doubling: int) -> Column:
     The number grows with the logarithm, so even wild values add few cells.
     """
     units = F.abs(distance) / F.greatest(unit, F.lit(_EXACT_FIT))
-    return F.signum(distance) * (F.floor(F.log2(1 + units) * per_doubling) + 1)
+    return F.signum(distance) * (F.floor(F.log2(1 + units) * per_doubling) + 1.0)
 
 
 def _fit_centres(centres: DataFrame) -> DataFrame:

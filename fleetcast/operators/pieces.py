@@ -24,8 +24,8 @@ PIECE = "_piece"
 IS_CONTEXT = "_is_context"
 MIN_PIECE_ROWS_SETTING = "spark.fleetcast.minPieceRows"
 
-# Pieces are hashed to shuffle partitions; several small ones per partition even out the load.
-_PIECES_PER_PARTITION = 8
+# Pieces are hashed to shuffle partitions; many small ones per partition even out the load.
+_PIECES_PER_PARTITION = 32
 # Caps the list of cuts, and every table with one row per piece of a cut group.
 _MAX_PIECES = 50_000
 _SAMPLES_PER_PIECE = 32

@@ -24,14 +24,19 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values, in one column per given name.
 
-    Spark's ``percentile`` holds a group's values in one task's memory. Here equal values are
-    counted first, and their ranks come from running totals over pieces of the sorted group.
+    Spark's ``percentile`` holds a group's values in one task's memory, so it serves only a table
+    that proves to be a single piece. Otherwise equal values are counted first, and their ranks
+    come from running totals over pieces of the sorted group.
+
     A row stands for ``weight`` values if that column is given. Without ``by`` there is exactly
     one row. ``df`` is read more than once, so materialize it if it is costly.
     """
     group = [by] if by else []
     rows = df.select(*group, F.col(value).alias("value"), F.expr(f"{weight or 1} AS copies"))
     pieces = Pieces.plan(rows, by, ["value"])
+    if not (by or pieces.cuts):
+        found = (F.percentile("value", share, F.col("copies")) for share in quantiles.values())
+        return rows.agg(*found).toDF(*quantiles)
     counted = rows.dropna().groupBy(*group, "value").agg(F.sum("copies").alias("copies"))
     carried = pieces.carry(
         pieces.assign(counted),

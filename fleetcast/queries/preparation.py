@@ -73,7 +73,7 @@ typed AS (
 judged AS (
     SELECT * REPLACE ({each(FINITE, schema.MEASUREMENTS)}),
         CASE WHEN NOT whole THEN 'field_count' WHEN device_id IS NULL THEN 'bad_device'
-             WHEN timedate IS NULL THEN 'bad_time' ELSE 'ok' END AS status
+             WHEN timedate IS NULL OR stamp LIKE '0000%' THEN 'bad_time' ELSE 'ok' END AS status
     FROM typed
 )
 SELECT file_id, line_no, status, {each("CASE WHEN status = 'ok' THEN @ END AS @", schema.READING)}

@@ -25,7 +25,7 @@ LINE = ("file_id", "line_no")
 # What a field must look like; Spark's own casts accept more than this.
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z"
+_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z"
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

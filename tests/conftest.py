@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from fleetcast import create_session
-from fleetcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
-from fleetcast.operators.pieces import MIN_PIECE_ROWS_SETTING
 from fleetcast.session import unless_set
 from tests import odd_fleet
+from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +42,5 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for huge ones: cut groups, and no broadcasts."""
-    settings = {
-        MIN_PIECE_ROWS_SETTING: "1",
-        MAX_BROADCAST_ROWS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with unless_set(spark, settings):
+    with unless_set(spark, AS_IF_HUGE):
         yield

@@ -1,12 +1,25 @@
-"""Reading results back and comparing them."""
+"""Running queries, reading their results back and comparing them."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from fleetcast.operators.pieces import MIN_PIECE_ROWS_SETTING
+
+# Makes small tables take the paths meant for huge ones: cut groups, and no broadcasts.
+AS_IF_HUGE = {
+    MIN_PIECE_ROWS_SETTING: "1",
+    MAX_BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def at(text: str) -> datetime:
@@ -24,6 +37,22 @@ def duck(data_dir: str, sql: str, **frames: pd.DataFrame) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def side_by_side(
+    spark: SparkSession, data_dir: str, queries: Iterable[Callable]
+) -> Iterator[Callable[[Callable], pa.Table]]:
+    """Run queries a few at a time, and hand out each one's result or raise its error.
+
+    On small tables a query spends its time planning, so this is much faster than one by one.
+    """
+    pool = ThreadPoolExecutor(4)
+    pending = {q: pool.submit(lambda q=q: q(spark, data_dir).toArrow()) for q in queries}
+    try:
+        yield lambda query: pending[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def to_pandas(table: DataFrame | pa.Table) -> pd.DataFrame:
     """A result as a sorted frame, with times as naive UTC."""
     if isinstance(table, DataFrame):

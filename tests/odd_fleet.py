@@ -162,6 +162,7 @@ def _files() -> list[tuple]:
         "  ",
         short,
         "2025-02-29 00:00:00,1,train,1,1,1,1",
+        "0000-01-01 00:00:00,1,train,1,1,1,1",
         "2025-03-30 24:00:00,1,train,1,1,1,1",
         "2025-03-30 01:00,1,train,1,1,1,1",
         "2025-03-30 01:00:00,9223372036854775808,train,1,1,1,1",

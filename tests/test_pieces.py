@@ -80,6 +80,11 @@ def test_weighted_quantiles_equal_numpy_on_the_repeated_values(spark, size, dist
     assert dict(rows(found)) == pytest.approx(expected)
 
 
+def test_quantiles_of_a_whole_table_span_its_pieces(skewed):
+    found = exact_quantiles(skewed, "row_id", {"min": 0, "median": 0.5, "p90": 0.9, "max": 1})
+    assert rows(found) == [pytest.approx((0, 14_999.5, 26_999.1, 29_999))]
+
+
 def test_quantiles_interpolate(spark):
     errors = spark.createDataFrame([(1.0,), (2.0,), (None,), (3.0,), (10.0,)], "x double")
     found = exact_quantiles(errors, "x", {"median": 0.5, "p90": 0.9})

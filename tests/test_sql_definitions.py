@@ -6,8 +6,9 @@ import pkgutil
 import pytest
 
 from fleetcast import queries
+from fleetcast.session import unless_set
 from tests import odd_fleet
-from tests.helpers import assert_same, duck
+from tests.helpers import AS_IF_HUGE, assert_same, duck, side_by_side
 
 
 def defined_queries():
@@ -18,40 +19,41 @@ def defined_queries():
                 yield pytest.param(query, module[f"{name.upper()}_SQL"], id=name)
 
 
-EVERY_QUERY = list(defined_queries())
-SINGLE_ROW_OR_FILLED = [
-    case
-    for case in EVERY_QUERY
-    if case.id
-    in (
-        "bias_summary",
-        "describe_forecast",
-        "forecast_completeness",
-        "holdout_error_distribution",
-        "hour_profile_forecast",
-        "imputed_device_stats",
-        "publish_forecast",
-        "type_target_encoding",
-    )
-]
-
-
-@pytest.mark.parametrize(("query", "sql"), EVERY_QUERY)
-def test_on_a_realistic_fleet(spark, sample_dir, query, sql):
-    assert_same(query(spark, sample_dir), duck(sample_dir, sql))
-
-
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("query", "sql"), EVERY_QUERY)
-def test_on_odd_rows_with_large_groups_cut(spark, odd_dir, query, sql):
-    assert_same(query(spark, odd_dir), duck(odd_dir, sql))
-
-
-@pytest.mark.parametrize(("query", "sql"), SINGLE_ROW_OR_FILLED)
-def test_without_any_label_or_draft(spark, tmp_path, query, sql):
-    tables = {name: table.slice(0, 0) for name, table in odd_fleet.tables().items()}
-    tables["hourly_readings"] = odd_fleet.numbered(
-        odd_fleet.history(1, 7, "2025-04-28", 6, 24, x2=None)
-    )
-    data_dir = odd_fleet.write(tmp_path, tables)
-    assert_same(query(spark, data_dir), duck(data_dir, sql))
+@pytest.fixture(scope="class")
+def result_of(request, spark, data_dir):
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    with side_by_side(spark, data_dir, [item.callspec.params["query"] for item in selected]) as get:
+        yield get
+
+
+class ComparedWithSql:
+    """Subclasses choose the ``data_dir``."""
+
+    @pytest.mark.parametrize(("query", "sql"), list(defined_queries()))
+    def test_equals_its_sql(self, result_of, data_dir, query, sql):
+        assert_same(result_of(query), duck(data_dir, sql))
+
+
+class TestRealisticFleet(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
+
+
+class TestOddRowsWithLargeGroupsCut(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, odd_dir):
+        with unless_set(spark, AS_IF_HUGE):
+            yield odd_dir
+
+
+class TestNothingButUnlabelledReadings(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        tables = {name: table.slice(0, 0) for name, table in odd_fleet.tables().items()}
+        unlabelled = odd_fleet.history(1, 7, "2025-04-28", 6, 24, x2=None)
+        tables["hourly_readings"] = odd_fleet.numbered(unlabelled)
+        return odd_fleet.write(tmp_path_factory.mktemp("bare"), tables)
