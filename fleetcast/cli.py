@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import (
+    ArgumentDefaultsHelpFormatter,
+    ArgumentParser,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from fleetcast import schema
 from fleetcast.operators.horizon import SEASON_FACTORS, season_factors
 from fleetcast.plans import (
     device_series,
@@ -21,6 +25,7 @@ from fleetcast.plans import (
     type_models,
 )
 from fleetcast.plans.outcome import JobPaths, log
+from fleetcast.queries.catalogue import QUERIES
 from fleetcast.session import create_session
 from fleetcast.settings import HORIZON, MONTHLY_TREES, SERIES_MODEL, TYPE_TREES, Horizon
 from fleetcast.sources import tables
@@ -62,6 +67,7 @@ def build_parser() -> ArgumentParser:
     _add_finishing(add)
     _add_preparation(add)
     _add_streams(add)
+    _add_queries(add)
     return parser
 
 
@@ -109,6 +115,7 @@ def _add_preparation(add: AddCommand) -> None:
 
     job("ingest", "load CSV deliveries", preparation.ingest, "source", "table", "quarantine")
     job("upsert", "merge readings into a table", preparation.upsert, "source", "table")
+    job("compact", "drop a merged table's superseded rows", preparation.compact, "table")
     job("export", "write a merged table as plain Parquet", preparation.export, "table", "output")
     job("split", "store readings by split", preparation.split, "source", "store", "set_aside")
     hourly_paths = ("raw", "devices", "sites", "weather", "output")
@@ -117,7 +124,7 @@ def _add_preparation(add: AddCommand) -> None:
 
 def _add_streams(add: AddCommand) -> None:
     def stream(name: str, kind: type[StreamJob], build: Callable | None = None) -> ArgumentParser:
-        command = add(f"stream-{name}", kind.__doc__.splitlines()[0], _run_stream, "inbox", "path")
+        command = add(f"stream-{name}", _summary(kind), _run_stream, "inbox", "path")
         command.add_argument("--every", help="keep running, with a batch per '1 hour' or the like")
         command.add_argument("--files-per-batch", type=int, help="read at most this many at once")
         command.set_defaults(build=build or (lambda spark, args: kind(spark, args.path)))
@@ -137,6 +144,19 @@ def _add_streams(add: AddCommand) -> None:
     _with_settings(command, TYPE_TREES)
 
 
+def _add_queries(add: AddCommand) -> None:
+    command = add("query", "run a ready-made query on a folder of tables", _run_query)
+    command.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    command.add_argument("data_dir")
+    command.add_argument("--output", help="write the result to this new folder, as Parquet")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in QUERIES.items())
+
+
+def _summary(documented: object) -> str:
+    return documented.__doc__.splitlines()[0]
+
+
 def _with_outputs(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--reports", help="also write the reports to this folder")
     command.add_argument("--single-file", action="store_true", help="write one CSV part")
@@ -224,5 +244,13 @@ def _scoring(spark: SparkSession, args: Namespace) -> StreamJob:
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    readings = tables.read_telemetry(spark, args.source, schema.HOURLY)
+    readings = tables.read_telemetry(spark, args.source)
     scoring.train_scorer(readings, args.scorer, _settings(args, TYPE_TREES))
+
+
+def _run_query(spark: SparkSession, args: Namespace) -> None:
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)

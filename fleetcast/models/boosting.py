@@ -111,10 +111,10 @@ def predict_in_stages(
     )
 
 
-def count_splits(model: GBTRegressionModel, features: Sequence[str]) -> dict[str, int]:
-    """How many of the model's splits test each feature."""
+def count_splits(model: GBTRegressionModel) -> list[int]:
+    """How many of the model's splits test each feature, in the order of its vectors."""
     tested = Counter(int(index) for index in _SPLIT.findall(model.toDebugString))
-    return {name: tested[index] for index, name in enumerate(features)}
+    return [tested[index] for index in range(model.numFeatures)]
 
 
 def _step_size(settings: TreeSettings, label_spread: float) -> float:

@@ -28,6 +28,16 @@ Models = Mapping[int, Mapping[str, GBTRegressionModel]]
 # its rows, so on large data, where one fit fills the cluster, they run one after another.
 _TASKS_PER_CORE = 4
 
+_IMPORTANCE = pa.schema(
+    {
+        "device_type": pa.int32(),
+        "labelled_rows": pa.int64(),
+        "feature": pa.string(),
+        "split_count": pa.int64(),
+        "gain_share": pa.float64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Variant:
@@ -151,16 +161,14 @@ def score_in_stages(rows: DataFrame, models: Models, tree_counts: Sequence[int])
 
 
 def feature_importance(training: TrainingSet, models: Models, seed: int) -> DataFrame:
-    """Per type and feature, how many splits of the model with this ``seed`` test it."""
-    columns = pa.schema(
-        {"device_type": "int32", "labelled_rows": "int64", "feature": "str", "split_count": "int64"}
-    )
-    counts = [
-        dict(zip(columns.names, (key, training.segments[key].labelled_rows, *counted)))
-        for key in models
-        for counted in boosting.count_splits(models[key][f"seed_{seed}"], training.features).items()
-    ]
-    return training.rows.sparkSession.createDataFrame(pa.Table.from_pylist(counts, columns))
+    """Per type and feature, its number of splits and share of the gain in one seed's model."""
+    records = []
+    for device_type, variants in models.items():
+        model = variants[f"seed_{seed}"]
+        labelled = training.segments[device_type].labelled_rows
+        usage = zip(training.features, boosting.count_splits(model), model.featureImportances)
+        records += [dict(zip(_IMPORTANCE.names, (device_type, labelled, *use))) for use in usage]
+    return training.rows.sparkSession.createDataFrame(pa.Table.from_pylist(records, _IMPORTANCE))
 
 
 def most_used_features(importance: DataFrame, count: int = 5) -> DataFrame:

@@ -90,6 +90,11 @@ def upsert(spark: SparkSession, source: str, table: str) -> None:
     current_readings(spark, table).merge(tables.read_hourly_as_stored(spark, source))
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Drop the superseded rows of :func:`current_readings`, which makes it cheaper to read."""
+    current_readings(spark, table).compact()
+
+
 def export(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Write :func:`current_readings` as a plain Parquet table, which any job can read."""
     protect_inputs(spark, [output], [table])

@@ -5,7 +5,6 @@ import pytest
 
 from fleetcast import schema
 from fleetcast.cli import main
-from fleetcast.plans.preparation import current_readings
 from fleetcast.session import unless_set
 from fleetcast.sources.tables import DEVICE_ID_SETTING
 from fleetcast.streaming.aggregates import DeviceStats
@@ -69,6 +68,15 @@ def test_upserting_and_streaming_pick_up_where_they_stopped(spark, tmp_path, fle
         odd_fleet.write(inbox, {name: part})
         main(["upsert", f"{inbox}/{name}.parquet", f"{tmp_path}/current"], spark)
         main(["stream-stats", str(inbox), f"{tmp_path}/stats"], spark)
-    assert current_readings(spark, f"{tmp_path}/current").read().count() == 500
+    main(["compact", f"{tmp_path}/current"], spark)
+    main(["export", f"{tmp_path}/current", f"{tmp_path}/plain"], spark)
+    assert len(pd.read_parquet(tmp_path / "plain")) == 500
     stats = DeviceStats(spark, f"{tmp_path}/stats").result()
     assert rows(stats, "device_id", "train_rows") == [(1, 183), (2, 90)]
+
+
+def test_a_query_is_shown_or_written(spark, odd_dir, tmp_path, capsys):
+    main(["query", "device_type_stats", odd_dir], spark)
+    assert "dt_mean_x2" in capsys.readouterr().out
+    main(["query", "device_type_stats", odd_dir, "--output", f"{tmp_path}/stats"], spark)
+    assert sorted(pd.read_parquet(tmp_path / "stats").device_type) == [7, 11, 19]

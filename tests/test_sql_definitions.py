@@ -1,22 +1,19 @@
 """Every query that SQL can state gives the same rows as its statement does in DuckDB."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from fleetcast import queries
+from fleetcast.queries.catalogue import QUERIES
 from fleetcast.session import unless_set
 from tests import odd_fleet
 from tests.helpers import AS_IF_HUGE, assert_same, duck, side_by_side
 
 
 def defined_queries():
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = vars(importlib.import_module(info.name))
-        for name, query in module.items():
-            if callable(query) and f"{name.upper()}_SQL" in module:
-                yield pytest.param(query, module[f"{name.upper()}_SQL"], id=name)
+    for name, query in QUERIES.items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="class")

@@ -75,6 +75,7 @@ def test_splits_go_to_the_planted_feature_and_stages_add_up(readings, tmp_path):
     counts = dict(rows(importance, "feature", "split_count"))
     assert counts["x1"] > counts["t1"] >= counts["device_type"] == 0
     assert sum(counts.values()) == (models[19]["seed_42"].totalNumNodes - TINY.trees) / 2
+    assert dict(rows(importance, "feature", "gain_share"))["x1"] > 0.9
 
     whole = segments.score_segments(training.rows, models, [42])
     staged = segments.score_in_stages(training.rows, models, [TINY.trees])
