@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast import schema
-from fleetcast.operators.pieces import PIECE, Pieces
+from fleetcast.operators.pieces import piece_counts
 from fleetcast.workspace import materialize
 
 MAX_BROADCAST_ROWS_SETTING = "spark.fleetcast.maxBroadcastRows"
@@ -22,14 +22,20 @@ def attach(
 ) -> DataFrame:
     """Left-join a stored ``lookup``, which has at most one row per ``key``.
 
-    A short lookup is broadcast, and ``df`` is not shuffled at all. With a longer one, the rows
-    of a dominant key are spread over many tasks by ranges of ``spread_by``.
+    A short lookup is broadcast, and ``df`` is not shuffled at all. With a longer one, dominant
+    keys are salted by a hash of ``spread_by``, and only their lookup rows are repeated.
     """
     if fits_broadcast(lookup):
         return df.join(F.broadcast(lookup), key, "left")
-    pieces = Pieces.plan(df, key, [spread_by])
-    keyed = pieces.join(pieces.assign(df.where(F.col(key).isNotNull())), lookup).drop(PIECE)
-    return keyed.unionByName(df.where(F.col(key).isNull()), allowMissingColumns=True)
+    hot = F.broadcast(materialize(piece_counts(df, key)))
+    salts = F.coalesce("_pieces", F.lit(1))
+    draw = F.xxhash64(spread_by)
+    # A null key matches nothing, so those rows may go anywhere.
+    salt = F.when(F.isnull(key), draw).otherwise(F.pmod(draw, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = df.join(hot, key, "left").withColumn("_salt", salt)
+    repeated = lookup.join(hot, key, "left").withColumn("_salt", every_salt)
+    return salted.join(repeated, [key, "_salt"], "left").drop("_pieces", "_salt")
 
 
 def attach_stats(df: DataFrame, stats: DataFrame, key: str = "device_id") -> DataFrame:

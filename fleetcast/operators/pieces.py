@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -100,8 +101,9 @@ class Pieces:
         if not self.cuts:
             return df.withColumn(PIECE, F.lit(0))
         row = _sort_key(df, [*self.partition[:-1], *self.order])
-        piece = self._count_cuts(lambda cut: cut < row)
-        return df.withColumn(PIECE, F.when(self._is_cut(), piece).otherwise(0))
+        # Passing the row's key through ``transform`` builds it once rather than at every step.
+        piece = F.transform(F.array(row), lambda own: self._count_cuts(lambda cut: cut < own))[0]
+        return df.withColumn(PIECE, F.when(self._is_cut, piece).otherwise(0))
 
     def with_context(self, df: DataFrame, rows: int) -> DataFrame:
         """Copy the last ``rows`` rows before each cut into the piece after it, marked as context.
@@ -112,7 +114,7 @@ class Pieces:
         if not self.cuts:
             return df.withColumn(IS_CONTEXT, F.lit(False))
         place = F.struct(*self.order)
-        tails = latest_rows(df.where(self._is_cut()), self.partition, self.order, rows)
+        tails = latest_rows(df.where(self._is_cut), self.partition, self.order, rows)
         starts = tails.groupBy(*self.partition).agg(F.min(place).alias("_tail_start"))
         in_tail = place >= F.col("_tail_start")
         roles = F.when(in_tail, F.lit([False, True])).otherwise(F.lit([False]))
@@ -131,7 +133,7 @@ class Pieces:
         :attr:`later`. The broadcast table has at most two rows per cut.
         """
         per_piece = (
-            df.where(self._is_cut())
+            df.where(self._is_cut)
             .groupBy(*self.partition)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(*self.partition, *(value.alias(name) for name, value in carried.items()))
@@ -153,26 +155,31 @@ class Pieces:
         group = F.col(self.key)
         first = self._count_cuts(lambda cut: cut[self.key] < group)
         last = self._count_cuts(lambda cut: cut[self.key] <= group)
-        own_pieces = F.when(self._is_cut(), F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+        own_pieces = F.when(self._is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
         return df.join(lookup.withColumn(PIECE, F.explode(own_pieces)), self.partition, "left")
 
+    @cached_property
     def _is_cut(self) -> Column:
         if self.key and self.cuts:
             return F.col(self.key).isin(sorted({cut[self.key] for cut in self.cuts}))
         return F.lit(bool(self.cuts))
 
+    @cached_property
+    def _cut_list(self) -> Column:
+        """The cuts as one constant array; as JSON, they reach the JVM in a single call."""
+        listed = json.dumps([cut.asDict() for cut in self.cuts])
+        return F.from_json(F.lit(listed), ArrayType(self.cut_type))
+
     def _other_pieces(self, direction: Column) -> WindowSpec:
         group = Window.partitionBy(self.key or []).orderBy(direction)
         return group.rowsBetween(Window.unboundedPreceding, -1)
 
     def _count_cuts(self, holds: Callable[[Column], Column]) -> Column:
         """Binary search for the number of leading cuts of which ``holds`` is true."""
-        listed = json.dumps([cut.asDict() for cut in self.cuts])
-        cuts = F.from_json(F.lit(listed), ArrayType(self.cut_type))
         strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
 
         def advance(found: Column, stride: Column) -> Column:
-            cut = F.get(cuts, found + stride - 1)
+            cut = F.get(self._cut_list, found + stride - 1)
             return F.when(holds(cut), found + stride).otherwise(found)
 
         return F.aggregate(strides, F.lit(0), advance)
@@ -184,6 +191,17 @@ def number_rows(df: DataFrame, key: str | None, order: Sequence[str], name: str)
     return pieces.with_position(pieces.assign(df), name).select(*df.columns, name)
 
 
+def piece_counts(df: DataFrame, key: str) -> DataFrame:
+    """The groups that a sample finds too large for one task, with the ``_pieces`` they need.
+
+    There are at most about ``_MAX_PIECES`` of them, however large the table is.
+    """
+    piece_rows = max(_piece_rows(df.sparkSession, df.count()), _SAMPLES_PER_PIECE)
+    sampled = df.select(key).sample(_SAMPLES_PER_PIECE / piece_rows, seed=0)
+    pieces = F.ceil(F.count("*") / _SAMPLES_PER_PIECE).alias("_pieces")
+    return sampled.groupBy(key).agg(pieces).where("_pieces > 1")
+
+
 def _piece_rows(spark: SparkSession, total: int) -> int:
     pieces = min(shuffle_partitions(spark) * _PIECES_PER_PARTITION, _MAX_PIECES)
     return max(int(spark.conf.get(MIN_PIECE_ROWS_SETTING, "50000")), math.ceil(total / pieces))

@@ -129,4 +129,4 @@ def forecast_table(df: DataFrame, value: str = "prediction") -> DataFrame:
 
 
 def order_forecast(forecast: DataFrame) -> DataFrame:
-    return forecast.orderBy(*schema.CELL)
+    return forecast.orderBy(*schema.FORECAST)

@@ -14,7 +14,7 @@ from fleetcast.concurrency import run_together
 from fleetcast.operators import summaries
 from fleetcast.operators.horizon import horizon_grid
 from fleetcast.settings import Horizon
-from fleetcast.sources.sinks import protect_inputs, write_forecast
+from fleetcast.sources.sinks import check_replaceable, protect_inputs, write_csv, write_forecast
 from fleetcast.workspace import materialize
 
 log = logging.getLogger("fleetcast")
@@ -36,9 +36,10 @@ class JobPaths:
     single_file: bool = False
 
     def check(self, spark: SparkSession, *other_inputs: str) -> None:
-        """Fail before any work is done if an output would replace an input."""
+        """Fail before any work is done if an output would replace an input or other files."""
         inputs = [self.source, self.devices, *other_inputs]
         protect_inputs(spark, [self.output, self.reports], inputs)
+        check_replaceable(spark, self.output)
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Outcome:
         table = self.reports[name]()
         if folder:
             table = materialize(table)
-            table.write.csv(f"{folder}/{name}", mode="overwrite", header=True)
+            write_csv(table, f"{folder}/{name}")
         report(name, table)
 
 

@@ -1,4 +1,4 @@
-"""Writing tables and forecasts. Every write replaces its earlier output."""
+"""Writing tables and forecasts. A write replaces its own earlier output and nothing else."""
 
 from __future__ import annotations
 
@@ -24,12 +24,28 @@ def protect_inputs(
             raise ValueError(f"writing {output} would overwrite {other}")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but Spark's own output, as writing would empty it."""
+    for entry in StoragePath(spark, path).glob("[^_.]*"):
+        name = entry.rpartition("/")[2]
+        if not name.startswith("part-") and "=" not in name:
+            raise FileExistsError(f"{path} holds {name}, which is no earlier output")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return what is stored."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    check_replaceable(df.sparkSession, path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a folder of CSV parts, each with a header."""
+    check_replaceable(df.sparkSession, path)
+    df.write.csv(path, mode="overwrite", header=True)
+
+
 def write_forecast(forecast: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the folder of CSV parts that consumers take: ``deviceId,year,month,prediction``.
 
@@ -40,7 +56,7 @@ def write_forecast(forecast: DataFrame, path: str, single_file: bool = False) ->
     if not single_file:
         table = order_forecast(table)
     elif table.count() <= MAX_SINGLE_FILE_ROWS:
-        table = table.repartition(1).sortWithinPartitions(*schema.CELL)
+        table = table.repartition(1).sortWithinPartitions(*schema.FORECAST)
     else:
         raise ValueError(f"a single file holds at most {MAX_SINGLE_FILE_ROWS} forecast rows")
-    table.toDF(*map(schema.csv_name, table.columns)).write.csv(path, mode="overwrite", header=True)
+    write_csv(table.toDF(*map(schema.csv_name, table.columns)), path)

@@ -1,5 +1,7 @@
 """Cutting large groups changes how the work is spread, never its result."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetcast.operators.joins import attach
 from fleetcast.operators.pieces import PIECE, Pieces, number_rows
 from fleetcast.operators.quantiles import exact_quantiles
+from fleetcast.session import unless_set
 from tests.helpers import physical_plan, rows, to_pandas
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -42,11 +45,13 @@ def test_rows_are_numbered_across_cuts(skewed):
     assert overall.where("place = row_id + 1").count() == 30_000
 
 
-def test_a_long_lookup_is_joined_by_piece_without_losing_or_doubling_rows(spark, skewed):
+def test_a_long_lookup_is_joined_with_salt_without_losing_or_doubling_rows(spark, skewed):
     lookup = spark.range(500).selectExpr("id AS device_id", "id + 1 AS successor")
     joined = attach(skewed, lookup)
-    assert "Broadcast" not in physical_plan(joined)
-    assert PIECE in physical_plan(joined)
+    assert re.search(r"SortMergeJoin \[device_id#\w+, _salt#", physical_plan(joined))
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = to_pandas(joined.select("*", F.spark_partition_id().alias("task"))).task
+    assert per_task.value_counts().max() < 6_000
     assert joined.where("successor <=> if(device_id < 500, device_id + 1, null)").count() == 30_000
     assert joined.count() == 30_000
 

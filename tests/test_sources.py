@@ -93,6 +93,13 @@ def test_an_output_may_not_hold_an_input(spark, tmp_path):
             JobPaths(source, output).check(spark)
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_forecast(data_folder.drafts(spark, odd_dir), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_folder_of_deliveries_is_ingested_once_however_often_it_runs(spark, tmp_path):
     inbox = tmp_path / "inbox"
     # The broken line is made up for the test.
