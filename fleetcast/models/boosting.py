@@ -19,6 +19,7 @@ from fleetcast.workspace import shared_folder
 
 FEATURES = "features"
 
+_GRID_STEPS = 2**32
 _MIN_TASK_ROWS = 32_000
 # MLlib needs a positive step even when the labels are constant.
 _LEAST_STEP = 1e-12
@@ -31,13 +32,13 @@ _LEAF = re.compile(r"Predict: (\S+)")
 def sanitize_features(names: Sequence[str]) -> Column:
     """The named columns as one array in which null, NaN and infinities are 0.
 
-    Single precision halves the table, and keeps last-digit noise in sums away from the splits.
+    Values are snapped to a fine grid and kept in single precision. That halves the table, and the
+    last digits of a mean, which depend on the order of its sum, no longer move the splits.
     """
+    snapped = (f"float(rint({name} * {_GRID_STEPS}D) / {_GRID_STEPS}D)" for name in names)
     # The remainder keeps a finite value and makes an infinite one NaN. Naming each column only
     # once lets Spark compute it straight into the array.
-    usable = (
-        f"coalesce(nanvl(float({name}) % float('inf'), float(0)), float(0))" for name in names
-    )
+    usable = (f"coalesce(nanvl({value} % float('inf'), float(0)), float(0))" for value in snapped)
     return F.expr(f"array({', '.join(usable)}) AS {FEATURES}")
 
 

@@ -86,6 +86,7 @@ SHORT_WINDOWS = (
     *(rolling_mean(signal, rows) for signal in _CORE_SIGNALS for rows in (6, 24)),
     rolling_std("temperature", 24, "temp_roll_std_24h"),
 )
+SHORT_WINDOW_INPUT = ("row_id", "timedate", *_CORE_SIGNALS)
 LONG_WINDOWS = (
     *(rolling_mean(signal, 48) for signal in _CORE_SIGNALS),
     rolling_mean("temperature", 168),

@@ -12,7 +12,7 @@ from fleetcast.operators.selection import clean_readings, latest_rows
 from fleetcast.streaming.job import StreamJob
 
 _FEATURES = windows.SHORT_WINDOWS
-_RECENT = ("row_id", "timedate", *dict.fromkeys(feature.signal for feature in _FEATURES))
+_RECENT = windows.SHORT_WINDOW_INPUT
 
 
 class LatestFeatures(StreamJob):

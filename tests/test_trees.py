@@ -40,6 +40,12 @@ def test_unusable_features_become_zero(spark):
     assert rows(row.select(boosting.sanitize_features(row.columns))) == [([0, 0, 0, 0, 7],)]
 
 
+def test_the_order_of_a_sum_does_not_reach_the_features(spark):
+    row = spark.sql("SELECT 0.1D + 0.2D + 0.3D - 0.6D AS a, 0.3D + 0.2D + 0.1D - 0.6D AS b")
+    assert row.where("a != b").count() == 1
+    assert rows(row.select(boosting.sanitize_features(row.columns))) == [([0, 0],)]
+
+
 def test_folds_are_even_shuffled_and_independent_of_row_order(spark, sample_dir):
     hourly = data_folder.hourly(spark, sample_dir)
     folds = to_pandas(assign_folds(hourly))
