@@ -29,6 +29,7 @@ from fleetcast.queries.catalogue import QUERIES
 from fleetcast.session import create_session
 from fleetcast.settings import HORIZON, MONTHLY_TREES, SERIES_MODEL, TYPE_TREES, Horizon
 from fleetcast.sources import tables
+from fleetcast.sources.sinks import protect_inputs, write_table
 from fleetcast.streaming import aggregates, scoring
 from fleetcast.streaming.ingest import FileIngest
 from fleetcast.streaming.job import StreamJob
@@ -38,6 +39,26 @@ Settings = TypeVar("Settings")
 # Adds a subcommand, given its name, its purpose, what it does and its positional paths.
 AddCommand = Callable[..., ArgumentParser]
 
+_MEANINGS = {
+    "trees": "trees per model",
+    "rate": "share of the error that one tree may correct",
+    "leaves": "about how many leaves a tree has",
+    "depth": "greatest depth of a tree",
+    "min_leaf_rows": "fewest training rows in a leaf",
+    "feature_share": "share of the features that a split chooses from",
+    "loss": "'squared' or 'absolute'",
+    "bins": "candidate thresholds per feature",
+    "seed": "seed of every model that --seeds does not cover",
+    "changepoint_prior": "how freely the trend may bend",
+    "seasonality_prior": "how strong the weekly pattern may be",
+    "regressor_prior": "how strong a regressor's effect may be",
+    "changepoints": "most places at which the trend may bend",
+    "changepoint_range": "leading share of the history in which it may bend",
+    "min_days": "training days that a device needs for a model",
+    "may_august": "factor for May to August",
+    "september_october": "factor for September and October",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, on ``spark`` or else on a session of its own."""
@@ -88,7 +109,9 @@ def _add_forecasts(add: AddCommand) -> None:
         command = _with_settings(forecast(name, purpose, _run_type_models), recipe.trees)
         command.add_argument("--devices", help="the device registry, for coordinates")
         command.add_argument("--store", help="keep models here, so that a stopped run can go on")
-        command.add_argument("--seeds", type=int, nargs="+", default=recipe.seeds, help="seeds")
+        command.add_argument(
+            "--seeds", type=int, nargs="+", default=recipe.seeds, help="one scoring model for each"
+        )
         command.set_defaults(recipe=recipe)
 
     for name, purpose, extended in (
@@ -125,7 +148,9 @@ def _add_preparation(add: AddCommand) -> None:
 def _add_streams(add: AddCommand) -> None:
     def stream(name: str, kind: type[StreamJob], build: Callable | None = None) -> ArgumentParser:
         command = add(f"stream-{name}", _summary(kind), _run_stream, "inbox", "path")
-        command.add_argument("--every", help="keep running, with a batch per '1 hour' or the like")
+        mode = command.add_mutually_exclusive_group()
+        mode.add_argument("--every", help="keep running, with a batch per '1 hour' or the like")
+        mode.add_argument("--export", help="after catching up, write the result here as Parquet")
         command.add_argument("--files-per-batch", type=int, help="read at most this many at once")
         command.set_defaults(build=build or (lambda spark, args: kind(spark, args.path)))
         return command
@@ -165,7 +190,9 @@ def _with_outputs(command: ArgumentParser) -> ArgumentParser:
 
 def _with_horizon(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--year", type=int, default=HORIZON.year, help="forecast year")
-    command.add_argument("--months", type=int, nargs="+", default=HORIZON.months, help="months")
+    command.add_argument(
+        "--months", type=int, nargs="+", default=HORIZON.months, help="forecast months"
+    )
     return command
 
 
@@ -175,8 +202,8 @@ def _with_settings(command: ArgumentParser, defaults: object) -> ArgumentParser:
 
 def _with_options(command: ArgumentParser, defaults: dict) -> ArgumentParser:
     for name, value in defaults.items():
-        flag, meaning = f"--{name.replace('_', '-')}", name.replace("_", " ")
-        command.add_argument(flag, type=type(value), default=value, help=meaning)
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, type=type(value), default=value, help=_MEANINGS[name])
     return command
 
 
@@ -225,9 +252,12 @@ def _run_publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
+    protect_inputs(spark, [args.export], [args.inbox, args.path])
     job = args.build(spark, args)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(job.watch(args.inbox, args.files_per_batch), **trigger).awaitTermination()
+    if args.export:
+        write_table(job.result(), args.export)
 
 
 def _hourly_rollup(spark: SparkSession, args: Namespace) -> StreamJob:

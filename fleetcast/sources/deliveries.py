@@ -2,7 +2,7 @@
 
 Deliveries are a DataFrame of ``file_id``, ``file_name`` and ``content``. They differ in column
 order, line ends and time style, which Spark's CSV reader cannot bind file by file. Here each
-header is resolved once and travels with its lines, so parsing needs no shuffle.
+header is resolved once and travels with its lines. Only unusually large files are shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +17,16 @@ from fleetcast import schema
 from fleetcast.functions import utc
 from fleetcast.operators.joins import attach
 from fleetcast.operators.pieces import number_rows
+from fleetcast.session import shuffle_partitions
 from fleetcast.sources.tables import is_csv, read_columns
 
 OK = "ok"
 LINE = ("file_id", "line_no")
 
+# A file of more bytes than this is parsed by several tasks, in blocks of so many lines.
+_LARGE_FILE_BYTES = 1_000_000
+_BLOCK_LINES = 1_000
+
 # What a field must look like; Spark's own casts accept more than this.
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -56,6 +61,7 @@ def parse_lines(deliveries: DataFrame, columns: Sequence[str] = schema.READING)
     layouts = _with_lines(deliveries).selectExpr(
         "file_id",
         "lines",
+        f"octet_length(content) > {_LARGE_FILE_BYTES} AS is_large",
         "size(header) AS width",
         *(f"{_position(name)} AS at_{name}" for name in keys),
         f"array({', '.join(map(_position, measured))}) AS positions",
@@ -71,19 +77,15 @@ def parse_lines(deliveries: DataFrame, columns: Sequence[str] = schema.READING)
     values = {name: f"if(status = '{OK}', {name}, null)" for name in keys}
     values |= {name: f"numbers[{index}]" for index, name in enumerate(measured)}
     return (
-        layouts.select("*", F.posexplode_outer("lines").alias("index", "text"))
-        .where("index > 0 AND text != ''")
+        _spread_large_files(layouts)
+        .select("*", F.posexplode_outer("lines").alias("index", "text"))
+        .withColumn("line_no", F.expr("bigint(lines_before + index + 1)"))
+        .where("line_no > 1 AND text != ''")
         .withColumn("fields", F.split("text", ","))
         .withColumns({name: _parse_key(name, _field(F.col(f"at_{name}"))) for name in keys})
         .withColumn("status", status)
         .withColumn("numbers", F.when(F.col("status") == OK, finite_numbers))
-        .selectExpr(
-            "file_id",
-            "bigint(index + 1) AS line_no",
-            "text",
-            "status",
-            *(f"{values[name]} AS {name}" for name in columns),
-        )
+        .selectExpr(*LINE, "text", "status", *(f"{values[name]} AS {name}" for name in columns))
     )
 
 
@@ -137,6 +139,20 @@ def _with_lines(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("lines", lines).withColumn("header", F.split(first_line, " *, *"))
 
 
+def _spread_large_files(files: DataFrame) -> DataFrame:
+    """Deal out the ``lines`` of large files in blocks, each with the number of ``lines_before``."""
+    starts = f"sequence(1, size(lines), {_BLOCK_LINES})"
+    blocks = F.expr(f"transform({starts}, start -> slice(lines, start, {_BLOCK_LINES}))")
+    layout = [name for name in files.columns if name != "lines"]
+    dealt = (
+        files.where("is_large")
+        .select(*layout, F.posexplode_outer(blocks).alias("block", "lines"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block")
+        .selectExpr(*files.columns, f"block * {_BLOCK_LINES} AS lines_before")
+    )
+    return files.where("NOT is_large").withColumn("lines_before", F.lit(0)).unionByName(dealt)
+
+
 def _position(column: str) -> str:
     """SQL for the index of a column's first field, or -1 when the header lacks it."""
     return f"int(array_position(header, '{schema.csv_name(column)}')) - 1"

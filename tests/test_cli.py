@@ -7,7 +7,6 @@ from fleetcast import schema
 from fleetcast.cli import main
 from fleetcast.session import unless_set
 from fleetcast.sources.tables import DEVICE_ID_SETTING
-from fleetcast.streaming.aggregates import DeviceStats
 from tests import odd_fleet
 from tests.helpers import read_csv_parts, rows
 
@@ -63,16 +62,26 @@ def test_rescaling_leaves_its_input_alone(spark, tmp_path):
 
 
 def test_upserting_and_streaming_pick_up_where_they_stopped(spark, tmp_path, fleet):
-    inbox = tmp_path / "inbox"
+    inbox, stats = tmp_path / "inbox", tmp_path / "stats"
     for name, part in (("first", fleet.slice(0, 350)), ("second", fleet.slice(350))):
         odd_fleet.write(inbox, {name: part})
         main(["upsert", f"{inbox}/{name}.parquet", f"{tmp_path}/current"], spark)
-        main(["stream-stats", str(inbox), f"{tmp_path}/stats"], spark)
+        main(["stream-stats", str(inbox), f"{tmp_path}/stream", "--export", str(stats)], spark)
     main(["compact", f"{tmp_path}/current"], spark)
     main(["export", f"{tmp_path}/current", f"{tmp_path}/plain"], spark)
     assert len(pd.read_parquet(tmp_path / "plain")) == 500
-    stats = DeviceStats(spark, f"{tmp_path}/stats").result()
-    assert rows(stats, "device_id", "train_rows") == [(1, 183), (2, 90)]
+    assert rows(spark.read.parquet(str(stats)), "device_id", "train_rows") == [(1, 183), (2, 90)]
+
+
+def test_each_job_reads_what_the_one_before_it_wrote(spark, odd_dir, tmp_path):
+    names = ("raw_readings", "devices", "weather_sites", "weather_hours", "draft_forecasts")
+    *inputs, draft = (f"{odd_dir}/{name}.parquet" for name in names)
+    main(["hourly", *inputs, f"{tmp_path}/hourly"], spark)
+    main(["complete", draft, f"{tmp_path}/hourly", f"{tmp_path}/whole"], spark)
+    main(["publish", f"{tmp_path}/whole", f"{tmp_path}/may", "--months", "5"], spark)
+    published = read_csv_parts(tmp_path / "may")
+    assert list(published.deviceId) == [1, 2, 3, 4, 6, odd_fleet.SHARED_ID]
+    assert published.prediction.notna().all()
 
 
 def test_a_query_is_shown_or_written(spark, odd_dir, tmp_path, capsys):

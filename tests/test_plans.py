@@ -4,8 +4,10 @@ import re
 
 from fleetcast.queries import features, forecast_checks, panels, preparation, profiles
 from fleetcast.queries.data_folder import delivered_files
+from fleetcast.schema import DELIVERIES
 from fleetcast.sources.deliveries import parse_lines
-from tests.helpers import physical_plan
+from tests import odd_fleet
+from tests.helpers import physical_plan, to_pandas
 
 
 def test_all_window_features_share_one_shuffle_and_one_sort(spark, odd_dir):
@@ -22,16 +24,30 @@ def test_the_device_join_reuses_the_shuffle_of_the_windows(spark, odd_dir, as_if
     assert "Exchange" not in below_join[: below_join.index("Window [")]
 
 
-def test_row_features_and_file_parsing_do_not_shuffle(spark, odd_dir):
+def test_row_features_do_not_shuffle(spark, odd_dir):
     for table in (
         features.calendar_features(spark, odd_dir),
         features.sensor_features(spark, odd_dir),
         features.temperature_features(spark, odd_dir),
-        parse_lines(delivered_files(spark, odd_dir)),
     ):
         assert "Exchange" not in physical_plan(table)
 
 
+def test_small_files_are_parsed_in_place_and_a_large_one_by_many_tasks(spark, tmp_path):
+    def export(lines):
+        readings = (f"{number},2025-01-01 00:00:00" for number in range(2, lines + 2))
+        return "\n".join(["deviceId,timedate", *readings])
+
+    files = [(1, "a.csv", export(50_000)), (2, "b.csv", export(3_000)), (3, "c.csv", export(5))]
+    data_dir = odd_fleet.write(tmp_path, {"reading_files": odd_fleet.table(DELIVERIES, files)})
+    lines = parse_lines(delivered_files(spark, data_dir))
+    found = to_pandas(lines.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(found) == 53_005
+    assert (found.device_id == found.line_no).all()
+    assert found.task[found.file_id > 1].nunique() == 1
+    assert found.task[found.file_id == 1].value_counts().max() < 15_000
+
+
 def test_a_short_registry_is_broadcast(spark, odd_dir):
     plan = physical_plan(preparation.attach_device_locations(spark, odd_dir))
     assert "BroadcastHashJoin" in plan
