@@ -13,7 +13,7 @@ MAX_BROADCAST_ROWS_SETTING = "spark.fleetcast.maxBroadcastRows"
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a lookup table, whose rows hold a few dozen numbers at most, is short enough."""
+    """Whether a lookup table, whose rows take two kilobytes at most, is short enough."""
     return lookup.count() <= int(lookup.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, "250000"))
 
 

@@ -172,19 +172,27 @@ def _formula(feature: WindowFeature, parts: dict[str, str]) -> str:
         return [f"coalesce({figure}, 0)" for figure in blocks]
 
     sums, counts = per_block("sum"), per_block("count")
-    total, count = f"({' + '.join(sums)})", f"({' + '.join(counts)})"
+    total, count = _added(sums), _added(counts)
     if feature.statistic == "mean":
         return f"try_divide({total}, {count})"
     if feature.statistic == "sum":
         return f"if({count} > 0, {total}, null)"
-    # The squared deviations of a window are those within its blocks plus those between them.
-    within = [f"{n} * {variance}" for n, variance in zip(counts, per_block("var_pop"))]
-    between = [
-        f"pow({s} * {m} - {t} * {n}, 2) / greatest({n} * {m}, 1)"
-        for (s, n), (t, m) in combinations(zip(sums, counts), 2)
-    ]
-    squares = f"{' + '.join(within)} + ({' + '.join(between) or 0}) / {count}"
-    return f"if({count} > 1, sqrt(({squares}) / ({count} - 1)), 0)"
+    return _pooled_std(sums, counts, per_block("var_pop"))
+
+
+def _pooled_std(sums: Sequence[str], counts: Sequence[str], variances: Sequence[str]) -> str:
+    """The squared deviations of a window are those within its blocks plus those between them."""
+    within = _added(f"{n} * {variance}" for n, variance in zip(counts, variances))
+    between = _added(
+        f"pow({sum_a} * {n_b} - {sum_b} * {n_a}, 2) / greatest({n_a} * {n_b}, 1)"
+        for (sum_a, n_a), (sum_b, n_b) in combinations(zip(sums, counts), 2)
+    )
+    count = _added(counts)
+    return f"if({count} > 1, sqrt(({within} + {between} / {count}) / ({count} - 1)), 0)"
+
+
+def _added(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms) or 0})"
 
 
 def _earlier(column: str, rows: int) -> str:

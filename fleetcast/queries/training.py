@@ -76,7 +76,7 @@ def resumable_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_folder(spark, "models")
     type_models.train_into(store, readings, QUICK_ENSEMBLE, devices, budget=6)
     _, models = type_models.train_into(store, readings, QUICK_ENSEMBLE, devices)
-    return models.catalog().drop("folder")
+    return models.catalog().drop("folder", "features")
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
