@@ -21,6 +21,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same place to every process."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path, which may be a glob pattern."""
         return bool(self._files.globStatus(self._path))
@@ -66,4 +70,4 @@ class StoragePath:
         self._files.deleteOnExit(self._path)
 
     def _absolute(self) -> str:
-        return self._files.makeQualified(self._path).toString().rstrip("/") + "/"
+        return self.uri().rstrip("/") + "/"
