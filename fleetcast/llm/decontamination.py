@@ -53,8 +53,8 @@ def add_benchmark_overlap(
     parts = math.ceil(size / index_bytes)
 
     def search(df: DataFrame, part: int) -> DataFrame:
-        own = items.dropna(subset="text").where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        index = BenchmarkIndex.of(own.toArrow(), window)
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
+        index = BenchmarkIndex.of(own.dropna(subset="text").toArrow(), window)
         return add_text_columns(df, [text_col], _OVERLAP, index.search)
 
     if parts == 1:
@@ -101,7 +101,8 @@ class WindowIndex:
         """Index the given spans of the hashed ``words`` by a fingerprint of their first words."""
         content = np.zeros(len(starts), np.uint64)
         for length in np.unique(lengths).tolist():
-            content[lengths == length] = arrays.rolling_hashes(words, length)[starts[lengths == length]]
+            as_long = lengths == length
+            content[as_long] = arrays.rolling_hashes(words, length)[starts[as_long]]
         order = np.lexsort((items, content))
         order = order[arrays.runs(content[order], items[order])[0]]
         first_item, item_counts = arrays.runs(content[order])
@@ -204,4 +205,5 @@ def _combine(docs: DataFrame, by_part: list[DataFrame], text_col: str) -> DataFr
     def measure(texts: Texts, spans: pa.Array, found: pa.Array) -> Columns:
         return *_measure(_words(texts), *unnest_spans(spans)), found.fill_null([])
 
-    return add_text_columns(marked, [text_col, hits, items], _OVERLAP, measure).drop(key, hits, items)
+    measured = add_text_columns(marked, [text_col, hits, items], _OVERLAP, measure)
+    return measured.drop(key, hits, items)

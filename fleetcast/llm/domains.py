@@ -46,7 +46,8 @@ def fit_domains(
         return [[row.tobytes() for row in _features(texts).astype(np.float32)]]
 
     described = add_text_columns(labelled, ["text"], "features binary", describe)
-    examples = sorted(described.select("domain", "features").distinct().limit(max_labelled).collect())
+    distinct = described.select("domain", "features").distinct()
+    examples = sorted(distinct.limit(max_labelled).collect())
     if not examples:
         return DomainClassifier((UNKNOWN,), np.zeros((FEATURES, 1)), np.zeros(1))
     domains, numbers = np.unique([row.domain for row in examples], return_inverse=True)
@@ -68,7 +69,7 @@ def _features(texts: Texts) -> np.ndarray:
 def _regress(
     features: np.ndarray, targets: np.ndarray, penalty: float, steps: int = 100
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias by Böhning's (1992) method: Newton steps under a fixed bound on curvature."""
+    """Weights and bias by Newton steps under a fixed bound on the curvature (Böhning, 1992)."""
     design = np.column_stack([features, np.ones(len(features), np.float32)])
     bound = design.T @ design / (2 * len(design)) + penalty * np.eye(design.shape[1])
     inverse = np.linalg.inv(bound)

@@ -68,10 +68,11 @@ class HashArrays:
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in content]
         batch = pa.record_batch(lists, names=Shard._fields)
 
-        local = self._local_folder()
-        files, folder = (fs.LocalFileSystem(), local) if local else fs.FileSystem.from_uri(self.folder)
+        files, folder = fs.LocalFileSystem(), self._local_folder()
+        if not folder:
+            files, folder = fs.FileSystem.from_uri(self.folder)
         draft = f"{folder}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as out:
+        with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as out:
             out.write(batch)
         files.move(draft, f"{folder}/{self._file(shard)}")
 

@@ -196,7 +196,7 @@ def gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
     winners = patches[responses.argmax(axis=0), np.arange(len(windows))[:, None]]
     by_filter = np.einsum("nfwe,nf->wef", network.embedding[winners], by_peak)
     by_patch = np.einsum("wef,nf->enfw", network.filters, by_peak)
-    by_embedding = np.stack([np.bincount(winners.ravel(), x.ravel(), 256) for x in by_patch], axis=1)
+    by_embedding = np.column_stack([np.bincount(winners.ravel(), x.ravel(), 256) for x in by_patch])
     return [by_embedding, by_filter, by_peak.sum(axis=0), features.T @ errors, errors.sum(axis=0)]
 
 

@@ -75,7 +75,7 @@ class Descent:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. The arrays hold tokens per domain, per named source, and of all other sources."""
+    """Fitted rates. The arrays hold tokens per domain, per named source and of other sources."""
 
     classifier: DomainClassifier
     sources: tuple[str, ...]

@@ -79,7 +79,7 @@ def search(
     """
 
     def propose(vectors: np.ndarray, edges: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        points, targets = _in_single_precision(vectors, vectors), _in_single_precision(asked, vectors)
+        points, targets = (_in_single_precision(side, vectors) for side in (vectors, asked))
         return beam_search(points, edges, targets, max(beam, k + 1))[0]
 
     return _nearest(index, _usable(queries, id_col, vector_col), k, propose)

@@ -108,7 +108,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents per encoded length, with totals, quantiles and what a limit of that length keeps."""
+    """Documents per encoded length, with totals, quantiles and what such a context limit keeps."""
     docs = read_table(spark, data_dir, "documents")
     histogram = length_histogram(docs, Vocabulary.read(VOCABULARY_FILE))
     longer = histogram.documents_from - histogram.documents

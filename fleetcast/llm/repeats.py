@@ -123,8 +123,8 @@ def _cut_pieces(length: int, slack: int, batches: Iterator[pa.RecordBatch]) -> I
         strides = range(0, len(texts.data) - length + 1, _STRIDE)
         parts = [_pieces_from(texts, first, length, slack) for first in strides]
         owner, starts, ends, anchors, recurs = map(np.concatenate, zip(*parts))
-        data = texts.data.tobytes()
-        digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        data, spans = texts.data.tobytes(), zip(starts.tolist(), ends.tolist())
+        digests = [xxhash.xxh3_128_digest(data[start:end]) for start, end in spans]
         origin, copies = texts.bounds[owner], batch["copies"].take(owner)
         key = batch["key"].take(owner)
         yield key, starts - origin, ends - origin, anchors.view(np.int64), digests, copies, recurs
@@ -146,7 +146,8 @@ def _pieces_from(texts: Texts, first: int, length: int, slack: int) -> tuple[np.
     cuts = np.repeat(cuts, counts) + (slack + 1) * arrays.ranges(0, counts)
 
     owner = arrays.owners(texts.bounds, first + cuts)
-    ends = np.minimum(np.append(cuts[1:], len(anchors)) + length - 1, texts.bounds[owner + 1] - first)
+    text_ends = texts.bounds[owner + 1] - first
+    ends = np.minimum(np.append(cuts[1:], len(anchors)) + length - 1, text_ends)
     # Between two equal windows lies one that has just left the anchor behind, yet still holds it.
     again = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[1:])
     recurs = np.searchsorted(again, ends - length) > np.searchsorted(again, cuts)
@@ -208,5 +209,5 @@ def _cut_out(texts: Texts, spans: pa.Array, whole_characters: bool) -> Columns:
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     lost = np.bincount(owner, ends - starts, len(texts)).astype(np.int64)
     kept = Texts(texts.data[stays], arrays.bounds_of(texts.lengths - lost))
-    origin = texts.bounds[owner]
-    return kept.to_arrow(), nest(owner, len(texts), {"start": starts - origin, "end": ends - origin})
+    removed = {"start": starts - texts.bounds[owner], "end": ends - texts.bounds[owner]}
+    return kept.to_arrow(), nest(owner, len(texts), removed)

@@ -66,7 +66,7 @@ def group_near_duplicates(
         linked = store(distinct.join(roots, "fingerprint"), folder)
         least = store(linked.groupBy("root").agg(F.min("first").alias("least")), folder)
         named = distinct.join(linked.drop("first").join(least, "root"), "fingerprint", "left")
-        names = store(named.select("fingerprint", F.coalesce("least", "first").alias("component_id")))
+        names = store(named.selectExpr("fingerprint", "coalesce(least, first) AS component_id"))
     return prints.join(names, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id"
     )
@@ -91,7 +91,9 @@ def drop_near_duplicates(
         F.xxhash64(text_col).alias("content"),
     )
     keyed = docs.withColumn(key, identity)
-    groups = group_near_duplicates(keyed, shingle_words, max_distance, id_col=key, text_col=text_col)
+    groups = group_near_duplicates(
+        keyed, shingle_words, max_distance, id_col=key, text_col=text_col
+    )
     firsts = groups.where(F.col(key) == F.col("component_id")).select(key)
     among_repeats = Window.partitionBy(key).orderBy(key)
     numbered = keyed.withColumn(turn, F.row_number().over(among_repeats)).where(F.col(turn) == 1)
@@ -108,7 +110,8 @@ def link_fingerprints(
     split = partial(_split_cells, max_distance + 1)
     pending, settled = distinct.select(F.lit(0).cast("long").alias("mask"), "fingerprint"), []
     while True:
-        cells = store(map_batches(pending, "mask long, value long, fingerprint long", split), folder)
+        finer = map_batches(pending, "mask long, value long, fingerprint long", split)
+        cells = store(finer, folder)
         crowded = store(cells.groupBy(cell).count().where(F.col("count") > cell_rows), folder)
         if crowded.isEmpty():
             break

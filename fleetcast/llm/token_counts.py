@@ -117,7 +117,9 @@ def _rank_file_counter(content: bytes) -> Callable[[str], int]:
     import tiktoken
 
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def count(text: str) -> int:
         # The library's matcher runs out of stack on a million spaces, unless they end the text.

@@ -28,7 +28,8 @@ from fleetcast.workspace import temporary_folder
 
 # Scores are whole thousandths of a nat, so that sums are exact however texts are batched.
 _UNIT = 1000
-_EVIDENCE = "evidence double, passages array<struct<start:int,end:int,log_odds:double,expect:double>>"
+_PASSAGE = "struct<start:int,end:int,log_odds:double,expect:double>"
+_EVIDENCE = f"evidence double, passages array<{_PASSAGE}>"
 
 
 @dataclass(frozen=True)
@@ -186,8 +187,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             pairs = np.sort(owner << 32 | coded.indices.to_numpy())
             owner, word = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owner]
-            size = len(coded.dictionary)
-            yield coded.dictionary, *(np.bincount(word[of], minlength=size) for of in (toxic, ~toxic))
+            names = coded.dictionary
+            yield names, *(np.bincount(word[of], minlength=len(names)) for of in (toxic, ~toxic))
 
 
 def _lexicon(counts: DataFrame, sizes: tuple[int, int], settings: ToxicitySettings) -> Lexicon:

@@ -85,7 +85,8 @@ def rank_hosts(
     """
     own_host, _ = split_url(F.col("url"))
     links = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK))
-    own_and_linked = F.array_append(F.transform(links, lambda to: F.concat(F.lit(":"), to)), pages.url)
+    linked = F.transform(links, lambda target: F.concat(F.lit(":"), target))
+    own_and_linked = F.array_append(linked, pages.url)
     urls = pages.select(own_host.alias("origin"), F.explode(own_and_linked).alias("url"))
     ruled = _apply_rules(urls.select("origin", *split_url(F.col("url"))), rules)
     tallies = [F.count_if(F.col("verdict") == kind).alias(kind) for kind in ("allow", "block")]

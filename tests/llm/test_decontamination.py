@@ -42,7 +42,7 @@ def outcome(df):
 @given(st.lists(st.integers(0, 9), max_size=40), st.integers(1, 8))
 def test_every_window_has_its_least_gram_selected(grams, width):
     windows = [range(at, at + width) for at in range(len(grams) - width + 1)]
-    least = {at for window in windows for at in window if grams[at] == min(grams[i] for i in window)}
+    least = {at for span in windows for at in span if grams[at] == min(grams[i] for i in span)}
     assert set(winnow(np.array(grams, np.uint64), width)) == least
 
 

@@ -62,7 +62,7 @@ def test_scores_equal_the_textbook_model(spark, order):
         grams = grams_of(text, order)
         counts = [uses[gram[-1]] for gram in grams]
         assert (row.n_tokens, row.n_known) == (len(grams), np.count_nonzero(counts))
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / smoothed) for c in counts))
+        assert row.base_score == pytest.approx(np.log10(np.add(counts, 0.5) / smoothed).sum())
         assert row.score == pytest.approx(sum(math.log10(textbook.probability(g)) for g in grams))
 
     context = grams_of(train[1], order)[5][:-1]
