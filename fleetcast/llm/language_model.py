@@ -2,7 +2,7 @@
 
 Words are counted first and numbered by frequency. Then one shuffle per order, from the highest
 down, sums five numbers for each n-gram: its count and, as a context, the total count of its
-followers and how many of them have a count of one, two, and three or more. Each distinct n-gram adds
+followers and how many of them count one, two, and three or more. Each distinct n-gram adds
 one to the count of its suffix, which gives Kneser-Ney's continuation counts, and its own count to
 the followers of its prefix. Tasks sum before they send, and n-grams are dealt by their own hash, so
 no word or context is hot. The task that sums a shard stores it as sorted hash arrays.
@@ -118,8 +118,8 @@ def fit_language_model(
         grams = [table(size, 5 if n < order else 1) for n, size in enumerate(sizes, 1)]
         packets = map_batches(texts, _PACKET, partial(_count_grams, vocabulary, grams))
         for length in range(order, 0, -1):
-            summing = partial(_sum_shard, grams[:length])
-            packets = map_groups(_every_shard(packets, grams[length - 1]), ["shard"], _PACKET, summing)
+            dealt = _every_shard(packets, grams[length - 1])
+            packets = map_groups(dealt, ["shard"], _PACKET, partial(_sum_shard, grams[:length]))
         store(packets, scratch)
 
     tallies = _tally_counts(spark, grams)
@@ -135,7 +135,9 @@ def fit_language_model(
     )
 
 
-def add_text_probability(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def add_text_probability(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text"
+) -> DataFrame:
     """Add the log10 probability ``score`` of each whole text, and its ``perplexity``.
 
     Also adds ``n_tokens``, the ``n_known`` of them that were seen in training, and as a yardstick
@@ -216,7 +218,9 @@ def _sum_shard(grams: list[HashArrays], group: pa.RecordBatch) -> Iterator[Colum
     """Store a shard of the last of ``grams``, and send the next lower order what it adds there."""
     length, table = len(grams), grams[-1]
     columns = _unpack(group.drop_null(), length + table.columns)
-    hashes, words, values = _sum_equal(columns[:length], columns[length:])
+    hashes = row_hashes(columns[:length])
+    order = np.argsort(hashes)
+    hashes, words, values = _sum_equal(hashes, order, columns[:length], columns[length:])
     table.write(group["shard"][0].as_py(), hashes, np.stack(values))
     if length > 1:
         count, zeros = values[0], np.zeros(len(hashes), np.uint8)
@@ -224,10 +228,10 @@ def _sum_shard(grams: list[HashArrays], group: pa.RecordBatch) -> Iterator[Colum
         yield _packets(grams[-2], words[:-1], [zeros, count, count == 1, count == 2, count >= 3])
 
 
-def _sum_equal(words: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list, list]:
-    """Hashes, words and summed values of the distinct n-grams, in the order of their hashes."""
-    hashes = row_hashes(words)
-    order = np.argsort(hashes)
+def _sum_equal(
+    hashes: np.ndarray, order: np.ndarray, words: list[np.ndarray], values: list[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Put n-grams in the given order, and sum the values of neighbours with the same hash."""
     starts, sizes = runs(hashes[order])
     firsts, lasts = order[starts], starts + sizes - 1
 
@@ -242,13 +246,21 @@ def _sum_equal(words: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.nd
 def _packets(table: HashArrays, words: list[np.ndarray], values: list[np.ndarray]) -> Columns:
     """One row per shard, with its summed n-grams as compressed byte planes of each column.
 
-    A row per n-gram would take four times the space in the shuffle.
+    N-grams are sorted by their first word, which is sent as the difference to the one before. A row
+    per n-gram would take several times the space in the shuffle.
     """
-    hashes, words, values = _sum_equal(words, values)
+    hashes, first = row_hashes(words), words[0].astype(np.int64)
+    leading = table.shard_of(hashes) * (first.max(initial=0) + 1) + first
+    spare_bits = 62 - int(leading.max(initial=0)).bit_length()
+    order = np.argsort(leading << spare_bits | hashes.view(np.int64) & (1 << spare_bits) - 1)
+    hashes, (first, *others), values = _sum_equal(hashes, order, words, values)
+
     shards = table.shard_of(hashes)
     starts, sizes = runs(shards)
+    steps = np.diff(first, prepend=first[:1])
+    steps[starts] = first[starts]
     codec = pa.Codec("zstd")
-    by_byte = [column.view(np.uint8).reshape(-1, column.itemsize).T.copy() for column in words + values]
+    by_byte = [c.view(np.uint8).reshape(-1, c.itemsize).T.copy() for c in (steps, *others, *values)]
     planes = [
         [[codec.compress(plane[a:b], asbytes=True) for plane in column] for column in by_byte]
         for a, b in zip(starts, starts + sizes)
@@ -257,8 +269,8 @@ def _packets(table: HashArrays, words: list[np.ndarray], values: list[np.ndarray
 
 
 def _unpack(packets: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    codec, bounds = pa.Codec("zstd"), bounds_of(packets["size"].to_numpy())
-    contents, columns = packets["planes"].to_pylist(), []
+    codec, sizes = pa.Codec("zstd"), packets["size"].to_numpy()
+    bounds, contents, columns = bounds_of(sizes), packets["planes"].to_pylist(), []
     for number in range(width):
         itemsize = max((len(content[number]) for content in contents), default=1)
         by_byte = np.zeros((bounds[-1], itemsize), np.uint8)
@@ -266,7 +278,8 @@ def _unpack(packets: pa.RecordBatch, width: int) -> list[np.ndarray]:
             for byte, plane in enumerate(content[number]):
                 by_byte[a:b, byte] = np.frombuffer(codec.decompress(plane, b - a), np.uint8)
         columns.append(by_byte.view(f"u{itemsize}").ravel())
-    return columns
+    totals = bounds_of(columns[0])
+    return [totals[1:] - np.repeat(totals[bounds[:-1]], sizes), *columns[1:]]
 
 
 def _tally_counts(spark: SparkSession, grams: list[HashArrays]) -> list[tuple[int, ...]]:
