@@ -68,7 +68,8 @@ def remove_repeats(
     )
     key, spans = spare_name(), spare_name()
     with temporary_folder(docs.sparkSession, "repeats") as folder:
-        found = _repeated_spans(texts, length, length * 3 // 4, shard_pieces, folder)
+        slack = length - _shortest_anchor(length)
+        found = _repeated_spans(texts, length, slack, shard_pieces, folder)
         per_text = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")))
         per_text = store(per_text.toDF(key, spans))
     marked = docs.withColumn(key, identity).join(per_text, key, "left")
@@ -137,22 +138,46 @@ def _pieces_from(texts: Texts, first: int, length: int, slack: int) -> tuple[np.
     are equal.
     """
     data = texts.data[first : first + _STRIDE + length - 1]
-    hashes = arrays.rolling_hashes(arrays.BYTE_HASHES[data], length - slack)
-    anchors = arrays.sliding(np.minimum, hashes, slack + 1)
-    text_starts = texts.bounds[slice(*np.searchsorted(texts.bounds, [first, first + len(anchors)]))]
-    cuts = np.union1d(arrays.runs(anchors)[0], text_starts - first)
+    stop = first + len(data) - length + 1
+    changes, anchors = _anchors(data, length, slack)
+    alike, places = arrays.runs(anchors)
+    changes, anchors = first + changes[alike], anchors[alike]
+
+    starts = np.union1d(changes, texts.bounds[slice(*np.searchsorted(texts.bounds, [first, stop]))])
     # Periodic text keeps one anchor for ever; it is cut into pieces of the usual greatest size.
-    counts = -(-np.diff(cuts, append=len(anchors)) // (slack + 1))
-    cuts = np.repeat(cuts, counts) + (slack + 1) * arrays.ranges(0, counts)
-
-    owner = arrays.owners(texts.bounds, first + cuts)
-    text_ends = texts.bounds[owner + 1] - first
-    ends = np.minimum(np.append(cuts[1:], len(anchors)) + length - 1, text_ends)
-    # Between two equal windows lies one that has just left the anchor behind, yet still holds it.
-    again = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[1:])
-    recurs = np.searchsorted(again, ends - length) > np.searchsorted(again, cuts)
-    whole = ends - cuts >= length
-    return tuple(part[whole] for part in (owner, first + cuts, first + ends, anchors[cuts], recurs))
+    counts = -(-np.diff(starts, append=stop) // (slack + 1))
+    starts = np.repeat(starts, counts) + (slack + 1) * arrays.ranges(0, counts)
+
+    owner, run = arrays.owners(texts.bounds, starts), arrays.owners(changes, starts)
+    ends = np.minimum(np.append(starts[1:], stop) + length - 1, texts.bounds[owner + 1])
+    whole = ends - starts >= length
+    return tuple(part[whole] for part in (owner, starts, ends, anchors[run], places[run] > 1))
+
+
+def _anchors(data: np.ndarray, length: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which the place of the anchor changes, and the hash of each new anchor.
+
+    A longer anchor starts a whole number of steps of ``slack + 1`` from the window's least short
+    hash (mod-sampling; Groot Koerkamp and Pibiri, 2024). Taking the least long hash instead would
+    make twice as many pieces.
+    """
+    symbols, short, step = arrays.BYTE_HASHES[data], _shortest_anchor(length), slack + 1
+    hashes = arrays.rolling_hashes(symbols, short)
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    ranked = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
+    least = arrays.sliding(np.minimum, ranked, length - short + 1)
+
+    starts, sizes = arrays.runs(least)
+    offsets = ((least[starts] & place_bits).view(np.int64) - starts) % step
+    counts = (sizes - 1 - offsets + slack) // step + 1
+    places = np.repeat(starts + offsets, counts) + step * arrays.ranges(0, counts)
+    if length - slack > short:
+        hashes = arrays.rolling_hashes(symbols, length - slack)
+    return np.maximum(np.repeat(starts, counts), places - slack), hashes[places]
+
+
+def _shortest_anchor(length: int) -> int:
+    return (length + 3) // 4
 
 
 def _distinct_pieces(pieces: DataFrame, texts: DataFrame) -> DataFrame:
