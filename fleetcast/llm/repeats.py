@@ -34,7 +34,7 @@ from fleetcast.llm.batches import (
     unnest_spans,
 )
 from fleetcast.llm.prefix_free import suffix_array
-from fleetcast.llm.tables import store
+from fleetcast.llm.tables import row_key, store
 from fleetcast.llm.texts import Texts
 from fleetcast.workspace import temporary_folder
 
@@ -62,7 +62,7 @@ def remove_repeats(
     are copies of each other. A task sorts at most twice ``shard_pieces`` pieces at once.
     """
     text = F.col(text_col).cast("binary")
-    identity = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("content"))
+    identity = row_key(docs, id_col, text_col)
     texts = docs.where(F.octet_length(text_col) >= length).select(
         identity.alias("key"), text.alias("text"), F.lit(1).cast("long").alias("copies")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetcast.llm.arrays import ranges, runs
 from fleetcast.llm.batches import Columns, add_text_columns, map_batches, map_groups, spare_name
 from fleetcast.llm.components import connected_components, least_reachable
-from fleetcast.llm.tables import store
+from fleetcast.llm.tables import row_key, store
 from fleetcast.llm.texts import NOT_SPACE, Texts
 from fleetcast.workspace import temporary_folder
 
@@ -85,12 +85,7 @@ def drop_near_duplicates(
     A row with a null id stays only if its group has no other. Of repeated rows, one stays.
     """
     key, turn = spare_name(), spare_name()
-    identity = F.struct(
-        F.isnull(id_col).alias("unnamed"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("content"),
-    )
-    keyed = docs.withColumn(key, identity)
+    keyed = docs.withColumn(key, row_key(docs, id_col, text_col))
     groups = group_near_duplicates(
         keyed, shingle_words, max_distance, id_col=key, text_col=text_col
     )

@@ -30,6 +30,16 @@ def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A key that is never null, differs unless id and text are equal, and sorts null ids last.
+
+    It has the type that it will have once stored, or joins would cast it and shuffle once more.
+    """
+    key = F.struct(F.isnull(id_col), id_col, F.xxhash64(text_col))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return key.cast(f"struct<unnamed:boolean,id:{id_type},content:bigint>")
+
+
 def in_fold(id_col: str, fold: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of a row's id as text leaves the remainder ``fold``; false without id."""
     return (F.crc32(F.col(id_col).cast("string")) % folds).eqNullSafe(fold)
