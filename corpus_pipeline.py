@@ -82,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_original(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole row, where the columns that they add cannot touch it."""
+    """What operators read, beside a copy of the row that their new columns cannot touch."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
