@@ -9,12 +9,22 @@ from fleetcast import schema
 from fleetcast.operators.pieces import piece_counts
 from fleetcast.workspace import materialize
 
-MAX_BROADCAST_ROWS_SETTING = "spark.fleetcast.maxBroadcastRows"
+MAX_BROADCAST_BYTES_SETTING = "spark.fleetcast.maxBroadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+# What the hash table of a join spends on each row, besides eight bytes per column.
+_ROW_OVERHEAD = 32
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a lookup table, whose rows take two kilobytes at most, is short enough."""
-    return lookup.count() <= int(lookup.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, "250000"))
+    """Whether a lookup table is small enough; values of variable width count as their text."""
+    width = F.lit(_ROW_OVERHEAD + 8 * len(lookup.columns)).cast("long")
+    for name, kind in lookup.dtypes:
+        if kind.startswith(_VARIABLE_WIDTH):
+            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    limit = lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return (lookup.agg(F.sum(width)).first()[0] or 0) <= int(limit)
 
 
 def attach(
@@ -22,7 +32,7 @@ def attach(
 ) -> DataFrame:
     """Left-join a stored ``lookup``, which has at most one row per ``key``.
 
-    A short lookup is broadcast, and ``df`` is not shuffled at all. With a longer one, dominant
+    A small lookup is broadcast, and ``df`` is not shuffled at all. With a larger one, dominant
     keys are salted by a hash of ``spread_by``, and only their lookup rows are repeated.
     """
     if fits_broadcast(lookup):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +25,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks of :func:`unless_set` rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def create_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -41,12 +47,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the session leaves open."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    """Apply, for the length of a block, those of ``settings`` that the session leaves open.
+
+    Blocks of several threads may overlap; a setting stays until the last of them has ended.
+    """
+    held = []
     try:
-        for name in open_names:
-            spark.conf.set(name, settings[name])
+        with _holders_lock:
+            for name, value in settings.items():
+                if not _holders[spark, name]:
+                    if spark.conf.get(name, None) is not None:
+                        continue
+                    spark.conf.set(name, value)
+                _holders[spark, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in open_names:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

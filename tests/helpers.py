@@ -11,13 +11,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from fleetcast.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from fleetcast.operators.pieces import MIN_PIECE_ROWS_SETTING
 
 # Makes small tables take the paths meant for huge ones: cut groups, and no broadcasts.
 AS_IF_HUGE = {
     MIN_PIECE_ROWS_SETTING: "1",
-    MAX_BROADCAST_ROWS_SETTING: "0",
+    MAX_BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -87,3 +87,13 @@ def read_csv_parts(folder: Path) -> pd.DataFrame:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_scans(spark: SparkSession, path: str) -> int:
+    """How often the session's latest queries have scanned ``path``, going by their final plans."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    latest = history.executionsList().takeRight(200)
+    graphs = (history.planGraph(latest.apply(n).executionId()) for n in range(latest.size()))
+    nodes = (graph.allNodes() for graph in graphs)
+    return sum(path in listed.apply(n).desc() for listed in nodes for n in range(listed.size()))
