@@ -22,8 +22,6 @@ log = logging.getLogger("fleetcast")
 # Reports have a row per month, device type or reason at most. Each is computed when called.
 Reports = Mapping[str, Callable[[], DataFrame]]
 
-_LOGGED_ROWS = 100
-
 
 @dataclass(frozen=True)
 class JobPaths:
@@ -65,8 +63,8 @@ class Outcome:
 
 
 def report(name: str, table: DataFrame) -> None:
-    """Log a small table."""
-    shown = table.orderBy(*table.columns).take(_LOGGED_ROWS)
+    """Log every row of a summary table."""
+    shown = table.orderBy(*table.columns).collect()
     log.info("%s\n%s\n", name, pd.DataFrame(shown, columns=table.columns).to_string(index=False))
 
 

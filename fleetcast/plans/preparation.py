@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetcast import schema
 from fleetcast.concurrency import run_together
 from fleetcast.operators import rollups
-from fleetcast.operators.selection import null_non_finite, present
+from fleetcast.operators.selection import latest_rows, null_non_finite, present
 from fleetcast.operators.weather import attach_weather, nearest_sites
-from fleetcast.plans.outcome import report
+from fleetcast.plans.outcome import log, report
 from fleetcast.sources import deliveries, tables
 from fleetcast.sources.keyed_table import KeyedTable
-from fleetcast.sources.sinks import protect_inputs, write_table
+from fleetcast.sources.sinks import protect_inputs, write_csv, write_table
+from fleetcast.workspace import cached, materialize
 
 
 def ingest(
@@ -25,15 +26,9 @@ def ingest(
     adds no rows, and both are returned.
     """
     protect_inputs(spark, [table, quarantine], [source])
-    lines = deliveries.parse_lines(deliveries.read_deliveries(spark, source))
-    accepted, rejected = run_together(
-        spark,
-        [
-            lambda: write_table(deliveries.accepted_lines(lines), table),
-            lambda: write_table(deliveries.rejected_lines(lines), quarantine),
-        ],
-    )
-    return accepted, rejected
+    with cached(_parsed_deliveries(spark, source)) as lines:
+        accepted = write_table(deliveries.accepted_lines(lines), table)
+        return accepted, write_table(deliveries.rejected_lines(lines), quarantine)
 
 
 def daily_panel_from_deliveries(files: DataFrame, skipped_path: str) -> DataFrame:
@@ -53,12 +48,7 @@ def make_hourly(
 ) -> DataFrame:
     """Write five-minute readings as hourly means, with their period and the local weather."""
     protect_inputs(spark, [output], [raw, devices, sites, weather])
-    hours = rollups.assign_periods(rollups.hourly_rollup(tables.read_raw_telemetry(spark, raw)))
-    places = null_non_finite(tables.read_columns(spark, sites, schema.WEATHER_SITES))
-    observed = tables.read_columns(spark, weather, schema.WEATHER_HOURS, schema.OPTIONAL_WEATHER)
-    device_sites = nearest_sites(tables.read_devices(spark, devices), places)
-    table = attach_weather(hours, device_sites, null_non_finite(observed))
-    return write_table(table.select(*present(table, schema.READING), "readings", "site_id"), output)
+    return write_table(_hourly_from_raw(spark, raw, devices, sites, weather), output)
 
 
 def split(spark: SparkSession, source: str, store: str, set_aside: str) -> DataFrame:
@@ -68,16 +58,35 @@ def split(spark: SparkSession, source: str, store: str, set_aside: str) -> DataF
     rows, so the dominant type is never gathered in one place.
     """
     protect_inputs(spark, [store, set_aside], [source])
-    readings = tables.read_hourly_as_stored(spark, source)
-    usable = F.col("period").isin(*schema.PERIODS) & F.col("device_type").isNotNull()
-    stored, _ = run_together(
-        spark,
-        [
-            lambda: write_table(readings.where(usable), store, ["period", "device_type"]),
-            lambda: write_table(readings.where(~usable.eqNullSafe(True)), set_aside),
-        ],
-    )
-    return stored
+    return _store_splits(tables.read_hourly_as_stored(spark, source), store, set_aside)[0]
+
+
+def assemble(
+    spark: SparkSession, files: str, raw: str, devices: str, sites: str, weather: str, output: str
+) -> DataFrame:
+    """Merge deliveries and hourly means of five-minute readings into one row per device and time.
+
+    A delivered row beats a mean, and a later delivered row an earlier one. Below ``output`` go a
+    ``store`` and ``set_aside`` as from :func:`split`, the ``quarantine`` and a CSV ``export`` of
+    all rows; a rerun replaces them. Returns all rows as stored, each with its ``source`` and
+    whether it is ``set_aside``.
+    """
+    protect_inputs(spark, [output], [files, raw, devices, sites, weather])
+    means = _hourly_from_raw(spark, raw, devices, sites, weather).withColumn("source", F.lit("raw"))
+    with cached(_parsed_deliveries(spark, files)) as lines:
+        write_table(deliveries.rejected_lines(lines).distinct(), f"{output}/quarantine")
+        delivered = deliveries.accepted_lines(lines).withColumn("source", F.lit("file"))
+        candidates = delivered.unionByName(means, allowMissingColumns=True)
+        winners = latest_rows(candidates, ("device_id", "timedate"), schema.LINE)
+        winners = materialize(winners.select(*schema.READING, "source"))
+    stored, aside = _store_splits(winners, f"{output}/store", f"{output}/set_aside")
+    write_csv(winners.toDF(*map(schema.csv_name, winners.columns)), f"{output}/export")
+
+    table = stored.withColumn("set_aside", F.lit(False))
+    table = table.unionByName(aside.withColumn("set_aside", F.lit(True)))
+    period = F.when(~F.col("set_aside"), F.col("period")).otherwise("set aside").alias("period")
+    report("readings", table.groupBy(period, "device_type").agg(F.count("*").alias("readings")))
+    return table
 
 
 def current_readings(spark: SparkSession, path: str) -> KeyedTable:
@@ -86,16 +95,56 @@ def current_readings(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def upsert(spark: SparkSession, source: str, table: str) -> None:
-    """Merge a batch of late, re-sent or corrected readings into :func:`current_readings`."""
-    current_readings(spark, table).merge(tables.read_hourly_as_stored(spark, source))
+    """Merge a batch of late, re-sent or corrected readings into :func:`current_readings`.
 
+    A batch without ``row_id`` is numbered on from the table's highest, as the latest arrival.
+    """
+    current, batch = current_readings(spark, table), tables.read_numbered(spark, source)
+    if current.exists() and "row_id" not in tables.read_hourly_as_stored(spark, source).columns:
+        highest = current.read().agg(F.max("row_id")).first()[0] or 0
+        batch = batch.withColumn("row_id", F.col("row_id") + highest)
+    current.merge(batch)
 
-def compact(spark: SparkSession, table: str) -> None:
-    """Drop the superseded rows of :func:`current_readings`, which makes it cheaper to read."""
-    current_readings(spark, table).compact()
+
+def compact(spark: SparkSession, table: str) -> list[str]:
+    """Make :func:`current_readings` cheaper to read; return the folders that may now be deleted."""
+    current = current_readings(spark, table)
+    current.compact()
+    superseded = current.superseded()
+    for folder in superseded:
+        log.info("no longer needed: %s", folder)
+    return superseded
 
 
 def export(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Write :func:`current_readings` as a plain Parquet table, which any job can read."""
     protect_inputs(spark, [output], [table])
     return write_table(current_readings(spark, table).read(), output)
+
+
+def _parsed_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Parsed lines, of which only the rejected keep their text."""
+    lines = deliveries.parse_lines(deliveries.read_deliveries(spark, source))
+    return lines.withColumn("text", F.when(F.col("status") != deliveries.OK, F.col("text")))
+
+
+def _hourly_from_raw(
+    spark: SparkSession, raw: str, devices: str, sites: str, weather: str
+) -> DataFrame:
+    hours = rollups.assign_periods(rollups.hourly_rollup(tables.read_raw_telemetry(spark, raw)))
+    places = null_non_finite(tables.read_columns(spark, sites, schema.WEATHER_SITES))
+    observed = tables.read_columns(spark, weather, schema.WEATHER_HOURS, schema.OPTIONAL_WEATHER)
+    device_sites = nearest_sites(tables.read_devices(spark, devices), places)
+    table = attach_weather(hours, device_sites, null_non_finite(observed))
+    return table.select(*present(table, schema.READING), "readings", "site_id")
+
+
+def _store_splits(readings: DataFrame, store: str, set_aside: str) -> list[DataFrame]:
+    usable = F.col("period").isin(*schema.PERIODS) & F.col("device_type").isNotNull()
+    return run_together(
+        readings.sparkSession,
+        [
+            lambda: write_table(readings.where(usable), store, ["period", "device_type"]),
+            lambda: write_table(readings.where(~usable.eqNullSafe(True)), set_aside),
+        ],
+    )

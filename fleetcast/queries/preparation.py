@@ -48,7 +48,7 @@ def ingest_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, rejected = preparation.ingest(spark, source, f"{folder}/table", f"{folder}/rejected")
     lines = accepted.withColumn("status", F.lit(deliveries.OK))
     lines = lines.unionByName(rejected, allowMissingColumns=True)
-    return lines.select(*deliveries.LINE, "status", *schema.READING)
+    return lines.select(*schema.LINE, "status", *schema.READING)
 
 
 INGEST_READING_FILES_SQL = f"""
@@ -188,6 +188,28 @@ FROM hours LEFT JOIN nearest USING (device_id) LEFT JOIN weather USING (site_id,
 """
 
 
+def assemble_hourly_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored reading per device and time, from deliveries or else from five-minute readings."""
+    names = ("reading_files", "raw_readings", "devices", "weather_sites", "weather_hours")
+    inputs = (data_folder.locate(spark, data_dir, name) for name in names)
+    return preparation.assemble(spark, *inputs, new_folder(spark, "assembled"))
+
+
+ASSEMBLE_HOURLY_STORE_SQL = f"""
+SELECT {each("@", schema.READING)}, source,
+    NOT coalesce(period IN ('train', 'valid', 'test') AND device_type IS NOT NULL, false)
+        AS set_aside
+FROM (
+    SELECT *, 'file' AS source FROM ({INGEST_READING_FILES_SQL}) WHERE status = 'ok'
+    UNION ALL BY NAME
+    SELECT *, 'raw' AS source FROM ({HOURLY_FROM_RAW_SQL})
+)
+QUALIFY row_number() OVER (
+    PARTITION BY device_id, timedate ORDER BY source, file_id DESC, line_no DESC
+) = 1
+"""
+
+
 def upsert_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge readings batch by batch into a table with one row per device and time.
 

@@ -51,6 +51,8 @@ DEVICES = ("device_id", *COORDINATES)
 WEATHER_SITES = ("site_id", *COORDINATES)
 WEATHER_HOURS = ("site_id", "timedate", *WEATHER)
 DELIVERIES = ("file_id", "file_name", "content")
+# Where a delivered reading came from; a later file, and a later line in it, arrived later.
+LINE = ("file_id", "line_no")
 
 # A forecast has one prediction per cell.
 CELL = ("device_id", "year", "month")
@@ -69,6 +71,7 @@ COLUMN_TYPES = {
     "year": "int",
     "month": "int",
     "file_id": "bigint",
+    "line_no": "bigint",
     "file_name": "string",
     "content": "string",
     **dict.fromkeys((*MEASUREMENTS, *COORDINATES, "prediction"), "double"),

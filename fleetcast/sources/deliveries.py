@@ -3,6 +3,9 @@
 Deliveries are a DataFrame of ``file_id``, ``file_name`` and ``content``. They differ in column
 order, line ends and time style, which Spark's CSV reader cannot bind file by file. Here each
 header is resolved once and travels with its lines. Only unusually large files are shuffled.
+
+Files from a folder may be of any size, so they come as several rows: blocks of lines, each below a
+copy of the header and with the number of ``lines_before`` it.
 """
 
 from __future__ import annotations
@@ -18,15 +21,20 @@ from fleetcast.functions import utc
 from fleetcast.operators.joins import attach
 from fleetcast.operators.pieces import number_rows
 from fleetcast.session import shuffle_partitions
+from fleetcast.sources.file_order import number_in_file_order
 from fleetcast.sources.tables import is_csv, read_columns
+from fleetcast.workspace import materialize
 
 OK = "ok"
-LINE = ("file_id", "line_no")
 
 # A file of more bytes than this is parsed by several tasks, in blocks of so many lines.
 _LARGE_FILE_BYTES = 1_000_000
 _BLOCK_LINES = 1_000
 
+# Spark picks the decompressor by a suffix in lower case.
+_CSV_NAME = r"(?i:\.csv)(\.(gz|bz2|deflate))?\z"
+_REFUSALS_SHOWN = 20
+
 # What a field must look like; Spark's own casts accept more than this.
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -36,18 +44,13 @@ _TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z"
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Deliveries from a Parquet table of them, or from a folder of CSV files.
 
-    The files of a folder are numbered by modification time and then by name.
+    Subfolders and compressed files are read too, and any other file is refused by name; as always
+    in Spark, names that begin with a dot or an underscore are hidden. Files are numbered by
+    modification time and then by path.
     """
-    if not is_csv(spark, path):
-        return read_columns(spark, path, schema.DELIVERIES)
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv")
-    order = ["modificationTime", "path"]
-    ids = number_rows(files.select(*order), None, order, "file_id").select("path", "file_id")
-    return attach(files, ids, "path", spread_by="length").select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    if is_csv(spark, path):
+        return _read_blocks(spark, path)
+    return read_columns(spark, path, schema.DELIVERIES)
 
 
 def parse_lines(deliveries: DataFrame, columns: Sequence[str] = schema.READING) -> DataFrame:
@@ -60,7 +63,8 @@ def parse_lines(deliveries: DataFrame, columns: Sequence[str] = schema.READING)
     keys = [name for name in columns if name not in measured]
     layouts = _with_lines(deliveries).selectExpr(
         "file_id",
-        "lines",
+        "slice(lines, 2, size(lines)) AS lines",
+        "lines_before" if "lines_before" in deliveries.columns else "0 AS lines_before",
         f"octet_length(content) > {_LARGE_FILE_BYTES} AS is_large",
         "size(header) AS width",
         *(f"{_position(name)} AS at_{name}" for name in keys),
@@ -76,16 +80,17 @@ def parse_lines(deliveries: DataFrame, columns: Sequence[str] = schema.READING)
     finite_numbers = F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
     values = {name: f"if(status = '{OK}', {name}, null)" for name in keys}
     values |= {name: f"numbers[{index}]" for index, name in enumerate(measured)}
+    typed = (f"{values[name]} AS {name}" for name in columns)
     return (
         _spread_large_files(layouts)
         .select("*", F.posexplode_outer("lines").alias("index", "text"))
-        .withColumn("line_no", F.expr("bigint(lines_before + index + 1)"))
-        .where("line_no > 1 AND text != ''")
+        .withColumn("line_no", F.expr("bigint(lines_before + index + 2)"))
+        .where("text != ''")
         .withColumn("fields", F.split("text", ","))
         .withColumns({name: _parse_key(name, _field(F.col(f"at_{name}"))) for name in keys})
         .withColumn("status", status)
         .withColumn("numbers", F.when(F.col("status") == OK, finite_numbers))
-        .selectExpr(*LINE, "text", "status", *(f"{values[name]} AS {name}" for name in columns))
+        .selectExpr(*schema.LINE, "text", "status", *typed)
     )
 
 
@@ -96,7 +101,7 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The parsed lines that hold no reading, with their text and the reason."""
-    return lines.where(F.col("status") != OK).select(*LINE, "status", "text")
+    return lines.where(F.col("status") != OK).select(*schema.LINE, "status", "text")
 
 
 def check_headers(deliveries: DataFrame) -> DataFrame:
@@ -107,28 +112,58 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
     def ready_for(columns: Sequence[str]) -> Column:
         return (F.col("data_lines") > 0) & (F.size(_absent(columns)) == 0)
 
-    return (
-        _with_lines(deliveries)
-        .withColumn("data_lines", data_lines.cast("bigint"))
-        .select(
-            "file_id",
-            "file_name",
-            _listed(_absent(schema.READING_MANDATORY)).alias("missing_mandatory"),
-            _listed(_absent(schema.READING_OPTIONAL)).alias("missing_optional"),
-            _listed(unknown).alias("unknown_columns"),
-            "data_lines",
-            ready_for(schema.READING_MANDATORY).alias("tree_ready"),
-            ready_for(schema.SERIES_INPUT).alias("series_ready"),
-        )
+    files = _with_lines(deliveries).withColumn("data_lines", data_lines.cast("bigint"))
+    if "lines_before" in deliveries.columns:
+        blocks = files.groupBy("file_id", "file_name", "header")
+        files = blocks.agg(F.sum("data_lines").alias("data_lines"))
+    return files.select(
+        "file_id",
+        "file_name",
+        _listed(_absent(schema.READING_MANDATORY)).alias("missing_mandatory"),
+        _listed(_absent(schema.READING_OPTIONAL)).alias("missing_optional"),
+        _listed(unknown).alias("unknown_columns"),
+        "data_lines",
+        ready_for(schema.READING_MANDATORY).alias("tree_ready"),
+        ready_for(schema.SERIES_INPUT).alias("series_ready"),
     )
 
 
 def split_by_header(deliveries: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The files that have all of ``columns``, and a list of the others with what they lack."""
     marked = _with_lines(deliveries).withColumn("missing_columns", _listed(_absent(columns)))
+    files = marked.where("lines_before = 0") if "lines_before" in marked.columns else marked
     return (
         marked.where("missing_columns = ''").select(*deliveries.columns),
-        marked.where("missing_columns != ''").select("file_id", "file_name", "missing_columns"),
+        files.where("missing_columns != ''").select("file_id", "file_name", "missing_columns"),
+    )
+
+
+def _number_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``file_name`` and ``file_id`` of every file below a folder."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_name", "modificationTime AS changed"
+    )
+    foreign = listing.where(~F.col("file_name").rlike(_CSV_NAME))
+    if shown := [file.path for file in foreign.orderBy("path").take(_REFUSALS_SHOWN)]:
+        raise ValueError(f"{foreign.count()} delivered files are not CSV: {', '.join(shown)}")
+    return materialize(number_rows(listing, None, ["changed", "path"], "file_id").drop("changed"))
+
+
+def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    files = _number_files(spark, folder)
+    scanned = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
+    )
+    lines = number_in_file_order(scanned, "line_no", per_file=True)
+    headers = lines.where("line_no = 1").join(files, "path").drop("line_no")
+    lines_before = F.expr(f"(line_no - 2) div {_BLOCK_LINES} * {_BLOCK_LINES}")
+    below_header = F.when(F.col("line_no") > 1, F.struct("line_no", "line"))
+    blocks = lines.groupBy("path", lines_before.alias("lines_before")).agg(
+        F.array_join(F.sort_array(F.collect_list(below_header))["line"], "").alias("body")
+    )
+    return attach(blocks, materialize(headers), "path", spread_by="lines_before").select(
+        "file_id", "file_name", F.concat("line", "body").alias("content"), "lines_before"
     )
 
 
@@ -141,16 +176,16 @@ def _with_lines(deliveries: DataFrame) -> DataFrame:
 
 def _spread_large_files(files: DataFrame) -> DataFrame:
     """Deal out the ``lines`` of large files in blocks, each with the number of ``lines_before``."""
-    starts = f"sequence(1, size(lines), {_BLOCK_LINES})"
+    starts = f"sequence(1, greatest(size(lines), 1), {_BLOCK_LINES})"
     blocks = F.expr(f"transform({starts}, start -> slice(lines, start, {_BLOCK_LINES}))")
     layout = [name for name in files.columns if name != "lines"]
     dealt = (
         files.where("is_large")
         .select(*layout, F.posexplode_outer(blocks).alias("block", "lines"))
         .repartition(shuffle_partitions(files.sparkSession), "file_id", "block")
-        .selectExpr(*files.columns, f"block * {_BLOCK_LINES} AS lines_before")
+        .withColumn("lines_before", F.expr(f"lines_before + block * {_BLOCK_LINES}"))
     )
-    return files.where("NOT is_large").withColumn("lines_before", F.lit(0)).unionByName(dealt)
+    return files.where("NOT is_large").unionByName(dealt.drop("block"))
 
 
 def _position(column: str) -> str:

@@ -41,9 +41,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts, each with a header."""
+    """Write a folder of CSV parts, each with a header. Padding and microseconds are kept."""
     check_replaceable(df.sparkSession, path)
-    df.write.csv(path, mode="overwrite", header=True)
+    df.write.csv(
+        path,
+        mode="overwrite",
+        header=True,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def write_forecast(forecast: DataFrame, path: str, single_file: bool = False) -> None:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetcast import schema
 from fleetcast.functions import utc
-from fleetcast.operators.selection import clean_readings, null_non_finite
-from fleetcast.sources.sinks import write_table
+from fleetcast.operators.pieces import number_rows
+from fleetcast.operators.selection import clean_readings, null_non_finite, present
+from fleetcast.sources.file_order import number_in_file_order, stage
 from fleetcast.sources.storage import StoragePath
-from fleetcast.workspace import new_folder
 
 DEVICE_ID_SETTING = "spark.fleetcast.deviceIdType"
 
@@ -41,12 +41,14 @@ def read_columns(
 
     Those listed in ``optional`` are skipped when absent; any other absent one is an error.
     """
+    # Spark passes over subfolders, unless they are partitions or it is told to look into them.
+    reader = spark.read.option("recursiveFileLookup", not StoragePath(spark, path).glob("*=*"))
     if is_csv(spark, path):
         # Spark binds a given schema by position, so read text and cast by name. A file whose
         # header differs from the others' then fails instead of being misread.
-        stored = spark.read.csv(path, header=True, enforceSchema=False)
+        stored = reader.csv(path, header=True, enforceSchema=False)
     else:
-        stored = spark.read.parquet(path)
+        stored = reader.parquet(path)
     stored_types = dict(stored.dtypes)
     found = {
         column: name
@@ -73,22 +75,39 @@ def read_telemetry(
 ) -> DataFrame:
     """Readings that have a device and a time, with NaN and infinities turned into null.
 
-    A job that asks for ``row_id`` orders histories and makes several passes. Its input is staged
-    as Parquet if it is CSV, to parse it once, or if it lacks the column: rows are then numbered in
-    file order, and staging keeps those numbers the same across passes and retries.
+    A job that asks for ``row_id`` orders histories and makes several passes, so it gets the rows
+    of :func:`read_numbered`.
     """
-    readings = read_columns(spark, path, columns, {*optional, "row_id"})
-    unnumbered = "row_id" not in readings.columns
-    if "row_id" in columns and (unnumbered or is_csv(spark, path)):
-        if unnumbered:
-            readings = readings.select(F.monotonically_increasing_id().alias("row_id"), "*")
-        readings = write_table(readings, f"{new_folder(spark, 'staged')}/readings")
-    return clean_readings(readings)
+    read = read_numbered if "row_id" in columns else read_columns
+    return clean_readings(read(spark, path, columns, optional))
+
+
+def read_numbered(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = schema.HOURLY,
+    optional: Collection[str] = schema.READING_OPTIONAL,
+) -> DataFrame:
+    """Readings as they are stored, with a ``row_id`` that rises with their arrival.
+
+    Without that column, ingested readings are numbered by the file and line that they came from,
+    and others in file order. Such input, and CSV, is staged as Parquet, so that it is parsed once
+    and its numbers stay the same across passes and retries.
+    """
+    optional = {*optional, "row_id", *schema.LINE}
+    readings = read_columns(spark, path, [*columns, *schema.LINE], optional)
+    wanted = readings.select(present(readings, columns))
+    if "row_id" in readings.columns:
+        return stage(wanted) if is_csv(spark, path) else wanted
+    if set(schema.LINE) <= set(readings.columns):
+        numbered = number_rows(readings, None, schema.LINE, "row_id")
+        return stage(numbered.select("row_id", *wanted.columns))
+    return number_in_file_order(wanted, "row_id")
 
 
 def read_hourly_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """Hourly readings with their NaN and infinities, for jobs that only move or audit them."""
-    return read_columns(spark, path, schema.HOURLY, schema.READING_OPTIONAL)
+    return read_columns(spark, path, schema.HOURLY, {"row_id", *schema.READING_OPTIONAL})
 
 
 def read_raw_telemetry(spark: SparkSession, path: str) -> DataFrame:
@@ -112,8 +131,8 @@ def read_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder holds CSV rather than Parquet, going by file names."""
-    if path.endswith((".csv", ".parquet")):
-        return path.endswith(".csv")
+    if path.lower().endswith((".csv", ".parquet")):
+        return path.lower().endswith(".csv")
     name = StoragePath(spark, path).any_data_file()
     if name is None:
         raise FileNotFoundError(f"no data files at {path}")

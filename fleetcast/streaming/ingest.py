@@ -16,7 +16,7 @@ class FileIngest(StreamJob):
 
     columns = schema.DELIVERIES
     key = ("device_id", "timedate")
-    version = deliveries.LINE
+    version = schema.LINE
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return deliveries.parse_lines(stream)
@@ -29,7 +29,7 @@ class FileIngest(StreamJob):
             self.table.merge(deliveries.accepted_lines(lines))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*schema.READING, *deliveries.LINE)
+        return self.table.read().select(*schema.READING, *schema.LINE)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, with their text, status and batch."""

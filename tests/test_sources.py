@@ -1,5 +1,6 @@
 """Reading by name, writing in order, and never harming an input."""
 
+import gzip
 import os
 
 import numpy as np
@@ -9,10 +10,10 @@ import pytest
 from fleetcast import schema
 from fleetcast.operators.weather import nearest_sites
 from fleetcast.plans import preparation
-from fleetcast.plans.outcome import JobPaths
+from fleetcast.plans.outcome import JobPaths, report
 from fleetcast.queries import data_folder
 from fleetcast.session import unless_set
-from fleetcast.sources import tables
+from fleetcast.sources import deliveries, tables
 from fleetcast.sources.sinks import write_forecast
 from tests.helpers import read_csv_parts, rows, to_pandas
 
@@ -114,6 +115,43 @@ def test_a_folder_of_deliveries_is_ingested_once_however_often_it_runs(spark, tm
     assert rows(quarantine) == [(2, 3, "bad_time", "0.3,soon,3")]
 
 
+def test_every_file_of_a_folder_is_read_or_refused_by_name(spark, tmp_path):
+    def export(*devices):
+        return ["deviceId,timedate", *(f"{device},2025-01-01 00:00:00\r" for device in devices), ""]
+
+    inbox, outputs = tmp_path / "in box", (f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    write_csv(inbox / "a.csv", *export(*range(2, 2502)))
+    write_csv(inbox / "B.CSV", *export(2))
+    write_csv(inbox / "sub" / "d.csv", *export(2, 3))
+    write_csv(inbox / "header.csv", *export())
+    (inbox / "c.csv.gz").write_bytes(gzip.compress("\n".join(export(2, 3, 4)).encode()))
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        table, quarantine = preparation.ingest(spark, str(inbox), *outputs)
+        headers = deliveries.check_headers(deliveries.read_deliveries(spark, str(inbox)))
+    assert table.count() == table.where("device_id = line_no").count() == 2506
+    assert quarantine.isEmpty()
+    lines = {"B.CSV": 1, "a.csv": 2500, "c.csv.gz": 3, "d.csv": 2, "header.csv": 0}
+    assert rows(headers, "file_name", "data_lines") == list(lines.items())
+
+    write_csv(inbox / "sub" / "e.csv.zip", "")
+    with pytest.raises(ValueError, match="e.csv.zip"):
+        preparation.ingest(spark, str(inbox), *outputs)
+
+
+def test_rows_of_several_files_are_numbered_by_path_and_position(spark, tmp_path):
+    for name, devices in {"1.csv": range(1, 4), "2.csv": range(4, 900), "sub/0.csv": [900]}.items():
+        write_csv(tmp_path / name, "deviceId,timedate", *(f"{n},2025-01-01" for n in devices))
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = tables.read_telemetry(spark, str(tmp_path), ["row_id", "device_id", "timedate"])
+    assert rows(found, "row_id", "device_id") == [(n, n) for n in range(1, 901)]
+
+
+def test_a_long_report_is_logged_whole(spark, caplog):
+    with caplog.at_level("INFO", "fleetcast"):
+        report("long", spark.range(150).selectExpr("concat('entry_', id) AS name"))
+    assert caplog.text.count("entry_") == 150
+
+
 def test_skipped_deliveries_are_listed_with_what_they_lack(spark, odd_dir, tmp_path):
     files = data_folder.delivered_files(spark, odd_dir)
     preparation.daily_panel_from_deliveries(files, str(tmp_path))
