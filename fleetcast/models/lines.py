@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 import pyarrow as pa
@@ -20,13 +21,11 @@ from fleetcast.workspace import materialize
 # The arithmetic travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(median_line)
 
-# A device with more pairs than this is fitted on a summary of them.
-MAX_DIRECT_PAIRS = 20_000
+log = logging.getLogger("fleetcast")
 
-# Cells per doubling of the distance from the line, and from the mean temperature.
-_RESIDUAL_CELLS = 8
-_TEMPERATURE_CELLS = 8
-_MAX_PASSES = 40
+# Cells per doubling of the distance from the line, and from the mean temperature, pass by pass.
+# Devices that are slow to settle get the finer grids.
+_CELLS = (8, 8, 16, 32, 64)
 _EXACT_FIT = 1e-10
 
 
@@ -50,14 +49,15 @@ def least_absolute_lines(
     train: DataFrame,
     min_pairs: int = MIN_SLOPE_PAIRS,
     tolerance: float = 0.001,
-    max_direct_pairs: int = MAX_DIRECT_PAIRS,
+    max_passes: int = 40,
 ) -> DataFrame:
     """Per device, a line whose mean absolute error is within ``tolerance`` of the least possible.
 
-    Small devices are solved exactly in the first pass. A large one is reduced to the centres of
-    a grid of cells laid along its current line. No cell straddles that line, so the centres give
-    its exact error, and by Jensen's inequality the best line for the centres bounds the least
-    possible error from below. Passes repeat, from that better line, until the two meet.
+    A device's pairs, however many, are reduced to the centres of a grid of cells laid along its
+    current line. No cell straddles that line, so the centres give its exact error, and by Jensen's
+    inequality the best line for the centres bounds the least possible error from below. Passes
+    repeat, from that better line, until the two meet. A device for which they have not met after
+    ``max_passes`` keeps its last line, with that line's true error, and a warning says so.
     """
     pairs = finite_pairs(train, "temperature", "x2")
     start = least_squares(F.col("temperature"), F.col("x2"))
@@ -74,48 +74,40 @@ def least_absolute_lines(
         .where((F.col("pairs") >= min_pairs) & F.col("slope").isNotNull())
     )
     settled = []
-    for _ in range(_MAX_PASSES):
-        improved = materialize(_improve(pairs, pending, tolerance, max_direct_pairs))
-        settled.append(improved.where("settled"))
-        pending = improved.where("NOT settled").drop("settled")
-        if pending.isEmpty():
-            lines = reduce(DataFrame.unionByName, settled)
-            return lines.select("device_id", "pairs", "intercept", "slope", "mae")
-    raise ArithmeticError(f"{pending.count()} lines did not settle in {_MAX_PASSES} passes")
-
-
-def _improve(
-    pairs: DataFrame, lines: DataFrame, tolerance: float, max_direct_pairs: int
-) -> DataFrame:
-    """One pass: keep each line that proves good enough, and replace the others."""
-    direct = F.col("pairs") <= max_direct_pairs
+    for done in range(max_passes):
+        cells = _CELLS[min(done, len(_CELLS) - 1)]
+        measured = materialize(_measure(pairs, pending, cells))
+        proven = F.col("mae") <= F.col("least") * (1 + tolerance) + _EXACT_FIT
+        unproven = measured.where(~proven).count()
+        if not unproven or done + 1 == max_passes:
+            settled.append(measured)
+            break
+        settled.append(measured.where(proven))
+        better = {"intercept": "intercept + lift", "slope": "slope + tilt", "mae": "least"}
+        moved = (f"{better.get(name, name)} AS {name}" for name in pending.columns)
+        pending = measured.where(~proven).selectExpr(*moved)
+    if unproven:
+        log.warning("the lines of %d devices are not proven to be the best", unproven)
+    lines = reduce(DataFrame.unionByName, settled)
+    return lines.select("device_id", "pairs", "intercept", "slope", "mae")
+
+
+def _measure(pairs: DataFrame, lines: DataFrame, cells: int) -> DataFrame:
+    """One pass: each line's exact ``mae``, and what :func:`_fit_centres` finds for its device."""
     residual = F.expr("x2 - intercept - slope * temperature")
-    along = _cell(F.expr("temperature - centre"), F.col("width"), _TEMPERATURE_CELLS)
-    across = _cell(residual, F.col("mae") / 16, _RESIDUAL_CELLS)
+    along = _cell(F.expr("temperature - centre"), F.col("width"), cells)
+    across = _cell(residual, F.col("mae") / 16, cells)
     centres = (
         attach(pairs, lines)
         .where("pairs IS NOT NULL")
-        .groupBy(
-            "device_id",
-            F.when(direct, F.col("temperature")).otherwise(along).alias("along"),
-            F.when(direct, F.col("x2")).otherwise(across).alias("across"),
-        )
+        .groupBy("device_id", along.alias("along"), across.alias("across"))
         .agg(
             F.avg("temperature").alias("x"),
             F.avg(residual).alias("y"),
             F.count("*").alias("weight"),
         )
     )
-    solved = lines.join(_fit_centres(centres), "device_id")
-    proven = ~direct & (F.col("current") <= F.col("least") * (1 + tolerance) + _EXACT_FIT)
-    return solved.withColumns(
-        {
-            "intercept": F.col("intercept") + F.when(proven, 0.0).otherwise(F.col("lift")),
-            "slope": F.col("slope") + F.when(proven, 0.0).otherwise(F.col("tilt")),
-            "mae": F.when(proven, F.col("current")).otherwise(F.col("least")),
-            "settled": direct | proven,
-        }
-    ).select(*lines.columns, "settled")
+    return lines.join(_fit_centres(centres), "device_id").withColumn("mae", F.col("current"))
 
 
 def _cell(distance: Column, unit: Column, per_doubling: int) -> Column:

@@ -106,8 +106,7 @@ def test_robust_lines_cover_devices_with_enough_varied_pairs(spark, odd_dir):
         assert_best_line(line, eligible[line.device_id])
 
 
-@pytest.mark.parametrize("max_direct_pairs", [10_000, 0], ids=["direct", "summarised"])
-def test_robust_lines_on_hard_shapes(spark, max_direct_pairs):
+def hard_shapes():
     random = np.random.default_rng(5)
     x = random.integers(-100, 200, 600) / 10
     line = 0.2 - 0.01 * x
@@ -120,17 +119,31 @@ def test_robust_lines_on_hard_shapes(spark, max_direct_pairs):
         (np.append(x[1:], 1e6), line + random.normal(0, 0.01, 600)),
         (np.append(np.zeros(599), 1), random.integers(0, 3, 600) / 10),
     ]
-    pairs = pd.concat(
+    return pd.concat(
         pd.DataFrame({"device_id": device_id, "temperature": temperature, "x2": use})
         for device_id, (temperature, use) in enumerate(shapes)
     )
-    lines = least_absolute_lines(spark.createDataFrame(pairs), max_direct_pairs=max_direct_pairs)
-    found = to_pandas(lines)
-    assert len(found) == len(shapes)
+
+
+def test_robust_lines_on_hard_shapes(spark):
+    pairs = hard_shapes()
+    found = to_pandas(least_absolute_lines(spark.createDataFrame(pairs)))
+    assert len(found) == pairs.device_id.nunique()
     for fitted in found.itertuples():
         assert_best_line(fitted, pairs[pairs.device_id == fitted.device_id])
 
 
+def test_a_line_that_does_not_settle_stops_no_other(spark, caplog):
+    pairs = hard_shapes().query("device_id in (0, 2)")
+    found = to_pandas(least_absolute_lines(spark.createDataFrame(pairs), max_passes=1))
+    easy, hard = found.itertuples()
+    assert_best_line(easy, pairs[pairs.device_id == 0])
+    own = pairs[pairs.device_id == 2]
+    residuals = own.x2 - hard.intercept - hard.slope * own.temperature
+    assert hard.mae == pytest.approx(residuals.abs().mean())
+    assert "1 devices are not proven" in caplog.text
+
+
 def test_weights_count_like_repeated_points():
     random = np.random.default_rng(8)
     x, y, copies = random.normal(size=40), random.normal(size=40), random.integers(1, 6, 40)

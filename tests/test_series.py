@@ -11,6 +11,7 @@ from fleetcast.models import trend
 from fleetcast.plans import device_series
 from fleetcast.queries import forecasts, panels, training
 from fleetcast.settings import SERIES_MODEL, Horizon
+from tests import odd_fleet
 from tests.helpers import duck, rows, to_pandas
 
 DAILY_SCHEMA = "device_id long, ds date, period string, x2 double, x1 double"
@@ -52,7 +53,7 @@ def test_two_equal_labels_give_a_flat_forecast(labels):
     np.testing.assert_allclose(parts[0] * (1 + parts[1] + parts[2]), labels[0], atol=0.02)
 
 
-def test_every_reason_for_a_fallback_and_a_failed_fit_stops_nothing(spark):
+def test_every_reason_for_a_fallback_and_a_failed_fit_stops_nothing(spark, caplog):
     panel = [
         *days_of(1, 14),
         *days_of(2, 13, x2=-0.1),
@@ -78,6 +79,23 @@ def test_every_reason_for_a_fallback_and_a_failed_fit_stops_nothing(spark):
     ]
     june = outcome.forecast.where("month = 6 AND device_id = 1")
     assert rows(june, "status", "day_count", "prediction") == [("no_days", 0, 0.5)]
+    assert ("fit_failed", 1, 14) in rows(outcome.reports["routes"]())
+    assert "the fits of 1 devices failed, among them [6]" in caplog.text
+
+
+def test_only_the_extended_forecast_finds_an_effect_of_the_temperature_change(spark, tmp_path):
+    """The weather is random in training, and then warms steadily through its usual level."""
+    temperature = np.append(np.random.default_rng(1).normal(0, 3, 120), np.linspace(-15, 15, 31))
+    use = 0.5 + 0.02 * pd.Series(temperature).diff(12).fillna(0).to_numpy()
+    days = odd_fleet.history(1, 19, "2025-01-01", 151, 24, t1=0.5, x1=0.5)
+    readings = [{**day, "temperature": t, "x2": x2} for day, t, x2 in zip(days, temperature, use)]
+    data_dir = odd_fleet.write(tmp_path, {"hourly_readings": odd_fleet.numbered(readings)})
+    plain, extended = (
+        query(spark, data_dir).where("month = 5").first().prediction
+        for query in (forecasts.series_forecast, forecasts.series_plus_forecast)
+    )
+    assert extended == pytest.approx(use[120:].mean(), abs=0.005)
+    assert abs(plain - use[120:].mean()) > 0.04
 
 
 def test_labels_outside_training_change_nothing(spark):
