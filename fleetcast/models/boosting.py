@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.functions.numeric import clip
 from fleetcast.session import shuffle_partitions
 from fleetcast.settings import TreeSettings
 from fleetcast.workspace import shared_folder
@@ -21,7 +25,7 @@ FEATURES = "features"
 
 _GRID_STEPS = 2**32
 _MIN_TASK_ROWS = 32_000
-# MLlib needs a positive step even when the labels are constant.
+# MLlib needs a positive step even when the first tree fits exactly.
 _LEAST_STEP = 1e-12
 
 # PySpark shows a model's nodes only as text, tree by tree and with the leaves in index order.
@@ -29,6 +33,13 @@ _SPLIT = re.compile(r"If \(feature (\d+) ")
 _LEAF = re.compile(r"Predict: (\S+)")
 
 
+class LabelScale(NamedTuple):
+    """The size beyond which a label is a spike, and the median error left by the first tree."""
+
+    limit: float
+    error: float
+
+
 def sanitize_features(names: Sequence[str]) -> Column:
     """The named columns as one array in which null, NaN and infinities are 0.
 
@@ -59,9 +70,15 @@ def lay_out(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
 
 
 def fit_trees(
-    rows: DataFrame, settings: TreeSettings, label_spread: float, weight: str | None = None
+    rows: DataFrame,
+    settings: TreeSettings,
+    weight: str | None = None,
+    scale: LabelScale | None = None,
 ) -> GBTRegressionModel:
-    """Fit ``x2`` on the feature vectors. ``label_spread`` is the labels' standard deviation."""
+    """Fit ``x2`` on the feature vectors. Absolute loss needs the :func:`label_scale`."""
+    if settings.loss == "absolute":
+        scale = scale or label_scale(rows, settings, weight)
+        rows = _without_spikes(rows, scale.limit)
     # MLlib checkpoints its running predictions, without which a long run overflows the stack.
     shared_folder(rows.sparkSession)
     learner = GBTRegressor(
@@ -69,7 +86,7 @@ def fit_trees(
         labelCol="x2",
         lossType=settings.loss,
         maxIter=settings.trees,
-        stepSize=_step_size(settings, label_spread),
+        stepSize=_step_size(settings, scale),
         maxDepth=settings.levels,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.feature_share)),
@@ -81,35 +98,48 @@ def fit_trees(
     return learner.fit(rows)
 
 
+def first_tree(settings: TreeSettings) -> TreeSettings:
+    """Settings for the first tree alone, which MLlib fits to the labels whatever the loss."""
+    return replace(settings, trees=1, rate=1.0, loss="squared", seed=0)
+
+
+def label_scale(rows: DataFrame, settings: TreeSettings, weight: str | None = None) -> LabelScale:
+    """Measure the labels with a trial of the first tree.
+
+    That tree averages its labels, so one spike could spoil a leaf for good. Spikes are cut down to
+    twice the 99th percentile, which leaves the signs that all later trees learn from as they are.
+    """
+    limit = 2 * _rough_quantile(rows.where("x2 != 0"), F.col("x2"), 0.99)
+    trial = fit_trees(_without_spikes(rows, limit), first_tree(settings), weight)
+    return LabelScale(limit, _rough_quantile(predict(trial, rows), F.expr("x2 - prediction"), 0.5))
+
+
 def predict(model: GBTRegressionModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's unclipped score."""
     return model.transform(rows).withColumnRenamed(model.getPredictionCol(), name)
 
 
 def predict_in_stages(
-    model: GBTRegressionModel, rows: DataFrame, tree_counts: Sequence[int]
+    model: GBTRegressionModel, rows: DataFrame, tree_counts: Sequence[int], name: str
 ) -> DataFrame:
-    """Repeat each row per ``tree_count``, with the ``prediction`` of only that many trees.
+    """Add an array with one score for each of ``tree_counts``, from only that many trees.
 
-    MLlib finds a row's leaf in every tree at once; the stages are partial sums of their values.
+    MLlib finds a row's leaf in every tree at once; the stages are running sums of their values.
     """
-    trees = model.toDebugString.split("Tree ")[1:]
-    values = [
-        [weight * float(value) for value in _LEAF.findall(tree)]
-        for tree, weight in zip(trees, model.treeWeights)
-    ]
-    leaf_values = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
-    terms = F.transform(
-        vector_to_array("_leaves"), lambda leaf, tree: leaf_values[tree][leaf.cast("int")]
-    )
-    so_far = F.aggregate(F.slice("_terms", 1, F.col("tree_count")), F.lit(0.0), lambda a, b: a + b)
-    return (
-        model.transform(rows, {model.leafCol: "_leaves"})
-        .select(*rows.columns, terms.alias("_terms"))
-        .withColumn("tree_count", F.explode(F.lit(list(tree_counts))))
-        .withColumn("prediction", so_far)
-        .drop("_terms")
-    )
+    trees = [_LEAF.findall(tree) for tree in model.toDebugString.split("Tree ")[1:]]
+    sizes = [len(leaves) for leaves in trees]
+    values = np.concatenate(trees).astype(float) * np.repeat(model.treeWeights, sizes)
+    first_leaves = np.cumsum([0, *sizes[:-1]])
+    last_trees = np.array(tree_counts) - 1
+
+    @F.arrow_udf("array<double>")
+    def running_sums(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(first_leaves))
+        sums = values[first_leaves + reached].cumsum(axis=1)[:, last_trees]
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(last_trees), sums.ravel())
+
+    located = model.transform(rows, {model.leafCol: "_leaves"})
+    return located.select(*rows.columns, running_sums(vector_to_array("_leaves")).alias(name))
 
 
 def count_splits(model: GBTRegressionModel) -> list[int]:
@@ -118,13 +148,24 @@ def count_splits(model: GBTRegressionModel) -> list[int]:
     return [tested[index] for index in range(model.numFeatures)]
 
 
-def _step_size(settings: TreeSettings, label_spread: float) -> float:
+def _without_spikes(rows: DataFrame, limit: float) -> DataFrame:
+    return rows.withColumn("x2", clip(F.col("x2"), -limit, limit))
+
+
+def _rough_quantile(rows: DataFrame, value: Column, share: float) -> float:
+    """A quantile of the size of ``value``, within 5% and the same in any order of the rows."""
+    size = F.round(F.log2(F.abs(value) + _LEAST_STEP) * 8)
+    sizes, counts = np.array(sorted(rows.groupBy(size).count().collect()) or [(0, 1)]).T
+    return float(2 ** (sizes[np.searchsorted(counts.cumsum(), counts.sum() * share)] / 8))
+
+
+def _step_size(settings: TreeSettings, scale: LabelScale | None) -> float:
     """Translate the learning rate, the share of the error that one tree may correct.
 
     Under squared loss MLlib fits twice the residual. Under absolute loss it fits only the sign,
-    so the step itself has to carry the scale of the labels.
+    so the step itself has to carry the scale of the errors. That of the labels would be far too
+    large once the first tree has explained most of their spread.
     """
     if settings.loss == "squared":
         return settings.rate / 2
-    scale = float(f"{label_spread:.2g}")
-    return min(settings.rate * scale, 1.0) if scale > 0 else _LEAST_STEP
+    return min(settings.rate * scale.error, 1.0)

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from statistics import mean
 
 import pyarrow as pa
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ class Variant:
     settings: TreeSettings
     without_fold: int | None = None
     weights: SeasonWeights | None = None
+    only_features: tuple[int, ...] | None = None
+
+    def view(self, rows: DataFrame) -> DataFrame:
+        """Rows with the part of their feature vector that this model sees."""
+        if self.only_features is None:
+            return rows
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="_kept", indices=self.only_features)
+        return slicer.transform(rows).drop(FEATURES).withColumnRenamed("_kept", FEATURES)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that it learns from, with their weights."""
@@ -54,7 +63,7 @@ class Variant:
             rows = rows.where(F.col("fold") != self.without_fold)
         if self.weights is not None:
             rows = with_year_month(rows).withColumn("sample_weight", self.weights.column())
-        return rows
+        return self.view(rows)
 
 
 @dataclass(frozen=True)
@@ -87,17 +96,28 @@ def fit_each(
         return
     inputs = {key: training.learner_input(key).persist() for key in dict(wanted)}
 
+    def likeness(device_type: int, variant: Variant) -> tuple:
+        """Variants that differ only in seed, fold, rate or weights share one trial tree."""
+        return device_type, boosting.first_tree(variant.settings), variant.only_features
+
+    def try_first_tree(device_type: int, variant: Variant) -> boosting.LabelScale:
+        rows = variant.view(inputs[device_type])
+        return boosting.label_scale(rows, variant.settings, "sample_weight")
+
     def fit(device_type: int, variant: Variant) -> None:
         rows = variant.select(inputs[device_type])
-        spread = training.segments[device_type].label_spread
-        model = boosting.fit_trees(rows, variant.settings, spread, "sample_weight")
+        scale = scales.get(likeness(device_type, variant))
+        model = boosting.fit_trees(rows, variant.settings, "sample_weight", scale)
         on_fitted(Fit(device_type, variant, model, rows))
 
     spark = training.rows.sparkSession
     slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     sizes = (training.segments[key].labelled_rows for key in inputs)
     at_once = int(slots / mean(boosting.task_count(spark, size) for size in sizes))
+    robust = [(key, variant) for key, variant in wanted if variant.settings.loss == "absolute"]
+    trials = {likeness(*item): partial(try_first_tree, *item) for item in robust}
     try:
+        scales = dict(zip(trials, run_together(spark, trials.values(), at_once)))
         run_together(spark, [partial(fit, *item) for item in wanted], at_once)
     finally:
         for rows in inputs.values():
@@ -149,17 +169,38 @@ def out_of_fold(training: TrainingSet, models: Models) -> DataFrame:
 
 def score_in_stages(rows: DataFrame, models: Models, tree_counts: Sequence[int]) -> DataFrame:
     """Score rows once per ``variant`` of their type and ``tree_count``, unclipped."""
-    vectors = boosting.with_vectors(rows)
-    parts = [
-        boosting.predict_in_stages(model, segment_rows(vectors, key), tree_counts).withColumn(
-            "variant", F.lit(name)
+
+    def score(device_type: int) -> DataFrame:
+        scored, by_variant = boosting.with_vectors(segment_rows(rows, device_type)), []
+        for number, (name, model) in enumerate(models[device_type].items()):
+            scored = boosting.predict_in_stages(model, scored, tree_counts, f"_stages_{number}")
+            by_variant += [F.lit(name), F.col(f"_stages_{number}")]
+        each_variant = F.explode(F.create_map(by_variant)).alias("variant", "all")
+        return (
+            scored.select(*rows.columns, each_variant)
+            .select(*rows.columns, "variant", F.posexplode("all").alias("tree_count", "prediction"))
+            .withColumn("tree_count", F.lit(list(tree_counts))[F.col("tree_count")])
         )
-        for key in models
-        for name, model in models[key].items()
-    ]
+
+    parts = [score(device_type) for device_type in models]
     return _append(parts, rows, {"tree_count": "int", "prediction": "double", "variant": "string"})
 
 
+def score_variants(rows: DataFrame, models: Models, variants: Sequence[Variant]) -> DataFrame:
+    """Add each variant's unclipped score under the variant's name, in one pass over the rows."""
+
+    def score(device_type: int) -> DataFrame:
+        scored = boosting.with_vectors(segment_rows(rows, device_type))
+        scored = scored.withColumnRenamed(FEATURES, "_all")
+        for variant in variants:
+            seen = variant.view(scored.withColumn(FEATURES, F.col("_all")))
+            scored = boosting.predict(models[device_type][variant.name], seen, variant.name)
+        return scored.drop("_all")
+
+    added = {variant.name: "double" for variant in variants}
+    return _append([score(device_type) for device_type in models], rows, added)
+
+
 def feature_importance(training: TrainingSet, models: Models, seed: int) -> DataFrame:
     """Per type and feature, its number of splits and share of the gain in one seed's model."""
     records = []

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetcast.models.boosting import lay_out, sanitize_features
+from fleetcast.models.boosting import lay_out, predict, sanitize_features
+from fleetcast.operators.census import Census
+from fleetcast.operators.joins import attach_stats
 from fleetcast.operators.selection import (
     is_future,
     is_train,
@@ -35,7 +38,6 @@ class Segment:
     """The labelled training rows of one device type."""
 
     labelled_rows: int
-    label_spread: float
     first_row_id: int
     last_row_id: int
 
@@ -45,14 +47,13 @@ def training_labels(readings: DataFrame) -> DataFrame:
     return typed_rows(labelled_rows(train_rows(readings)))
 
 
-def find_segments(readings: DataFrame) -> dict[int, Segment]:
+def find_segments(census: Census) -> dict[int, Segment]:
     """The device types with enough labels for a model (one per fold), largest first."""
     found = (
-        training_labels(readings)
-        .groupBy("device_type")
-        .agg(F.count("*").alias("rows"), F.stddev_samp("x2"), F.min("row_id"), F.max("row_id"))
-        .where(F.col("rows") >= FOLDS)
-        .orderBy(F.desc("rows"), "device_type")
+        typed_rows(census.labels_per("device_type"))
+        .drop("use")
+        .where(F.col("labelled_rows") >= FOLDS)
+        .orderBy(F.desc("labelled_rows"), "device_type")
         .take(MAX_SEGMENTS + 1)
     )
     if len(found) > MAX_SEGMENTS:
@@ -60,36 +61,42 @@ def find_segments(readings: DataFrame) -> dict[int, Segment]:
     return {device_type: Segment(*figures) for device_type, *figures in found}
 
 
-def fold_of(segments: Mapping[int, Segment], seed: int = FOLD_SEED) -> Column:
+def fold_of(is_first: Column, is_last: Column, seed: int = FOLD_SEED) -> Column:
     """The fold of a reading: a hash of its id, so it needs no shuffle and ignores row order.
 
-    Two rows of each type are pinned to different folds, or a very small type could fall into one
-    fold and leave that fold's model nothing to learn from.
+    The first and last row of each type are pinned to different folds, or a very small type could
+    fall into one fold and leave that fold's model nothing to learn from.
     """
-    row_id = F.col("row_id")
-    return (
-        F.when(row_id.isin([segment.first_row_id for segment in segments.values()]), 0)
-        .when(row_id.isin([segment.last_row_id for segment in segments.values()]), 1)
-        .otherwise(F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(FOLDS)).cast("int"))
-    )
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(FOLDS)).cast("int")
+    return F.when(is_first, 0).when(is_last, 1).otherwise(drawn)
 
 
 def assign_folds(readings: DataFrame, seed: int = FOLD_SEED) -> DataFrame:
-    """The :func:`training_labels` with their ``fold``."""
-    return training_labels(readings).withColumn("fold", fold_of(find_segments(readings), seed))
+    """The :func:`training_labels` with their ``fold``, for any number of types."""
+    labels = training_labels(readings)
+    modelled = F.count("*") >= FOLDS
+    ends = labels.groupBy("device_type").agg(
+        F.when(modelled, F.min("row_id")).alias("_first"),
+        F.when(modelled, F.max("row_id")).alias("_last"),
+    )
+    fold = fold_of(F.expr("row_id = _first"), F.expr("row_id = _last"), seed)
+    return attach_stats(labels, ends, "device_type").select(*labels.columns, fold.alias("fold"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """The labelled training rows and the future rows of all modelled types, on shared storage.
 
-    Training makes thousands of passes, so the features are written once, in a folder per type.
-    A lost executor then costs a re-read rather than the feature computation.
+    Training makes thousands of passes, so the features are written once, in a folder per type,
+    period and fold. A lost executor then costs a re-read rather than the feature computation, and
+    a model scores its rows without reading any others.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     segments: Mapping[int, Segment]
+    head_start: Mapping[int, Sequence[GBTRegressionModel]] = field(default_factory=dict)
+    """Per type, models whose summed scores new ones add to rather than learn again."""
 
     @classmethod
     def write(
@@ -97,15 +104,17 @@ class TrainingSet:
     ) -> TrainingSet:
         """Store the useful rows of a feature table in the new folder ``path``."""
         useful = (is_train() & F.col("x2").isNotNull()) | is_future()
+        first = F.col("row_id").isin([segment.first_row_id for segment in segments.values()])
+        last = F.col("row_id").isin([segment.last_row_id for segment in segments.values()])
         rows = table.where(useful & F.col("device_type").isin(list(segments))).select(
             *(name for name in table.columns if name not in features),
-            fold_of(segments).alias("fold"),
+            F.when(is_train(), fold_of(first, last)).alias("fold"),
             sanitize_features(features),
             "device_type",
         )
         writer = rows.write.option("parquet.enable.dictionary#features.list.element", "false")
         with unless_set(table.sparkSession, WIDE_ROW_SETTINGS):
-            writer.parquet(f"{path}/rows", partitionBy="device_type")
+            writer.parquet(f"{path}/rows", partitionBy=["device_type", "period", "fold"])
         description = {
             "features": list(features),
             "segments": {key: asdict(segment) for key, segment in segments.items()},
@@ -132,4 +141,8 @@ class TrainingSet:
     def learner_input(self, device_type: int) -> DataFrame:
         """A type's labelled rows, ready to be fitted."""
         rows = segment_rows(train_rows(self.rows), device_type)
-        return lay_out(rows, ["row_id"], self.segments[device_type].labelled_rows)
+        rows = lay_out(rows, ["row_id"], self.segments[device_type].labelled_rows)
+        for model in self.head_start.get(device_type, ()):
+            scored = predict(model, rows)
+            rows = scored.withColumn("x2", scored.x2 - scored.prediction).drop("prediction")
+        return rows

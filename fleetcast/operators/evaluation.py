@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast import schema
-from fleetcast.functions.numeric import clip
+from fleetcast.functions.numeric import clip, non_negative
 from fleetcast.operators.bias import apply_bias, attach_bias, residual
 from fleetcast.operators.horizon import MONTH_GROUPS
 from fleetcast.operators.joins import attach_row
 from fleetcast.operators.quantiles import exact_quantiles
-from fleetcast.operators.selection import is_future, is_train, typed_rows, with_year_month
+from fleetcast.operators.selection import is_future, is_train, is_valid, typed_rows, with_year_month
 from fleetcast.workspace import materialize
 
 # April is the last month before the horizon; May to October is the forecast season itself.
@@ -36,6 +36,18 @@ def error_aggregates() -> list[Column]:
     ]
 
 
+def fit_aggregates() -> list[Column]:
+    """Over labelled readings with a ``prediction``: weighted training loss and validation error."""
+    weight = F.when(is_train(), F.col("sample_weight"))
+    absolute = F.when(is_valid(), F.abs(F.col("x2") - non_negative(F.col("prediction"))))
+    return [
+        F.count_if(is_train()).alias("train_rows"),
+        F.count_if(is_valid()).alias("valid_rows"),
+        (F.sum(weight * F.pow(residual(), 2)) / F.sum(weight)).alias("train_loss"),
+        F.avg(absolute).alias("valid_mae"),
+    ]
+
+
 def monthly_actuals(rows: DataFrame) -> DataFrame:
     """Mean label of hourly or daily rows per cell, as ``actual``; unlabelled cells are absent."""
     labelled = with_year_month(rows.where("x2 IS NOT NULL"))
@@ -47,24 +59,26 @@ def common_months(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
     return forecast.where("prediction IS NOT NULL").join(actuals, list(schema.CELL))
 
 
-def split_counts(readings: DataFrame) -> DataFrame:
-    """Per device type, the rows trained on and the rows to be predicted."""
+def split_counts(readings: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per device type, the readings trained on and to be predicted; ``weight`` to a row."""
+    count = F.col(weight) if weight else F.lit(1)
     return (
         typed_rows(readings)
         .groupBy("device_type")
         .agg(
-            F.count_if(is_train()).alias("train_rows"),
-            F.count_if(is_future()).alias("future_rows"),
+            F.sum(F.when(is_train(), count).otherwise(0)).alias("train_rows"),
+            F.sum(F.when(is_future(), count).otherwise(0)).alias("future_rows"),
         )
     )
 
 
-def row_mae(readings: DataFrame, predicted: DataFrame) -> DataFrame:
+def row_mae(readings: DataFrame, predicted: DataFrame, weight: str | None = None) -> DataFrame:
     """Per device type, :func:`split_counts` and the unweighted error of the predicted rows."""
     errors = predicted.groupBy("device_type").agg(
         F.count(residual()).alias("compared_rows"), F.avg(F.abs(residual())).alias("mae")
     )
-    return split_counts(readings).join(errors, "device_type", "left").fillna({"compared_rows": 0})
+    counts = split_counts(readings, weight)
+    return counts.join(errors, "device_type", "left").fillna({"compared_rows": 0})
 
 
 def monthly_mae(

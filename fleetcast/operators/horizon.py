@@ -53,10 +53,13 @@ def fallback_grid(readings: DataFrame, horizon: Horizon, seasonal: bool) -> Data
     else its overall mean, else the median of all devices' means.
     """
     labels = readings.withColumn("x2", F.when(is_train(), F.col("x2")))
+    return fallbacks_from(mean_use_by(labels, utc.month().alias("month"), "use"), horizon, seasonal)
+
+
+def fallbacks_from(monthly_use: DataFrame, horizon: Horizon, seasonal: bool) -> DataFrame:
+    """A :func:`fallback_grid` from the mean ``use`` and ``labelled_rows`` per device and month."""
     devices = materialize(
-        mean_use_by(labels, utc.month().alias("month"), "use")
-        .groupBy("device_id")
-        .agg(
+        monthly_use.groupBy("device_id").agg(
             slot_map("month", "use").alias("by_month"),
             pooled_mean("use", "labelled_rows").alias("device_mean"),
         )

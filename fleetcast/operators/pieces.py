@@ -43,15 +43,21 @@ class Pieces:
 
     @classmethod
     def plan(
-        cls, df: DataFrame, key: str | None, order: Sequence[str], context_rows: int = 0
+        cls,
+        df: DataFrame,
+        key: str | None,
+        order: Sequence[str],
+        context_rows: int = 0,
+        row_count: int | None = None,
     ) -> Pieces:
         """Choose cuts from a sample of the sort keys; the choice affects balance, never results.
 
         Every so many sampled rows of a group make a cut, so small groups stay whole, and each
-        piece but a group's last holds at least ``context_rows`` rows.
+        piece but a group's last holds at least ``context_rows`` rows. A known ``row_count`` saves
+        a scan.
         """
         samples = max(_SAMPLES_PER_PIECE, context_rows)
-        total = df.count()
+        total = df.count() if row_count is None else row_count
         piece_rows = max(_piece_rows(df.sparkSession, total), samples)
         if total <= piece_rows:
             return cls(key, tuple(order))
@@ -125,25 +131,31 @@ class Pieces:
         )
 
     def carry(
-        self, df: DataFrame, summaries: Mapping[str, Column], carried: Mapping[str, Column]
+        self,
+        df: DataFrame,
+        summaries: Mapping[str, Column],
+        carried: Mapping[str, Column],
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Give each row figures about the other pieces of its group; null where there are none.
 
         ``summaries`` aggregate one piece. ``carried`` combine them over :attr:`earlier` or
-        :attr:`later`. The broadcast table has at most two rows per cut.
+        :attr:`later`. The broadcast table has at most two rows per cut. If the same rows can be
+        had more cheaply than from ``df``, ``source`` is summarised instead.
         """
         per_piece = (
-            df.where(self._is_cut)
+            (df if source is None else source)
+            .where(self._is_cut)
             .groupBy(*self.partition)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(*self.partition, *(value.alias(name) for name, value in carried.items()))
         )
         return df.join(F.broadcast(per_piece), self.partition, "left")
 
-    def with_position(self, df: DataFrame, name: str) -> DataFrame:
-        """Add each row's position in its whole group, from 1."""
+    def with_position(self, df: DataFrame, name: str, source: DataFrame | None = None) -> DataFrame:
+        """Add each row's position in its whole group, from 1; ``source`` is as in :meth:`carry`."""
         carried = self.carry(
-            df, {"rows": F.count("*")}, {"_before": F.sum("rows").over(self.earlier)}
+            df, {"rows": F.count("*")}, {"_before": F.sum("rows").over(self.earlier)}, source
         )
         position = F.coalesce("_before", F.lit(0)) + F.row_number().over(self.forward)
         return carried.withColumn(name, position).drop("_before")

@@ -87,7 +87,9 @@ def response_slopes(train: DataFrame) -> DataFrame:
     return train.groupBy("device_id").agg(*_named(response_aggregates()))
 
 
-def entity_stats(train: DataFrame, also: Mapping[str, Column] | None = None) -> DataFrame:
+def entity_stats(
+    train: DataFrame, also: Mapping[str, Column] | None = None, row_count: int | None = None
+) -> DataFrame:
     """Per device, ``DEVICE_STATS`` and any further aggregates, which then share the pass."""
     also = also or {}
     moments = train.groupBy("device_id").agg(
@@ -97,7 +99,7 @@ def entity_stats(train: DataFrame, also: Mapping[str, Column] | None = None) ->
         F.stddev_samp("t1").alias("dev_std_t1"),
         *_named(also),
     )
-    medians = exact_quantiles(train, "x2", {"dev_median_x2": 0.5}, by="device_id")
+    medians = exact_quantiles(train, "x2", {"dev_median_x2": 0.5}, "device_id", row_count=row_count)
     stats = variation_coefficient(moments).join(medians, "device_id", "left")
     return stats.select("device_id", "train_rows", *DEVICE_STATS, *also)
 

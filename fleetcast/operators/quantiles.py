@@ -21,6 +21,7 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     by: str | None = None,
     weight: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values, in one column per given name.
 
@@ -29,11 +30,12 @@ def exact_quantiles(
     come from running totals over pieces of the sorted group.
 
     A row stands for ``weight`` values if that column is given. Without ``by`` there is exactly
-    one row. ``df`` is read more than once, so materialize it if it is costly.
+    one row. ``df`` is read more than once, so materialize it if it is costly, and give its
+    ``row_count`` if that is known.
     """
     group = [by] if by else []
     rows = df.select(*group, F.col(value).alias("value"), F.expr(f"{weight or 1} AS copies"))
-    pieces = Pieces.plan(rows, by, ["value"])
+    pieces = Pieces.plan(rows, by, ["value"], row_count=row_count)
     if not (by or pieces.cuts):
         found = (F.percentile("value", share, F.col("copies")) for share in quantiles.values())
         return rows.agg(*found).toDF(*quantiles)

@@ -113,9 +113,11 @@ def reach(features: Iterable[WindowFeature]) -> int:
     return max((feature.reach for feature in features), default=0)
 
 
-def plan_histories(readings: DataFrame, features: Sequence[WindowFeature]) -> Pieces:
+def plan_histories(
+    readings: DataFrame, features: Sequence[WindowFeature], row_count: int | None = None
+) -> Pieces:
     """Cut long histories into pieces that are large enough to feed the next one's windows."""
-    return Pieces.plan(readings, "device_id", schema.HISTORY_ORDER, reach(features))
+    return Pieces.plan(readings, "device_id", schema.HISTORY_ORDER, reach(features), row_count)
 
 
 def add_window_features(
@@ -128,7 +130,7 @@ def add_window_features(
     pieces = plan_histories(readings, features)
     result = window_pieces(readings, features, pieces)
     if position:
-        result = pieces.with_position(result, position)
+        result = pieces.with_position(result, position, pieces.assign(readings))
     return result.drop(PIECE)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetcast import schema
 from fleetcast.concurrency import run_together
 from fleetcast.operators import profiles, row_features, windows
+from fleetcast.operators.census import Census
 from fleetcast.operators.imputation import impute_median, weighted_medians
 from fleetcast.operators.joins import attach
 from fleetcast.operators.selection import fill_constant, present, train_rows
@@ -74,24 +75,28 @@ class TrainingStatistics:
     medians: Mapping[str, float]
 
     @classmethod
-    def fit(cls, readings: DataFrame, feature_set: FeatureSet | None = None) -> TrainingStatistics:
+    def fit(
+        cls,
+        readings: DataFrame,
+        feature_set: FeatureSet | None = None,
+        census: Census | None = None,
+    ) -> TrainingStatistics:
         """Summarise the training rows; with a ``feature_set``, also into slopes and profiles."""
-        train = train_rows(readings)
+        train, census = train_rows(readings), census or Census.take(readings)
 
         def counted(key: str, stats: DataFrame) -> DataFrame:
-            counts = readings.groupBy(key).agg(F.count("*").alias("readings"))
-            return materialize(stats.join(counts, key).drop("train_rows", "device_count"))
+            return materialize(stats.join(census.readings_per(key), key).drop("train_rows"))
 
         def per_device() -> DataFrame:
             if feature_set is None:
-                return counted("device_id", profiles.entity_stats(train))
-            stats = profiles.entity_stats(train, profiles.response_aggregates())
+                return counted("device_id", profiles.entity_stats(train, {}, census.train_rows))
+            stats = profiles.entity_stats(train, profiles.response_aggregates(), census.train_rows)
             packed = profiles.packed_profiles(train, feature_set.profile_cycles)
             return counted("device_id", stats.join(packed, "device_id"))
 
         tables = run_together(
             readings.sparkSession,
-            [per_device, lambda: counted("device_type", profiles.segment_stats(train))],
+            [per_device, lambda: counted("device_type", census.type_stats())],
         )
         imputed = (*profiles.DEVICE_STATS, *profiles.TYPE_STATS)
         medians = weighted_medians(tables, imputed, "readings")
@@ -118,6 +123,7 @@ def feature_table(
     feature_set: FeatureSet,
     devices: DataFrame | None = None,
     statistics: TrainingStatistics | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """One row per reading: ``ROW_COLUMNS`` and the features that its columns allow.
 
@@ -125,11 +131,13 @@ def feature_table(
     once: the windows and the join with the per-device table share that partitioning, and the
     features of single readings come after it, so the shuffled rows stay narrow.
     """
+    if statistics is None and census is None:
+        census = Census.take(readings)
     pieces, statistics = run_together(
         readings.sparkSession,
         [
-            lambda: windows.plan_histories(readings, feature_set.windows),
-            lambda: statistics or TrainingStatistics.fit(readings, feature_set),
+            lambda: windows.plan_histories(readings, feature_set.windows, census and census.rows),
+            lambda: statistics or TrainingStatistics.fit(readings, feature_set, census),
         ],
     )
     per_device = statistics.devices

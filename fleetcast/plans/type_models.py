@@ -16,7 +16,8 @@ from fleetcast.models.segments import Models, Variant
 from fleetcast.models.store import ModelStore, fingerprint
 from fleetcast.models.training_set import TrainingSet, find_segments
 from fleetcast.operators import bias, evaluation, selection, summaries
-from fleetcast.operators.horizon import complete, fallback_grid, monthly_forecast
+from fleetcast.operators.census import Census
+from fleetcast.operators.horizon import complete, fallbacks_from, monthly_forecast
 from fleetcast.plans.features import BASIC, EXTENDED, FeatureSet, TrainingStatistics, feature_table
 from fleetcast.plans.outcome import JobPaths, Outcome, forecast_reports
 from fleetcast.settings import (
@@ -83,12 +84,13 @@ def forecast(
     store: str | None = None,
 ) -> Outcome:
     """Fit, score, correct and complete. With a ``store``, a stopped run picks up its models."""
+    census = Census.take(readings)
     if store:
-        training, models = train_into(store, readings, recipe, devices)
-        return _conclude(readings, recipe, horizon, training, models.load())
-    with training_set(readings, recipe.features, devices) as training:
+        training, models = train_into(store, readings, recipe, devices, census=census)
+        return _conclude(census, recipe, horizon, training, models.load())
+    with training_set(readings, recipe.features, devices, census) as training:
         models = segments.fit_segment_models(training, recipe.variants)
-        return _conclude(readings, recipe, horizon, training, models)
+        return _conclude(census, recipe, horizon, training, models)
 
 
 def write_training_set(
@@ -97,13 +99,15 @@ def write_training_set(
     devices: DataFrame | None,
     path: str,
     statistics: TrainingStatistics | None = None,
+    census: Census | None = None,
 ) -> TrainingSet:
     """Compute the features of ``readings`` and store them for training."""
+    census = census or Census.take(readings)
     table, found = run_together(
         readings.sparkSession,
         [
-            lambda: feature_table(readings, feature_set, devices, statistics),
-            lambda: find_segments(readings),
+            lambda: feature_table(readings, feature_set, devices, statistics, census),
+            lambda: find_segments(census),
         ],
     )
     return TrainingSet.write(table, selection.present(table, feature_set.names), found, path)
@@ -111,11 +115,14 @@ def write_training_set(
 
 @contextmanager
 def training_set(
-    readings: DataFrame, feature_set: FeatureSet, devices: DataFrame | None = None
+    readings: DataFrame,
+    feature_set: FeatureSet,
+    devices: DataFrame | None = None,
+    census: Census | None = None,
 ) -> Iterator[TrainingSet]:
     """A training set that lasts for the block; materialize what should outlive it."""
     with temporary_folder(readings.sparkSession, "training") as folder:
-        yield write_training_set(readings, feature_set, devices, folder)
+        yield write_training_set(readings, feature_set, devices, folder, census=census)
 
 
 def train_into(
@@ -124,6 +131,7 @@ def train_into(
     recipe: Recipe,
     devices: DataFrame | None = None,
     budget: int | None = None,
+    census: Census | None = None,
 ) -> tuple[TrainingSet, ModelStore]:
     """Fit those of the recipe's models that ``store`` lacks, at most ``budget`` of them.
 
@@ -132,7 +140,8 @@ def train_into(
     """
     inputs = [table for table in (readings, devices) if table is not None]
     models = ModelStore(readings.sparkSession, f"{store}/{fingerprint(inputs, recipe)}")
-    training = models.training_set(partial(write_training_set, readings, recipe.features, devices))
+    build = partial(write_training_set, readings, recipe.features, devices, census=census)
+    training = models.training_set(build)
     models.fit_missing(training, recipe.variants, budget)
     return training, models
 
@@ -164,14 +173,14 @@ def importance(readings: DataFrame, recipe: Recipe, devices: DataFrame | None =
 
 
 def corrected_forecast(
-    readings: DataFrame, scores: DataFrame, biases: DataFrame, horizon: Horizon, seasonal: bool
+    census: Census, scores: DataFrame, biases: DataFrame, horizon: Horizon, seasonal: bool
 ) -> DataFrame:
     """From non-negative hourly scores to a whole forecast: add biases, average, fill the gaps."""
     attached, fallbacks = run_together(
-        readings.sparkSession,
+        scores.sparkSession,
         [
             lambda: bias.attach_bias(scores, biases),
-            lambda: fallback_grid(readings, horizon, seasonal),
+            lambda: fallbacks_from(census.labels_per("device_id", "month"), horizon, seasonal),
         ],
     )
     corrected = bias.apply_bias(F.col("prediction"), _correction(seasonal))
@@ -184,27 +193,27 @@ def _correction(seasonal: bool) -> str:
 
 
 def _conclude(
-    readings: DataFrame, recipe: Recipe, horizon: Horizon, training: TrainingSet, models: Models
+    census: Census, recipe: Recipe, horizon: Horizon, training: TrainingSet, models: Models
 ) -> Outcome:
     future = selection.horizon_readings(selection.future_rows(training.rows), horizon)
     held_out, scores = run_together(
-        readings.sparkSession,
+        future.sparkSession,
         [
             lambda: materialize(segments.out_of_fold(training, models)),
             lambda: segments.score_segments(future, models, recipe.seeds),
         ],
     )
     biases = materialize(bias.bias_table(held_out))
-    result = materialize(corrected_forecast(readings, scores, biases, horizon, recipe.seasonal))
+    result = materialize(corrected_forecast(census, scores, biases, horizon, recipe.seasonal))
     corrections = ["none", _correction(recipe.seasonal)]
     reports = {
-        "hourly_error": lambda: evaluation.row_mae(readings, held_out),
+        "hourly_error": lambda: evaluation.row_mae(census.cells, held_out, weight="readings"),
         "monthly_error": lambda: evaluation.monthly_mae(held_out, biases, corrections),
         "top_features": lambda: segments.most_used_features(
             segments.feature_importance(training, models, recipe.seeds[0])
         ),
         "bias": lambda: bias.summarize_bias(biases),
         "sources": lambda: summaries.cells_by(result, "source"),
-        **forecast_reports(result, selection.distinct_keys(readings), horizon),
+        **forecast_reports(result, selection.distinct_keys(census.cells), horizon),
     }
     return Outcome(result, reports)

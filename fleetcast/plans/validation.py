@@ -17,7 +17,7 @@ from fleetcast.models import segments
 from fleetcast.models.segments import Variant
 from fleetcast.operators import evaluation, rollups, row_features, selection
 from fleetcast.operators.row_features import SeasonWeights
-from fleetcast.operators.selection import is_train, is_valid
+from fleetcast.operators.selection import is_train
 from fleetcast.plans import device_series, hour_profile, monthly_model, type_models
 from fleetcast.plans.type_models import ENSEMBLE, TYPE_MODEL, Recipe
 from fleetcast.settings import HORIZON, MONTHLY_TREES, Horizon, TreeSettings
@@ -30,9 +30,9 @@ LAST_TRAINING_MONTHS = Horizon(2025, (2, 3, 4))
 class SearchSpace:
     """The values to try for each setting; every combination is scored."""
 
-    trees: Sequence[int]
-    rates: Sequence[float]
-    leaves: Sequence[int]
+    trees: Sequence[int] = (500, 1000, 2000, 3000)
+    rates: Sequence[float] = (0.015, 0.02, 0.05)
+    leaves: Sequence[int] = (63, 127, 255)
     losses: Sequence[str] = ("squared", "absolute")
     weights: Mapping[str, SeasonWeights] = field(
         default_factory=lambda: {
@@ -64,11 +64,8 @@ def compare_methods(
     type_model: Recipe = TYPE_MODEL,
     ensemble: Recipe = ENSEMBLE,
 ) -> DataFrame:
-    """Rank the six forecasts on the validation months that all of them predict.
-
-    The monthly model learns from every label it is given, so those of the horizon are hidden.
-    """
-    blind = raw.withColumn("x2", F.when(F.col("timedate") < horizon.start, F.col("x2")))
+    """Rank the six forecasts on the validation months that all of them predict."""
+    blind = monthly_model.hide_horizon_labels(raw, horizon)
     methods = {
         "monthly_model_forecast": lambda: monthly_model.forecast(blind, devices, horizon, monthly),
         "type_model_forecast": lambda: type_models.forecast(readings, type_model, None, horizon),
@@ -111,21 +108,13 @@ def error_curve(
     tree_counts: Sequence[int] | None = None,
 ) -> DataFrame:
     """Per type, training loss and validation error after each tree, or at ``tree_counts``."""
-    weight = F.when(is_train(), F.col("sample_weight"))
-    squared = weight * F.pow(F.col("x2") - F.col("prediction"), 2)
-    absolute = F.when(is_valid(), F.abs(F.col("x2") - non_negative(F.col("prediction"))))
     with type_models.training_set(readings, recipe.features, devices) as training:
         models = segments.fit_segment_models(training, recipe.scoring_variants[:1])
         counts = tree_counts or range(1, recipe.trees.trees + 1)
         curve = materialize(
             segments.score_in_stages(selection.observed_rows(training.rows), models, counts)
             .groupBy("device_type", "tree_count")
-            .agg(
-                F.count_if(is_train()).alias("train_rows"),
-                F.count_if(is_valid()).alias("valid_rows"),
-                (F.sum(squared) / F.sum(weight)).alias("train_loss"),
-                F.avg(absolute).alias("valid_mae"),
-            )
+            .agg(*evaluation.fit_aggregates())
         )
     return _mark_best(curve, "valid_mae", "tree_count")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.numeric import non_negative
 from fleetcast.models.lines import predict_by_type_line
 from fleetcast.operators import bias, evaluation
+from fleetcast.operators.census import Census
 from fleetcast.operators.selection import future_rows, train_rows
 from fleetcast.plans.type_models import corrected_forecast
 from fleetcast.queries import data_folder
@@ -111,7 +112,8 @@ def bias_corrected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = data_folder.hourly(spark, data_dir)
     predicted = predict_by_type_line(readings)
     scores, biases = _scores(predicted), _biases(predicted)
-    return corrected_forecast(readings, scores, biases, HORIZON, seasonal=True).drop("fallback")
+    forecast = corrected_forecast(Census.take(readings), scores, biases, HORIZON, seasonal=True)
+    return forecast.drop("fallback")
 
 
 BIAS_CORRECTED_FORECAST_SQL = f"""
