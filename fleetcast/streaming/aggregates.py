@@ -6,42 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast import schema
+from fleetcast.functions import utc
 from fleetcast.functions.aggregates import means
 from fleetcast.operators import profiles, rollups, selection
 from fleetcast.operators.horizon import draft_cells
 from fleetcast.operators.selection import clean_readings
 from fleetcast.settings import HORIZON, Horizon
+from fleetcast.streaming.day_log import DayLog
 from fleetcast.streaming.job import StreamJob
-from fleetcast.workspace import materialize
+from fleetcast.workspace import cached, materialize
 
 
 class HourlyRollup(StreamJob):
     """Hourly means of five-minute readings, in which a row that is sent again counts once.
 
-    To recognise a copy however late it comes, the state has to remember every row. A feed with a
-    known ``max_lateness``, such as ``"60 days"``, keeps only that much and drops later rows.
+    The stream keeps no state. Rows are logged by day, and each batch works out anew the hours that
+    it touches, so a row or its copy may come however late.
     """
 
     columns = schema.RAW
     key = ("device_id", "timedate")
 
-    def __init__(self, spark: SparkSession, path: str, max_lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._max_lateness = max_lateness
+        self._log = DayLog(spark, f"{path}/readings")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # State compares rows by their bytes; adding zero makes -0.0 and 0.0 the same.
-        unsigned = {name: F.expr(f"{name} + 0D") for name in schema.SENSORS}
-        readings = clean_readings(stream).withColumns(unsigned)
-        if self._max_lateness:
-            readings = readings.withWatermark("timedate", self._max_lateness)
-        return (
-            readings.dropDuplicates()
-            .groupBy("device_id", F.window("timedate", "1 hour"))
-            .agg(F.count("*").alias("readings"), *means(schema.AVERAGED_SENSORS))
-            .withColumn("timedate", F.col("window.start"))
-            .select(*self.key, "readings", *schema.AVERAGED_SENSORS)
-        )
+        return clean_readings(stream)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        hour = ["device_id", "hour"]
+        with cached(batch.distinct()) as arrived:
+            self._log.append(arrived)
+            days = {day for (day,) in arrived.select(utc.date()).distinct().collect()}
+            touched = arrived.select("device_id", utc.hour_start().alias("hour")).distinct()
+            # Aggregating comes before the join, which then has no dominant key.
+            self.table.merge(
+                self._log.read(arrived.schema, lambda day: day in days)
+                .distinct()
+                .withColumn("hour", utc.hour_start())
+                .groupBy(hour)
+                .agg(F.count("*").alias("readings"), *means(schema.AVERAGED_SENSORS))
+                .join(touched, hour, "left_semi")
+                .withColumnRenamed("hour", "timedate")
+            )
 
 
 class DailyPanel(StreamJob):
