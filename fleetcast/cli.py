@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import (
     ArgumentDefaultsHelpFormatter,
@@ -13,23 +14,35 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.operators.horizon import SEASON_FACTORS, season_factors
 from fleetcast.plans import (
+    ablation,
+    blending,
     device_series,
     finishing,
     hour_profile,
     monthly_model,
     preparation,
+    staged_training,
     type_models,
+    validation,
 )
 from fleetcast.plans.outcome import JobPaths, log
 from fleetcast.queries.catalogue import QUERIES
+from fleetcast.queries.sizes import FULL_SIZE, PREVIEW, ModelSizes
 from fleetcast.session import create_session
-from fleetcast.settings import HORIZON, MONTHLY_TREES, SERIES_MODEL, TYPE_TREES, Horizon
+from fleetcast.settings import (
+    ENSEMBLE_TREES,
+    HORIZON,
+    MONTHLY_TREES,
+    SERIES_MODEL,
+    TYPE_TREES,
+    Horizon,
+)
 from fleetcast.sources import tables
-from fleetcast.sources.sinks import protect_inputs, write_table
+from fleetcast.sources.sinks import check_replaceable, protect_inputs, write_table
 from fleetcast.streaming import aggregates, scoring
 from fleetcast.streaming.ingest import FileIngest
 from fleetcast.streaming.job import StreamJob
@@ -58,6 +71,7 @@ _MEANINGS = {
     "may_august": "factor for May to August",
     "september_october": "factor for September and October",
 }
+_SEARCHED = ("trees", "rates", "leaves", "losses")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -85,6 +99,7 @@ def build_parser() -> ArgumentParser:
         return command
 
     _add_forecasts(add)
+    _add_validation(add)
     _add_finishing(add)
     _add_preparation(add)
     _add_streams(add)
@@ -121,6 +136,49 @@ def _add_forecasts(add: AddCommand) -> None:
         command = _with_settings(forecast(name, purpose, _run_series), SERIES_MODEL)
         command.set_defaults(extended=extended)
 
+    command = _with_tree_count(forecast("blend", "forecast with the best mix of three", _run_blend))
+    command.add_argument("--raw", required=True, help="the five-minute readings")
+    command.add_argument("--devices", required=True, help="the device registry")
+
+
+def _add_validation(add: AddCommand) -> None:
+    def trial(name: str, purpose: str, measure: Callable, *inputs: str) -> ArgumentParser:
+        command = add(name, purpose, _run_trial, *inputs, "output")
+        command.set_defaults(measure=measure, inputs=inputs)
+        return command
+
+    def with_registry(command: ArgumentParser) -> ArgumentParser:
+        command.add_argument("--devices", help="the device registry, for coordinates")
+        return command
+
+    command = trial("backtest", "score training months from earlier ones", _backtest, "source")
+    _with_horizon(_with_settings(command, TYPE_TREES), validation.LAST_TRAINING_MONTHS)
+
+    command = trial("error-curve", "follow the error as trees are added", _error_curve, "source")
+    command.add_argument("--every", type=int, default=1, help="trees between two points")
+    _with_settings(command, TYPE_TREES)
+
+    command = with_registry(trial("search", "try combinations of settings", _search, "source"))
+    for name in _SEARCHED:
+        values = getattr(FULL_SIZE.search, name)
+        command.add_argument(
+            f"--{name}", type=type(values[0]), nargs="+", default=values, help="values to try"
+        )
+
+    command = trial("compare", "rank the six forecasts", _compare, "source", "raw", "devices")
+    _with_horizon(_with_tree_count(command))
+
+    command = trial("ablation", "leave out groups of features in turn", _ablation, "source")
+    _with_horizon(_with_settings(with_registry(command), ENSEMBLE_TREES))
+
+    command = trial("monthly-holdout", "check the monthly model", _holdout, "raw", "devices")
+    _with_settings(command, MONTHLY_TREES)
+
+    command = trial("train-stages", "grow models in stored stages", _stages, "source", "store")
+    command.add_argument("--stages", type=int, default=staged_training.STAGES, help="equal stages")
+    command.add_argument("--stop-after", type=int, help="leave later stages for another run")
+    _with_settings(command, TYPE_TREES)
+
 
 def _add_finishing(add: AddCommand) -> None:
     command = _with_outputs(add("rescale", "rescale a forecast", _run_rescale, "source", "output"))
@@ -143,6 +201,8 @@ def _add_preparation(add: AddCommand) -> None:
     job("split", "store readings by split", preparation.split, "source", "store", "set_aside")
     hourly_paths = ("raw", "devices", "sites", "weather", "output")
     job("hourly", "make the hourly table with weather", preparation.make_hourly, *hourly_paths)
+    purpose = "merge deliveries and five-minute readings; split and export them"
+    job("assemble", purpose, preparation.assemble, "files", *hourly_paths)
 
 
 def _add_streams(add: AddCommand) -> None:
@@ -156,8 +216,7 @@ def _add_streams(add: AddCommand) -> None:
         return command
 
     stream("ingest", FileIngest)
-    command = stream("hourly", aggregates.HourlyRollup, _hourly_rollup)
-    command.add_argument("--max-lateness", help="drop rows later than '60 days' or the like")
+    stream("hourly", aggregates.HourlyRollup)
     stream("daily", aggregates.DailyPanel)
     stream("stats", aggregates.DeviceStats)
     stream("features", LatestFeatures)
@@ -174,6 +233,8 @@ def _add_queries(add: AddCommand) -> None:
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     command.add_argument("data_dir")
     command.add_argument("--output", help="write the result to this new folder, as Parquet")
+    command.add_argument("--full-size", action="store_true", help="fit models as in production")
+    _with_tree_count(command)
     command.formatter_class = RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in QUERIES.items())
 
@@ -188,10 +249,15 @@ def _with_outputs(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
-def _with_horizon(command: ArgumentParser) -> ArgumentParser:
-    command.add_argument("--year", type=int, default=HORIZON.year, help="forecast year")
+def _with_tree_count(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--trees", type=int, help="trees in every model, instead of its own")
+    return command
+
+
+def _with_horizon(command: ArgumentParser, default: Horizon = HORIZON) -> ArgumentParser:
+    command.add_argument("--year", type=int, default=default.year, help="forecast year")
     command.add_argument(
-        "--months", type=int, nargs="+", default=HORIZON.months, help="forecast months"
+        "--months", type=int, nargs="+", default=default.months, help="forecast months"
     )
     return command
 
@@ -220,6 +286,17 @@ def _settings(args: Namespace, defaults: Settings) -> Settings:
     return replace(defaults, **{name: getattr(args, name) for name in asdict(defaults)})
 
 
+def _sizes(args: Namespace, base: ModelSizes) -> ModelSizes:
+    return base.with_trees(args.trees) if args.trees else base
+
+
+def _readings_and_registry(
+    spark: SparkSession, args: Namespace
+) -> tuple[DataFrame, DataFrame | None]:
+    devices = tables.read_devices(spark, args.devices, required=False)
+    return tables.read_telemetry(spark, args.source), devices
+
+
 def _run_hour_profile(spark: SparkSession, args: Namespace) -> None:
     hour_profile.run(spark, _paths(args), _horizon(args))
 
@@ -238,6 +315,66 @@ def _run_series(spark: SparkSession, args: Namespace) -> None:
     device_series.run(spark, _paths(args), _horizon(args), settings, args.extended)
 
 
+def _run_blend(spark: SparkSession, args: Namespace) -> None:
+    sizes = _sizes(args, FULL_SIZE)
+    blending.run(spark, _paths(args), args.raw, _horizon(args), sizes.ensemble, sizes.monthly)
+
+
+def _run_trial(spark: SparkSession, args: Namespace) -> None:
+    protect_inputs(spark, [args.output], map(vars(args).get, {*args.inputs, "devices"}))
+    check_replaceable(spark, args.output)
+    write_table(args.measure(spark, args), args.output)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    recipe = type_models.TYPE_MODEL.with_trees(_settings(args, TYPE_TREES))
+    readings = tables.read_telemetry(spark, args.source)
+    return validation.backtest(readings, recipe, months=_horizon(args))
+
+
+def _error_curve(spark: SparkSession, args: Namespace) -> DataFrame:
+    recipe = type_models.TYPE_MODEL.with_trees(_settings(args, TYPE_TREES))
+    counts = range(args.trees, 0, -args.every)
+    return validation.error_curve(tables.read_telemetry(spark, args.source), recipe, None, counts)
+
+
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    space = validation.SearchSpace(**{name: getattr(args, name) for name in _SEARCHED})
+    readings, devices = _readings_and_registry(spark, args)
+    return validation.search_settings(readings, space, devices=devices)
+
+
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    sizes = _sizes(args, FULL_SIZE)
+    return validation.compare_methods(
+        tables.read_telemetry(spark, args.source),
+        tables.read_raw_telemetry(spark, args.raw),
+        tables.read_devices(spark, args.devices),
+        _horizon(args),
+        sizes.monthly,
+        sizes.type_model,
+        sizes.ensemble,
+    )
+
+
+def _ablation(spark: SparkSession, args: Namespace) -> DataFrame:
+    trees = _settings(args, ENSEMBLE_TREES)
+    return ablation.leave_out_groups(*_readings_and_registry(spark, args), trees, _horizon(args))
+
+
+def _holdout(spark: SparkSession, args: Namespace) -> DataFrame:
+    raw = tables.read_raw_telemetry(spark, args.raw)
+    devices = tables.read_devices(spark, args.devices)
+    return monthly_model.holdout(raw, devices, _settings(args, MONTHLY_TREES))
+
+
+def _stages(spark: SparkSession, args: Namespace) -> DataFrame:
+    readings, trees = tables.read_telemetry(spark, args.source), _settings(args, TYPE_TREES)
+    return staged_training.train_in_stages(
+        args.store, readings, trees, args.stages, args.stop_after
+    ).progress()
+
+
 def _run_rescale(spark: SparkSession, args: Namespace) -> None:
     factors = season_factors({group: getattr(args, group) for group in SEASON_FACTORS})
     finishing.rescale(spark, _paths(args), factors)
@@ -260,10 +397,6 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
         write_table(job.result(), args.export)
 
 
-def _hourly_rollup(spark: SparkSession, args: Namespace) -> StreamJob:
-    return aggregates.HourlyRollup(spark, args.path, args.max_lateness)
-
-
 def _tracking(spark: SparkSession, args: Namespace) -> StreamJob:
     forecast = tables.read_forecast(spark, args.forecast)
     return aggregates.ForecastTracking(spark, args.path, forecast, _horizon(args))
@@ -279,7 +412,9 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, args: Namespace) -> None:
-    result = QUERIES[args.name](spark, args.data_dir)
+    query, sizes = QUERIES[args.name], _sizes(args, FULL_SIZE if args.full_size else PREVIEW)
+    options = {"sizes": sizes} if "sizes" in inspect.signature(query).parameters else {}
+    result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

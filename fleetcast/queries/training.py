@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +10,21 @@ from fleetcast.models.training_set import assign_folds
 from fleetcast.operators import evaluation, rollups
 from fleetcast.operators.bias import residual
 from fleetcast.operators.selection import train_rows
-from fleetcast.plans import device_series, type_models, validation
+from fleetcast.plans import (
+    ablation,
+    device_series,
+    monthly_model,
+    staged_training,
+    type_models,
+    validation,
+)
 from fleetcast.plans.outcome import report
 from fleetcast.queries import data_folder
-from fleetcast.settings import ENSEMBLE_TREES, HORIZON, MONTHLY_TREES, TYPE_TREES
+from fleetcast.queries.sizes import PREVIEW, ModelSizes
+from fleetcast.settings import HORIZON
 from fleetcast.sources.sinks import write_table
 from fleetcast.workspace import new_folder
 
-QUICK_MONTHLY_TREES = replace(MONTHLY_TREES.quick(trees=10), leaves=15)
-QUICK_TYPE_MODEL = type_models.TYPE_MODEL.with_trees(TYPE_TREES.quick())
-QUICK_ENSEMBLE = type_models.ENSEMBLE.with_trees(ENSEMBLE_TREES.quick())
-QUICK_SEARCH = validation.SearchSpace(trees=(1, 2, 4), rates=(0.1, 0.3), leaves=(7, 31))
-
 _SCORED_READING = ("row_id", "device_id", "timedate", "period", "device_type")
 
 
@@ -32,10 +33,12 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_folds(data_folder.hourly(spark, data_dir)).select("row_id", "device_type", "fold")
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
     """Each training reading's prediction and residual from a model that never saw it."""
     readings = data_folder.hourly(spark, data_dir)
-    held_out = type_models.score_out_of_fold(readings, QUICK_TYPE_MODEL)
+    held_out = type_models.score_out_of_fold(readings, sizes.type_model)
     report("hourly_error", evaluation.row_mae(readings, held_out))
     return held_out.select(
         "row_id",
@@ -48,69 +51,109 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def type_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_model_scores(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
     """Every future reading's score from the squared-loss model of its device type."""
-    scores = type_models.score_future(data_folder.hourly(spark, data_dir), QUICK_TYPE_MODEL)
+    scores = type_models.score_future(data_folder.hourly(spark, data_dir), sizes.type_model)
     return scores.select(*_SCORED_READING, "prediction")
 
 
-def seed_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_ensemble_scores(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
     """Every future reading's scores from three absolute-loss models, and their mean."""
     devices = data_folder.devices(spark, data_dir, required=False)
-    scores = type_models.score_future(data_folder.hourly(spark, data_dir), QUICK_ENSEMBLE, devices)
-    by_seed = (f"pred_{seed}" for seed in QUICK_ENSEMBLE.seeds)
+    scores = type_models.score_future(data_folder.hourly(spark, data_dir), sizes.ensemble, devices)
+    by_seed = (f"pred_{seed}" for seed in sizes.ensemble.seeds)
     return scores.select(*_SCORED_READING, *by_seed, "prediction")
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW) -> DataFrame:
     """Store all split counts, and return the five features that each type's model uses most."""
-    importance = type_models.importance(data_folder.hourly(spark, data_dir), QUICK_TYPE_MODEL)
+    importance = type_models.importance(data_folder.hourly(spark, data_dir), sizes.type_model)
     stored = write_table(importance, f"{new_folder(spark, 'importance')}/split_counts")
     return segments.most_used_features(stored)
 
 
-def resumable_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_model_training(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
     """Train the ensemble in two runs, the first stopping early, and list the stored models."""
     readings = data_folder.hourly(spark, data_dir)
     devices = data_folder.devices(spark, data_dir, required=False)
     store = new_folder(spark, "models")
-    type_models.train_into(store, readings, QUICK_ENSEMBLE, devices, budget=6)
-    _, models = type_models.train_into(store, readings, QUICK_ENSEMBLE, devices)
+    type_models.train_into(store, readings, sizes.ensemble, devices, budget=6)
+    _, models = type_models.train_into(store, readings, sizes.ensemble, devices)
     return models.catalog().drop("folder")
 
 
-def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error after each of 20 trees, to see how many pay off."""
-    recipe = QUICK_TYPE_MODEL.with_trees(TYPE_TREES.quick(trees=20))
+def staged_model_training(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
+    """Grow the per-type models in four stored stages, with a stop after the second."""
+    readings, store = data_folder.hourly(spark, data_dir), new_folder(spark, "stages")
+    staged_training.train_in_stages(store, readings, sizes.growing, stop_after=2)
+    return staged_training.train_in_stages(store, readings, sizes.growing).progress()
+
+
+def monthly_model_holdout(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
+    """The full-size monthly model's scores of the months that it learned from and of later ones."""
+    raw, devices = data_folder.raw(spark, data_dir), data_folder.devices(spark, data_dir)
+    return monthly_model.holdout(raw, devices, sizes.monthly_holdout)
+
+
+def feature_group_ablation(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
+    """Monthly validation error per type without weather, sensors, history, windows or location."""
+    readings = data_folder.hourly(spark, data_dir)
+    devices = data_folder.devices(spark, data_dir, required=False)
+    return ablation.leave_out_groups(readings, devices, sizes.ensemble.trees)
+
+
+def boosting_error_curve(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
+    """Training and validation error after each tree, to see how many pay off."""
+    recipe = sizes.type_model.with_trees(sizes.growing)
     return validation.error_curve(data_folder.hourly(spark, data_dir), recipe)
 
 
-def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_backtest(spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW) -> DataFrame:
     """The per-type models' error on the last three training months, fitted on earlier ones."""
-    return validation.backtest(data_folder.hourly(spark, data_dir), QUICK_TYPE_MODEL)
+    return validation.backtest(data_folder.hourly(spark, data_dir), sizes.type_model)
 
 
-def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_settings_search(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
     """Monthly validation error per type for tree counts, rates, leaves, losses and weights."""
     readings = data_folder.hourly(spark, data_dir)
     devices = data_folder.devices(spark, data_dir, required=False)
-    return validation.search_settings(readings, QUICK_SEARCH, QUICK_ENSEMBLE, devices)
+    return validation.search_settings(readings, sizes.search, sizes.ensemble, devices)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, *, sizes: ModelSizes = PREVIEW
+) -> DataFrame:
     """All six forecasts ranked on the same held-out device-months."""
     return validation.compare_methods(
         data_folder.hourly(spark, data_dir),
         data_folder.raw(spark, data_dir),
         data_folder.devices(spark, data_dir),
-        monthly=QUICK_MONTHLY_TREES,
-        type_model=QUICK_TYPE_MODEL,
-        ensemble=QUICK_ENSEMBLE,
+        monthly=sizes.monthly,
+        type_model=sizes.type_model,
+        ensemble=sizes.ensemble,
     )
 
 
 def _fitted_series(spark: SparkSession, data_dir: str) -> device_series.FittedSeries:
-    return device_series.fit(rollups.daily_rollup(data_folder.hourly(spark, data_dir)))
+    fitted = device_series.fit(rollups.daily_rollup(data_folder.hourly(spark, data_dir)))
+    report("routes", fitted.route_counts())
+    return fitted
 
 
 def series_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

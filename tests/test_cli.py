@@ -89,3 +89,58 @@ def test_a_query_is_shown_or_written(spark, odd_dir, tmp_path, capsys):
     assert "dt_mean_x2" in capsys.readouterr().out
     main(["query", "device_type_stats", odd_dir, "--output", f"{tmp_path}/stats"], spark)
     assert sorted(pd.read_parquet(tmp_path / "stats").device_type) == [7, 11, 19]
+
+
+def test_readings_without_row_ids_pass_through_all_preparation_jobs(spark, odd_dir, tmp_path):
+    def run(job, *paths):
+        main([job, *(str(tmp_path / path) for path in paths)], spark)
+
+    header = "deviceId,timedate,period,deviceType,x2"
+    for name, lines in {"first": [(1, 0.1), (1, 0.2), (2, 0.3)], "second": [(2, 0.4)]}.items():
+        readings = (f"{device},2025-01-01 00:00:00,train,7,{x2}" for device, x2 in lines)
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *readings]))
+        run("ingest", f"{name}.csv", name, "rejected")
+        run("upsert", name, "current")
+    run("export", "current", "plain")
+    run("split", "plain", "store", "aside")
+    stored = pd.read_parquet(tmp_path / "store" / "period=train" / "device_type=7")
+    assert sorted(zip(stored.device_id, stored.x2)) == [(1, 0.2), (2, 0.4)]
+
+    names = ("reading_files", "raw_readings", "devices", "weather_sites", "weather_hours")
+    files, *inputs = (f"{odd_dir}/{name}.parquet" for name in names)
+    run("hourly", *inputs, "hourly")
+    run("assemble", files, *inputs, "all")
+    sources = {
+        "hourly": pd.read_parquet(tmp_path / "hourly"),
+        "all/export": read_csv_parts(tmp_path / "all" / "export"),
+    }
+    for source, table in sources.items():
+        run("split", source, "store", "aside")
+        assert sum(len(pd.read_parquet(tmp_path / out)) for out in ("store", "aside")) == len(table)
+
+
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("backtest HOURLY OUT --trees 1 --months 4", "month", [4]),
+        ("error-curve HOURLY OUT --trees 5 --leaves 2 --every 2", "tree_count", [1, 3, 5]),
+        ("search HOURLY OUT --trees 1 --rates .5 --leaves 2 --losses absolute", "rate", [0.5] * 2),
+        ("compare HOURLY HOURLY DEVICES OUT --trees 1", "place", [1, 2, 3, 4, 5, 6]),
+        ("ablation HOURLY OUT --trees 1 --leaves 2", "feature_count", [69, 76, 82, 102, 116, 116]),
+        ("monthly-holdout HOURLY DEVICES OUT --trees 3", "tree_count", [3] * 7),
+        ("train-stages HOURLY STORE OUT --trees 8 --leaves 2 --stop-after 1", "tree_count", [2]),
+        ("query monthly_model_holdout DATA --trees 2 --output OUT", "tree_count", [2] * 7),
+    ],
+)
+def test_model_size_is_a_setting_of_every_trial(spark, tmp_path, fleet, command, column, expected):
+    registry = odd_fleet.table(schema.DEVICES, [(1, 50, 20)])
+    data = odd_fleet.write(tmp_path / "data", {"raw_readings": fleet, "devices": registry})
+    paths = {
+        "DATA": data,
+        "HOURLY": f"{data}/raw_readings.parquet",
+        "DEVICES": f"{data}/devices.parquet",
+        "STORE": f"{tmp_path}/store",
+        "OUT": f"{tmp_path}/out",
+    }
+    main([paths.get(word, word) for word in command.split()], spark)
+    assert sorted(pd.read_parquet(tmp_path / "out")[column]) == expected

@@ -1,13 +1,17 @@
 """Properties of the physical plans on which the jobs' scaling rests."""
 
 import re
+from contextlib import ExitStack
 
-from fleetcast.queries import features, forecast_checks, panels, preparation, profiles
+from fleetcast.operators.joins import MAX_BROADCAST_BYTES_SETTING, fits_broadcast
+from fleetcast.queries import features, forecast_checks, forecasts, panels, preparation, profiles
 from fleetcast.queries.data_folder import delivered_files
+from fleetcast.queries.sizes import PREVIEW
 from fleetcast.schema import DELIVERIES
+from fleetcast.session import unless_set
 from fleetcast.sources.deliveries import parse_lines
 from tests import odd_fleet
-from tests.helpers import physical_plan, to_pandas
+from tests.helpers import executed_scans, physical_plan, to_pandas
 
 
 def test_all_window_features_share_one_shuffle_and_one_sort(spark, odd_dir):
@@ -18,6 +22,35 @@ def test_all_window_features_share_one_shuffle_and_one_sort(spark, odd_dir):
         assert "Python" not in plan
 
 
+def test_positions_in_cut_histories_do_not_repeat_the_windows(spark, odd_dir, as_if_huge):
+    plan = physical_plan(features.rolling_features(spark, odd_dir))
+    assert plan.count("Generate explode") == 1
+    assert plan.count("FileScan") == 3
+
+
+def test_the_ensemble_scans_the_readings_five_times(spark, tmp_path):
+    data_dir = odd_fleet.write(tmp_path, odd_fleet.tables())
+    with unless_set(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        forecasts.ensemble_forecast(spark, data_dir, sizes=PREVIEW.with_trees(1))
+    assert executed_scans(spark, f"{data_dir}/hourly_readings.parquet") == 5
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    narrow = spark.range(100)
+    with unless_set(spark, {MAX_BROADCAST_BYTES_SETTING: "10000"}):
+        assert fits_broadcast(narrow)
+        assert not fits_broadcast(narrow.selectExpr("id", "sequence(1, 100) AS wide"))
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (unless_set(spark, {"spark.fleetcast.test": "on"}) for _ in range(2))
+    with ExitStack() as outer:
+        with first:
+            outer.enter_context(second)
+        assert spark.conf.get("spark.fleetcast.test", None) == "on"
+    assert spark.conf.get("spark.fleetcast.test", None) is None
+
+
 def test_the_device_join_reuses_the_shuffle_of_the_windows(spark, odd_dir, as_if_huge):
     plan = physical_plan(features.basic_feature_table(spark, odd_dir))
     below_join = plan[plan.index("SortMergeJoin [device_id") :]

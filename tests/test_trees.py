@@ -1,6 +1,7 @@
 """Boosted trees on small planted fleets: no leaks, no surprises at the edges, safe to resume."""
 
 import json
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -11,13 +12,16 @@ from fleetcast import schema
 from fleetcast.models import boosting, segments
 from fleetcast.models.store import fingerprint
 from fleetcast.models.training_set import TrainingSet, assign_folds, find_segments
+from fleetcast.operators.census import Census
 from fleetcast.operators.row_features import SeasonWeights
-from fleetcast.operators.selection import future_rows
-from fleetcast.plans import monthly_model, type_models
+from fleetcast.operators.selection import future_rows, valid_rows
+from fleetcast.plans import blending, monthly_model, type_models, validation
+from fleetcast.plans.staged_training import train_in_stages
 from fleetcast.queries import data_folder
+from fleetcast.queries.sizes import PREVIEW
 from fleetcast.settings import TreeSettings
-from tests.helpers import assert_same, rows, to_pandas
-from tests.odd_fleet import history, numbered
+from tests.helpers import assert_same, physical_plan, rows, to_pandas
+from tests.odd_fleet import history, numbered, table
 
 TINY = TreeSettings(trees=2, rate=0.3, leaves=7, min_leaf_rows=2, feature_share=1.0, bins=16)
 RECIPE = type_models.TYPE_MODEL.with_trees(TINY)
@@ -32,7 +36,7 @@ def readings(spark):
 
 def plain_training_set(readings, path, features=("t1", "x1", "device_type")):
     table = readings.selectExpr(*schema.USAGE, "row_id", "1D AS sample_weight", *features)
-    return TrainingSet.write(table, features, find_segments(readings), str(path))
+    return TrainingSet.write(table, features, find_segments(Census.take(readings)), str(path))
 
 
 def test_unusable_features_become_zero(spark):
@@ -72,6 +76,8 @@ def test_a_row_is_predicted_by_a_model_that_never_saw_it(readings, tmp_path):
     assert len(held_out) == training.segments[19].labelled_rows
     assert (held_out.x2[held_out.fold == 3] == 1).all()
     assert (held_out.prediction == 0).all()
+    plan = physical_plan(segments.out_of_fold(training, models))
+    assert re.findall(r"DataFilters: \[(.*?)\]", plan) == [""] * 5
 
 
 def test_splits_go_to_the_planted_feature_and_stages_add_up(readings, tmp_path):
@@ -111,6 +117,104 @@ def test_absolute_loss_improves_on_labels_of_any_scale(readings, tmp_path):
     assert errors[5] < 0.9 * errors[1]
 
 
+def test_absolute_loss_gains_from_more_trees_despite_a_spike(spark, sample_dir):
+    hourly = data_folder.hourly(spark, sample_dir)
+    spiked_row = find_segments(Census.take(hourly))[19].first_row_id
+    spiked = hourly.withColumn("x2", F.expr(f"if(row_id = {spiked_row}, 100, x2)"))
+    recipe, devices = PREVIEW.with_trees(12).ensemble, data_folder.devices(spark, sample_dir)
+    with type_models.training_set(spiked, recipe.features, devices) as training:
+        models = segments.fit_segment_models(training, recipe.scoring_variants[:1])
+        staged = to_pandas(segments.score_in_stages(valid_rows(training.rows), models, [1, 4, 12]))
+    staged["error"] = (staged.x2 - staged.prediction.clip(0)).abs()
+    errors = staged.pivot_table("error", "device_type", "tree_count")
+    shares = errors.div(staged.x2.abs().groupby(staged.device_type).mean(), axis=0)
+    assert (shares[[4, 12]].max(axis=1) < shares[1]).all(), shares.to_string()
+    assert (shares[1] < 0.5).all()
+
+
+@pytest.mark.parametrize("recipe", [type_models.TYPE_MODEL, type_models.ENSEMBLE])
+def test_a_forecast_is_the_scores_plus_the_mean_out_of_fold_residual(spark, tmp_path, recipe):
+    fleet = [row for device in (1, 2, 3) for row in history(device, 19, "2024-06-01", 200, 60)]
+    offset = F.expr("0.01 * device_id * (month(timedate) % 3)")
+    hourly = spark.createDataFrame(numbered(fleet)).withColumn("x2", F.col("x2") + offset)
+    stumps = replace(TINY, trees=1, leaves=2, loss=recipe.trees.loss)
+    recipe = replace(recipe, trees=stumps, seeds=recipe.seeds[:1])
+    forecast = to_pandas(type_models.forecast(hourly, recipe, store=str(tmp_path)).forecast)
+
+    training, store = type_models.train_into(str(tmp_path), hourly, recipe)
+    models, cell = store.load(), ["device_id", "month"]
+    past, scores = (
+        to_pandas(scored).assign(month=lambda rows: rows.timedate.dt.month)
+        for scored in (
+            segments.out_of_fold(training, models).withColumn("bias", F.expr("x2 - prediction")),
+            segments.score_segments(future_rows(training.rows), models, recipe.seeds),
+        )
+    )
+    bias = scores.device_id.map(past.groupby("device_id").bias.mean())
+    if recipe.seasonal:
+        bias = scores.join(past.groupby(cell).bias.mean(), cell).bias.fillna(bias)
+    assert bias.abs().mean() > 0.003
+    expected = scores.assign(value=(scores.prediction + bias).clip(0)).groupby(cell).value.mean()
+    assert dict(forecast.set_index(cell).prediction) == pytest.approx(dict(expected))
+
+
+def test_no_label_of_the_scored_month_or_later_reaches_a_backtest(readings):
+    """With March's labels far above any score, the mean score is the actual minus the error."""
+    scores = []
+    for label in (5, 9):
+        altered = F.expr(f"if(timedate < '2025-03-01 00:00:00Z', x2, {label})")
+        earlier = readings.withColumn("timedate", F.expr("timedate - INTERVAL 20 DAYS"))
+        months = replace(validation.LAST_TRAINING_MONTHS, months=(3,))
+        trial = validation.backtest(earlier.withColumn("x2", altered), RECIPE, None, months).first()
+        assert trial.actual_mean == label
+        scores.append(trial.actual_mean - trial.mae)
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+    assert scores[0] == pytest.approx(0.15, abs=0.03)
+
+
+def test_staged_models_score_alike_whether_or_not_they_were_stopped(readings, tmp_path):
+    trees, stopped = replace(TINY, trees=4), f"{tmp_path}/stopped"
+    train_in_stages(stopped, readings, trees, stages=2)
+    (half_written,) = tmp_path.glob("stopped/*/manifests/type_19-stage_2.json")
+    half_written.unlink()
+    resumed = train_in_stages(stopped, readings, trees, stages=2)
+    unbroken = train_in_stages(f"{tmp_path}/unbroken", readings, trees, stages=2)
+    assert_same(resumed.score(resumed.training.rows), unbroken.score(resumed.training.rows))
+
+    first, second = rows(resumed.progress(), "stage", "tree_count", "run_no", "train_loss")
+    assert (first[:3], second[:3]) == ((1, 2, 1), (2, 4, 2))
+    assert second[3] < first[3]
+    with pytest.raises(ValueError, match="equal stages"):
+        train_in_stages(stopped, readings, trees, stages=3)
+
+
+def test_the_monthly_model_tells_a_missing_feature_from_zero(spark):
+    fleet = [
+        {**history(1, 7, day, 1, 1, t10=t10, x2=x2)[0], "device_id": 2 * pair + (t10 is None)}
+        for pair in range(4)
+        for t10, x2 in ((None, 0.8), (0.0, 0.2))
+        for day in ("2025-03-10", "2025-04-10")
+    ]
+    raw = spark.createDataFrame(table(schema.RAW, fleet))
+    scored = monthly_model.holdout(raw, spark.createDataFrame(table(schema.DEVICES, [])), TINY)
+    held_out = scored.where("held_out").select("missing_features", "tree_count", "prediction")
+    assert rows(held_out.distinct()) == [pytest.approx((2, 2, 0.2)), pytest.approx((3, 2, 0.8))]
+
+
+@pytest.mark.parametrize("noise", [0.0, 0.05])
+def test_blend_weights_are_as_good_as_the_best_of_a_fine_grid(spark, noise):
+    random = np.random.default_rng(4)
+    members = random.random((200, 3))
+    actual = members @ [0.7, 0.3, 0.0] + noise * random.standard_t(2, 200)
+    cells = spark.createDataFrame(np.column_stack([members, actual]), ["a", "b", "c", "actual"])
+    weights = blending.best_weights(cells, ["a", "b", "c"])
+    grid = np.array([(a, b, 100 - a - b) for a in range(101) for b in range(101 - a)]) / 100
+    least = np.abs(grid @ members.T - actual).mean(axis=1).min()
+    assert np.abs(members @ weights - actual).mean() <= 1.001 * least + 1e-9
+    assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
+    assert blending.best_weights(cells.limit(0), ["a", "b", "c"]) == [1 / 3] * 3
+
+
 def test_scores_ignore_later_labels_and_the_layout_of_the_input(readings):
     altered = readings.withColumn("x2", F.expr("if(period = 'train', x2, 9)")).repartition(3)
     scores = type_models.score_future(readings, RECIPE)
