@@ -120,12 +120,13 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, targets: MixTarge
             _shares(targets.sources or {}, (*sources, None), supply[domains:]),
         )
         descent = replace(descent, start=min(budget / available, targets.max_rate))
-        # Each document is in groups of total membership 2, which bounds the curvature.
-        step_size = np.divide(0.5, supply, out=np.zeros(groups), where=supply > 0)
+        binding = (supply > 0) & ((np.arange(groups) < domains) | bool(sources))
+        # A document's total membership in the groups with targets bounds the curvature.
+        step_size = np.divide(0.5 if sources else 1.0, supply, out=np.zeros(groups), where=binding)
         allowed = targets.tolerance * budget
         expected = earlier = supply * descent.start
         for step in range(targets.max_steps):
-            if np.abs(expected - target).sum() / 2 <= allowed:
+            if np.abs(expected - target) @ binding / 2 <= allowed:
                 break
             ahead = expected + descent.momentum(step) * (expected - earlier)
             descent = replace(descent, pulls=(*descent.pulls, step_size * (target - ahead)))
@@ -133,7 +134,7 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, targets: MixTarge
             if np.abs(expected - earlier).sum() + np.abs(expected - ahead).sum() < allowed / 10:
                 break
 
-    if (missed := np.abs(expected - target).sum() / 2) > allowed:
+    if (missed := np.abs(expected - target) @ binding / 2) > allowed:
         log.warning("the mixture misses its targets by %.0f of %.0f tokens", missed, budget)
     return Mixture(classifier, sources, descent, supply, target, expected)
 
