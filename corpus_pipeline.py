@@ -18,7 +18,8 @@ from fleetcast.llm.repeats import remove_repeats
 from fleetcast.llm.simhash import drop_near_duplicates
 from fleetcast.llm.tables import store
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below one half, so that a text which is half in one known language and half in another stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
