@@ -18,9 +18,9 @@ TASK_EDGES = 500_000
 def connected_components(edges: DataFrame, folder: str, task_edges: int = TASK_EDGES) -> DataFrame:
     """Give each ``node`` of ``edges`` (a, b) a ``root``: one node that stands for its component.
 
-    Every round merges each node into the neighbour that comes first in a fresh random order, which
+    Every pass merges each node into the neighbour that comes first in a fresh random order, which
     shrinks even a path by a constant factor. Once at most ``task_edges`` edges are left, one task
-    finishes them. Tables are stored in ``folder``, and nothing but counts reaches the driver.
+    finishes them. Tables are stored in ``folder``, and nothing but counts is collected.
     """
     edges, merges = store(edges, folder), []
     while edges.count() > task_edges:
@@ -52,10 +52,10 @@ def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes, nodes[parent]
 
 
-def _first_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
-    """For each node, the first among itself and its neighbours in this round's order."""
+def _first_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours in the order of this pass."""
     a, b = (
-        F.struct(F.xxhash64(F.lit(round_number), end).alias("place"), F.col(end).alias("node"))
+        F.struct(F.xxhash64(F.lit(pass_number), end).alias("place"), F.col(end).alias("node"))
         for end in "ab"
     )
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))

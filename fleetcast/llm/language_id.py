@@ -34,7 +34,7 @@ class NetworkSettings:
     """The network's shape and its training."""
 
     max_windows: int = 40_000
-    """Labelled windows to learn from, at most; they are all that reaches the driver."""
+    """Labelled windows to learn from, at most; nothing else is collected."""
     window_bytes: int = 128
     embedding_size: int = 8
     filter_widths: tuple[int, ...] = (2, 3, 5)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.arrays import mix, ranges, runs
+from fleetcast.llm.arrays import mix, ranges
 from fleetcast.llm.batches import Columns, lists_of, map_groups, matrix_of, nest
 from fleetcast.llm.proximity_graph import (
     BATCH_POINTS,

@@ -50,7 +50,7 @@ def phrases(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The inverse suffix array of several strings, from 1; equal suffixes share a rank.
 
-    Prefix doubling: each round compares twice as many symbols, of the suffixes still tied only.
+    Prefix doubling: each pass compares twice as many symbols, of the suffixes still tied only.
     """
     size = len(symbols)
     tied = places = np.arange(size)
