@@ -13,7 +13,7 @@ from fleetcast.session import WIDE_ROW_SETTINGS, unless_set
 from fleetcast.sources.keyed_table import KeyedTable
 from fleetcast.sources.tables import declared_type
 
-# No row is ever too late, so state is kept for good and has to live on disk, not on the heap.
+# No row is ever too late, so running aggregates are kept for good: on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
