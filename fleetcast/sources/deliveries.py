@@ -45,8 +45,8 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Deliveries from a Parquet table of them, or from a folder of CSV files.
 
     Subfolders and compressed files are read too, and any other file is refused by name; as always
-    in Spark, names that begin with a dot or an underscore are hidden. Files are numbered by
-    modification time and then by path.
+    in Spark, empty files and names that begin with a dot or an underscore are passed over. Files
+    are numbered by modification time and then by path.
     """
     if is_csv(spark, path):
         return _read_blocks(spark, path)

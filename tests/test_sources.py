@@ -133,7 +133,7 @@ def test_every_file_of_a_folder_is_read_or_refused_by_name(spark, tmp_path):
     lines = {"B.CSV": 1, "a.csv": 2500, "c.csv.gz": 3, "d.csv": 2, "header.csv": 0}
     assert rows(headers, "file_name", "data_lines") == list(lines.items())
 
-    write_csv(inbox / "sub" / "e.csv.zip", "")
+    write_csv(inbox / "sub" / "e.csv.zip", *export(2))
     with pytest.raises(ValueError, match="e.csv.zip"):
         preparation.ingest(spark, str(inbox), *outputs)
 
