@@ -8,10 +8,9 @@ sides to see whether a whole window matches. Words are compared by their 64-bit
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm import arrays
-from fleetcast.llm.batches import Columns, add_text_columns, nest, spare_name, unnest_spans
+from fleetcast.llm.batches import (
+    Columns,
+    add_text_columns,
+    map_batches,
+    nest,
+    spare_name,
+    text_blocks,
+    unnest_spans,
+)
+from fleetcast.llm.sieve import Sieve
 from fleetcast.llm.tables import store
 from fleetcast.llm.texts import ALPHANUMERIC, Texts, Words
+from fleetcast.workspace import temporary_folder
 
 _OVERLAP = "n_words long, n_hit long, hits array<struct<start:int,end:int>>, items array<string>"
+_WINDOWS = "item_id string, length int, fingerprint long, content long"
+_CANDIDATES = "digest binary, start int, end int, fingerprint long, content long"
 
 
 def add_benchmark_overlap(
@@ -45,24 +56,18 @@ def add_benchmark_overlap(
     A null text has no words, and a text without hits is never contaminated. An item with a null id
     hits but is not listed. Repeated rows of either table change no result.
 
-    The benchmark's fingerprints go to every task and the corpus stays in place. A benchmark of
-    more than ``index_bytes`` is dealt into parts of about that size, at one scan for each.
+    The fingerprints of a benchmark of up to ``index_bytes`` go to every task, and nothing is
+    shuffled. Those of a larger one stay a table, which is joined with the corpus's by a shuffle.
+    The results are the same, and the corpus is read at most twice.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    parts = math.ceil(size / index_bytes)
-
-    def search(df: DataFrame, part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        index = BenchmarkIndex.of(own.dropna(subset="text").toArrow(), window)
-        return add_text_columns(df, [text_col], _OVERLAP, index.search)
-
-    if parts == 1:
-        found = search(docs, 0)
+    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+    items = items.distinct()
+    item_bytes = F.octet_length(F.concat_ws("", "item_id", "text")) + 16
+    if (items.agg(F.sum(item_bytes)).first()[0] or 0) <= index_bytes:
+        index = BenchmarkIndex.of(items.toArrow(), window)
+        found = add_text_columns(docs, [text_col], _OVERLAP, index.search)
     else:
-        texts = docs.select(text_col)
-        by_part = [search(texts, part).where("n_hit > 0") for part in range(parts)]
-        found = _combine(docs, by_part, text_col)
+        found = _join_fingerprints(docs, items, window, text_col)
     enough = F.col("n_hit") * 100 >= F.col("n_words") * min_percent
     return found.withColumns(
         {
@@ -149,11 +154,7 @@ class BenchmarkIndex:
     @classmethod
     def of(cls, benchmark: pa.Table, window: int) -> BenchmarkIndex:
         words = _words(Texts.of(benchmark["text"].combine_chunks()))
-        hashes, length = words.hashes(), np.minimum(words.counts, window)
-        counts = np.where(length > 0, words.counts - length + 1, 0)
-        starts = arrays.ranges(words.bounds[:-1], counts)
-        items = np.repeat(np.arange(len(counts)), counts)
-        lengths = length[items]
+        hashes, (items, starts, lengths) = words.hashes(), _windows(words, window)
         # Short items need denser fingerprints; those within a factor of two share one winnowing.
         size_class = np.where(lengths == window, 0, np.frexp(lengths)[1])
         members = [size_class == value for value in np.unique(size_class)]
@@ -181,6 +182,14 @@ def _words(texts: Texts) -> Words:
     return texts.lower().words(ALPHANUMERIC)
 
 
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item, first word and length of every window of some items."""
+    length = np.minimum(words.counts, window)
+    counts = np.where(length > 0, words.counts - length + 1, 0)
+    items = np.repeat(np.arange(len(counts)), counts)
+    return items, arrays.ranges(words.bounds[:-1], counts), length[items]
+
+
 def _grams(words: np.ndarray, guaranteed: int) -> tuple[np.ndarray, int]:
     """Hashes of k-grams, and the width w for which k + w - 1 is ``guaranteed``."""
     k = guaranteed // 2 + 1
@@ -193,17 +202,64 @@ def _measure(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarra
     return words.counts, n_hit, nest(text, len(words.counts), {"start": starts, "end": ends})
 
 
-def _combine(docs: DataFrame, by_part: list[DataFrame], text_col: str) -> DataFrame:
-    """Join what each part of the benchmark has hit back to the documents, and measure its union."""
-    key, hits, items = spare_name(), spare_name(), spare_name()
+def _join_fingerprints(docs: DataFrame, items: DataFrame, window: int, text_col: str) -> DataFrame:
+    """The overlap with a benchmark of any size. Copies of a text enter the join only once."""
+    key, hits, listed = spare_name(), spare_name(), spare_name()
     digest = F.unhex(F.sha2(text_col, 256))
-    stored = [store(part.select(digest.alias(key), "hits", "items").distinct()) for part in by_part]
-    lists = [F.flatten(F.collect_list(name)) for name in ("hits", "items")]
-    gathered = reduce(DataFrame.union, stored).groupBy(key).agg(*lists).toDF(key, hits, items)
-    marked = docs.withColumn(key, digest).join(store(gathered), key, "left")
+    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+    with temporary_folder(docs.sparkSession, "overlap") as folder:
+        windows = map_batches(items, _WINDOWS, partial(_item_windows, window))
+        windows = store(windows.distinct(), folder)
+        lengths = [row.length for row in windows.select("length").distinct().collect()]
+        sieve = Sieve.of(windows.selectExpr("explode(array(fingerprint, content)) AS hash"))
+        candidates = map_batches(texts, _CANDIDATES, partial(_candidate_windows, sieve, lengths))
+        matches = store(candidates.distinct(), folder).join(windows, ["fingerprint", "content"])
+        per_text = matches.groupBy("digest").agg(
+            F.collect_set(F.struct("start", "end")), F.collect_set("item_id")
+        )
+        per_text = store(per_text.toDF(key, hits, listed))
 
     def measure(texts: Texts, spans: pa.Array, found: pa.Array) -> Columns:
         return *_measure(_words(texts), *unnest_spans(spans)), found.fill_null([])
 
-    measured = add_text_columns(marked, [text_col, hits, items], _OVERLAP, measure)
-    return measured.drop(key, hits, items)
+    marked = docs.withColumn(key, digest).join(per_text, key, "left")
+    measured = add_text_columns(marked, [text_col, hits, listed], _OVERLAP, measure)
+    return measured.drop(key, hits, listed)
+
+
+def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each window of each item, with its least k-gram and the hash of all its words."""
+    for batch in batches:
+        for rows, texts in text_blocks(batch["text"]):
+            words = _words(texts)
+            hashes, (items, starts, lengths) = words.hashes(), _windows(words, window)
+            for length in np.unique(lengths).tolist():
+                own = lengths == length
+                least = arrays.sliding(np.minimum, *_grams(hashes, length))[starts[own]]
+                ids = batch["item_id"][rows].take(items[own])
+                yield ids, lengths[own], least.view(np.int64), _content(hashes, starts[own], length)
+
+
+def _candidate_windows(
+    sieve: Sieve, lengths: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Extend the fingerprints that pass the sieve to the windows around them that pass it too."""
+    for batch in batches:
+        for rows, texts in text_blocks(batch["text"]):
+            words = _words(texts)
+            hashes, bounds = words.hashes(), words.bounds
+            for length in lengths:
+                grams, width = _grams(hashes, length)
+                places = winnow(grams, width)
+                place = np.repeat(places[sieve.passes(grams[places])], width)
+                text, start = arrays.owners(bounds, place), place - np.arange(len(place)) % width
+                whole = (start >= bounds[text]) & (start + length <= bounds[text + 1])
+                content = _content(hashes, start[whole], length)
+                passed = sieve.passes(content)
+                text, start, place = (column[whole][passed] for column in (text, start, place))
+                digests, start = batch["digest"][rows].take(text), start - bounds[text]
+                yield digests, start, start + length, grams[place].view(np.int64), content[passed]
+
+
+def _content(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return arrays.row_hashes([words[starts + step] for step in range(length)]).view(np.int64)

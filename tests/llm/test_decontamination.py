@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetcast.llm.decontamination import add_benchmark_overlap, winnow
+from fleetcast.llm.sieve import Sieve
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
 
 BENCHMARK = "item_id long, text string"
@@ -47,7 +48,7 @@ def test_every_window_has_its_least_gram_selected(grams, width):
 
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 2500])
-def test_overlap_equals_brute_force_in_one_part_or_several(spark, index_bytes):
+def test_overlap_equals_brute_force_whether_broadcast_or_shuffled(spark, index_bytes):
     rng = random.Random(1)
     items = [(n, prose(rng, n, "fr")) for n in range(30)]
     items += [(100, items[20][1]), items[21], (None, prose(rng, 15)), (101, None), (102, "a " * 40)]
@@ -66,9 +67,20 @@ def test_overlap_equals_brute_force_in_one_part_or_several(spark, index_bytes):
     assert outcome(found) == list(brute_force(texts, items))
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, -1])
 @pytest.mark.parametrize(
     ("texts", "items"), [([], [(1, "a b")]), (ODD_TEXTS, []), ([None], [(1, "a b")])]
 )
-def test_nothing_is_hit_if_a_side_is_empty(spark, texts, items):
-    found = add_benchmark_overlap(table(spark, texts), spark.createDataFrame(items, BENCHMARK))
+def test_nothing_is_hit_if_a_side_is_empty(spark, texts, items, index_bytes):
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    found = add_benchmark_overlap(table(spark, texts), benchmark, index_bytes=index_bytes)
     assert outcome(found) == list(brute_force(texts, items))
+
+
+@pytest.mark.parametrize(("max_bytes", "others_passed"), [(1 << 20, 0.02), (4096, 0.5)])
+def test_a_sieve_passes_all_its_own_hashes_even_when_crowded(spark, max_bytes, others_passed):
+    hashes = spark.range(20_000).selectExpr("xxhash64(id) AS hash")
+    sieve, own = Sieve.of(hashes, max_bytes), hashes.toArrow()["hash"].to_numpy()
+    assert sieve.bits.nbytes <= max_bytes
+    assert sieve.passes(own).all()
+    assert sieve.passes(own * 31 + 7).mean() < others_passed
