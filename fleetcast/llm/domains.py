@@ -39,7 +39,7 @@ def fit_domains(
     to the one domain ``unknown``. ``penalty`` weighs the squared length of the weights.
     """
     known = labels.select("doc_id", F.col("domain").cast("string")).dropna()
-    sample = bounded_sample(known, max_labelled, "doc_id", known.count()).distinct()
+    sample = bounded_sample(known, max_labelled, ["doc_id"], known.count()).distinct()
     labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
 
     def describe(texts: Texts) -> Columns:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.arrays import ranges, softmax
 from fleetcast.llm.batches import Columns, add_text_columns, nest
-from fleetcast.llm.tables import bounded_sample, category_sizes
+from fleetcast.llm.tables import bounded_sample, category_sizes, id_or_text
 from fleetcast.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -102,7 +102,7 @@ def fit_languages(
     """Train on ``docs`` (doc_id, text, lang); ``None`` if no text has a label and a letter.
 
     Languages are sampled about equally, with windows from all over each sampled text. The id only
-    chooses the sample, and the order of rows does not matter.
+    chooses the sample, as does the text where the id is null. The order of rows does not matter.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna(subset="lang")
     sizes = category_sizes(labelled, "lang")
@@ -121,9 +121,9 @@ def fit_languages(
 
     population = size_of[F.col("lang")] * len(sizes) if sampled < sum(sizes.values()) else 0
     sample = bounded_sample(
-        labelled.where(_has_letter("text")),
+        labelled.where(has_letter("text")),
         sampled,
-        "doc_id",
+        id_or_text(),
         population,
         lambda rows: add_text_columns(rows, ["text"], "windows array<binary>", spread_windows),
     )
@@ -144,7 +144,7 @@ def add_language(docs: DataFrame, network: ByteNetwork | None, text_col: str = "
     """
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    lettered = F.when(_has_letter(text_col), F.col(text_col))
+    lettered = F.when(has_letter(text_col), F.col(text_col))
     judged = add_text_columns(docs, [lettered], "lang_pred string, score double", network.predict)
     language = F.when(judged.score > 0, judged.lang_pred).otherwise(UNDETERMINED)
     return judged.withColumn("lang_pred", language)
@@ -200,5 +200,6 @@ def gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
     return [by_embedding, by_filter, by_peak.sum(axis=0), features.T @ errors, errors.sum(axis=0)]
 
 
-def _has_letter(text_col: str) -> Column:
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; null for a null text."""
     return F.col(text_col).rlike(r"\p{L}")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.batches import Columns, add_text_columns, lists_of, map_batches, matrix_of
 from fleetcast.llm.domains import UNKNOWN, DomainClassifier
-from fleetcast.llm.tables import category_sizes, draw, store
+from fleetcast.llm.tables import category_sizes, draw, id_or_text, store
 from fleetcast.llm.texts import NOT_SPACE, Texts
 from fleetcast.workspace import temporary_folder
 
@@ -142,9 +142,9 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, targets: MixTarge
 def add_rates(docs: DataFrame, mixture: Mixture, seed: int = 42) -> DataFrame:
     """Add ``n_tokens``, the likeliest ``domain``, all ``posteriors``, the ``rate`` and ``copies``.
 
-    ``copies`` is the rate rounded up or down by a hash of ``doc_id``, so that its mean is the rate.
-    Null and empty texts have no tokens to give, and the rate 0. A tie between domains goes to the
-    first in the alphabet.
+    ``copies`` is the rate rounded up or down by a hash of ``doc_id``, or of the text where that is
+    null, so that its mean is the rate. Null and empty texts have no tokens to give, and the rate 0.
+    A tie between domains goes to the first in the alphabet.
     """
     classifier, descent = mixture.classifier, mixture.descent
 
@@ -159,7 +159,7 @@ def add_rates(docs: DataFrame, mixture: Mixture, seed: int = 42) -> DataFrame:
     return rated.withColumns(
         {
             "posteriors": F.map_from_arrays(F.lit(list(classifier.domains)), "posteriors"),
-            "copies": F.floor(rated.rate + draw(f"copies {seed}", "doc_id")).cast("int"),
+            "copies": F.floor(rated.rate + draw(f"copies {seed}", *id_or_text())).cast("int"),
         }
     )
 

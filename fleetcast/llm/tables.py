@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.session import unless_set
+from fleetcast.sources.storage import StoragePath
 from fleetcast.workspace import new_folder
 
 MAX_CATEGORIES = 1000
@@ -30,6 +31,30 @@ def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that some run has finished in ``folder``, or else that of ``compute``, stored.
+
+    Each attempt writes below a name of its own, so what a stopped one leaves is never read.
+    """
+    if finished := StoragePath(spark, folder).glob("*/_SUCCESS"):
+        return spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+    return store(compute(), folder)
+
+
+def files_version(table: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files of a table; no column is read."""
+    file = table.metadataColumn("_metadata")
+    stamp = F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
+    (digest,) = table.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()
+    return f"{(digest or 0) % 2**64:016x}"
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse an output that exists already, before hours are spent on computing it."""
+    if StoragePath(spark, path).exists():
+        raise FileExistsError(f"{path} exists already")
+
+
 def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     """A key that is never null, differs unless id and text are equal, and sorts null ids last.
 
@@ -50,6 +75,14 @@ def draw(purpose: str, *identity: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *identity), 11) / float(2**53)
 
 
+def id_or_text(id_col: str = "doc_id", text_col: str = "text") -> tuple[Column, Column]:
+    """What a document is drawn by: its id, and its text if the id is null.
+
+    By their ids alone, all documents without one would be drawn or passed over together.
+    """
+    return F.col(id_col), F.when(F.isnull(id_col), F.col(text_col))
+
+
 def category_sizes(df: DataFrame, category: Column | str) -> dict:
     """Rows per value of a column that must have at most ``MAX_CATEGORIES`` values."""
     sizes = dict(df.groupBy(category).count().limit(MAX_CATEGORIES + 1).collect())
@@ -61,15 +94,16 @@ def category_sizes(df: DataFrame, category: Column | str) -> dict:
 def bounded_sample(
     df: DataFrame,
     limit: int,
-    id_col: str,
+    identity: Sequence[Column | str],
     population: Column | int,
     describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their id; all rows if there are no more.
+    """At most ``limit`` rows, chosen by a hash of their ``identity``; all if there are no more.
 
     ``population`` is the number of rows, or a column of such numbers to favour some rows. Tasks
     discard nearly all other rows by themselves, and ``describe`` adds features to the rest where
     they lie, so that long texts need not move.
     """
-    place = draw("sample", id_col) * population
-    return describe(df.where(place < 1.1 * limit + 30)).orderBy(place).limit(limit)
+    placed = df.withColumn("_place", draw("sample", *identity) * population)
+    likely = placed.where(F.col("_place") < 1.1 * limit + 30)
+    return describe(likely).orderBy("_place").limit(limit).drop("_place")

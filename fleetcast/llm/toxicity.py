@@ -129,7 +129,7 @@ def fit_toxicity(
     wins. Without toxic examples, every text will score 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    sample = bounded_sample(known, settings.max_labelled, "doc_id", known.count()).distinct()
+    sample = bounded_sample(known, settings.max_labelled, ["doc_id"], known.count()).distinct()
     labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
     signed = add_text_columns(labelled, ["text"], "signature long", _least_shingle)
     with temporary_folder(docs.sparkSession, "toxicity") as folder:

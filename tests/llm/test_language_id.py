@@ -57,6 +57,15 @@ def test_new_texts_of_rare_languages_are_named(spark, network):
     assert all(0.8 < row.score <= 1 for row in judged)
 
 
+def test_documents_without_ids_teach_too(spark):
+    rng = random.Random(4)
+    records = [(None, prose(rng, 60, lang), lang) for lang in list(SYLLABLES) * 1000]
+    unnamed = spark.createDataFrame(records, LABELLED)
+    network = fit_languages(unnamed, NetworkSettings(max_windows=300, steps=120))
+    judged = add_language(table(spark, [prose(rng, 80, lang) for lang in SYLLABLES]), network)
+    assert [row.lang_pred for row in in_order(judged)] == list(SYLLABLES)
+
+
 def test_all_of_a_very_long_text_counts(spark, network):
     rng = random.Random(3)
     text = f"{prose(rng, 20_000)} {prose(rng, 60_000, 'de')}"

@@ -56,6 +56,13 @@ def test_expected_tokens_meet_domain_and_source_targets(docs, classifier):
     assert drawn.n_tokens.sum() == pytest.approx(30_000, rel=0.06)
 
 
+def test_documents_without_ids_are_drawn_one_by_one(docs, classifier):
+    unnamed = docs.selectExpr("bigint(null) AS doc_id", "text")
+    mixture = fit_mixture(unnamed, classifier, MixTargets({}, tokens=15_000))
+    drawn = resample(add_rates(unnamed, mixture)).toPandas()
+    assert drawn.n_tokens.sum() == pytest.approx(15_000, rel=0.15)
+
+
 def test_unreachable_targets_get_the_least_squares_rates(docs, classifier, caplog):
     mixture = fit_mixture(docs, classifier, MixTargets({"de": 0.9, "en": 0.1}, max_rate=2))
     assert "misses its targets" in caplog.text
