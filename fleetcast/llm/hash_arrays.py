@@ -8,6 +8,7 @@ entries share their values with many others, and store just the number of a dist
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -40,6 +41,8 @@ class HashArrays:
     shards: int
     columns: int
     whole_keys: bool = False
+    local_copies: bool = False
+    """Map copies on the executors' own disks, even if ``folder`` is mounted there."""
     _mapped: dict[int, Shard] = field(default_factory=dict, repr=False, compare=False)
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -68,24 +71,25 @@ class HashArrays:
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in content]
         batch = pa.record_batch(lists, names=Shard._fields)
 
-        files, folder = fs.LocalFileSystem(), self._local_folder()
+        files, folder = fs.LocalFileSystem(), self._mount()
         if not folder:
-            files, folder = fs.FileSystem.from_uri(self.folder)
+            # What Hadoop calls s3a or s3n, Arrow calls s3.
+            files, folder = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.folder))
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as out:
             out.write(batch)
         files.move(draft, f"{folder}/{self._file(shard)}")
 
     def distribute(self, spark: SparkSession) -> None:
-        """Have Spark copy the files to each executor, unless their folder is mounted there."""
-        if not self._local_folder():
+        """Have Spark copy the files to each executor, unless they are mapped where they lie."""
+        if self._copied():
             for shard in range(self.shards):
                 spark.sparkContext.addFile(f"{self.folder}/{self._file(shard)}")
 
     def read(self, shard: int) -> Shard:
         """Map a shard into memory. Workers on one machine share its pages."""
         if shard not in self._mapped:
-            folder = self._local_folder() or SparkFiles.getRootDirectory()
+            folder = SparkFiles.getRootDirectory() if self._copied() else self._mount()
             with pa.memory_map(f"{folder}/{self._file(shard)}") as file:
                 batch = pa.ipc.open_file(file).get_batch(0)
             *index, rows = (column.values.to_numpy() for column in batch.columns)
@@ -123,7 +127,10 @@ class HashArrays:
     def _file(self, shard: int) -> str:
         return f"{self.name}-{shard:05}.arrow"
 
-    def _local_folder(self) -> str | None:
+    def _copied(self) -> bool:
+        return self.local_copies or not self._mount()
+
+    def _mount(self) -> str | None:
         address = urlparse(self.folder)
         return address.path if address.scheme == "file" else None
 

@@ -12,6 +12,7 @@ Scoring maps those arrays into memory and shuffles nothing.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ from fleetcast.llm.batches import (
     text_blocks,
 )
 from fleetcast.llm.hash_arrays import HashArrays
-from fleetcast.llm.tables import store
+from fleetcast.llm.tables import require_new, store
 from fleetcast.llm.texts import NOT_SPACE, Texts
 from fleetcast.sources.storage import StoragePath
 from fleetcast.workspace import new_folder, temporary_folder
@@ -43,6 +44,7 @@ UNKNOWN, START, END, FIRST_WORD = range(4)
 # Discounts of the counts 0, 1, 2 and 3 or more for a corpus too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+_MANIFEST = "model.json"
 _BLOCK_BYTES = BATCH_BYTES * 5 // 4
 _PACKET = "shard int, size int, planes array<array<binary>>"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -88,23 +90,35 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, *, shard_grams: int = 800_000, text_col: str = "text"
+    docs: DataFrame,
+    order: int = 3,
+    *,
+    folder: str | None = None,
+    local_copies: bool = False,
+    shard_grams: int = 800_000,
+    text_col: str = "text",
 ) -> LanguageModel:
     """Count all n-grams of all texts into a model on shared storage.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
     A null text is empty, and repeated rows all count. Without rows, the model knows no token and
     gives every text the probability 1. A task holds about ``shard_grams`` n-grams at a time.
+
+    In a ``folder`` that has no model yet, it is kept for :func:`read_language_model`; without one
+    it lasts until the application ends. Executors map the files of a mounted folder in place,
+    unless ``local_copies`` is set, which pays where the mount is slow at random reads.
     """
     if order < 1:
         raise ValueError("the order of a model is at least 1")
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"))
-    folder = StoragePath(spark, new_folder(spark, "language-model")).uri()
+    folder = StoragePath(spark, folder or new_folder(spark, "language-model")).uri()
+    require_new(spark, f"{folder}/{_MANIFEST}")
+    StoragePath(spark, folder).make_folder()
 
     def table(entries: int, columns: int, whole_keys: bool = False) -> HashArrays:
         shards = max(math.ceil(entries / shard_grams), spark.sparkContext.defaultParallelism)
-        return HashArrays(folder, uuid.uuid4().hex, shards, columns, whole_keys)
+        return HashArrays(folder, uuid.uuid4().hex, shards, columns, whole_keys, local_copies)
 
     with temporary_folder(spark, "counts") as scratch:
         partial_counts = map_batches(texts, "hash long, uses long", _count_words)
@@ -124,7 +138,7 @@ def fit_language_model(
 
     tallies = _tally_counts(spark, grams)
     total, once, twice, *more = tallies[0]
-    return LanguageModel(
+    model = LanguageModel(
         vocabulary,
         tuple(grams),
         discounts=np.array([estimate_discounts(*tally[1:5]) for tally in tallies]),
@@ -133,6 +147,22 @@ def fit_language_model(
         tokens=uses + n_texts,
         distinct_tokens=distinct + bool(n_texts),
     )
+    # Written last, so that a fit which was stopped leaves nothing that counts as a model.
+    StoragePath(spark, f"{folder}/{_MANIFEST}").write_text(_describe(model))
+    return model
+
+
+def read_language_model(
+    spark: SparkSession, folder: str, local_copies: bool = False
+) -> LanguageModel:
+    """The model that :func:`fit_language_model` left in a folder, which may have moved since."""
+    place = StoragePath(spark, folder)
+    manifest = json.loads((place / _MANIFEST).read_text())
+    words, *grams = (HashArrays(place.uri(), *table, local_copies) for table in manifest["tables"])
+    for table in (words, *grams):
+        table.distribute(spark)
+    discounts, empty_context = (np.array(manifest[name]) for name in ("discounts", "empty_context"))
+    return LanguageModel(words, tuple(grams), discounts, empty_context, *manifest["totals"])
 
 
 def add_text_probability(
@@ -157,6 +187,18 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return (0.0, *estimates) if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _describe(model: LanguageModel) -> str:
+    tables = (model.vocabulary, *model.grams)
+    return json.dumps(
+        {
+            "tables": [(t.name, t.shards, t.columns, t.whole_keys) for t in tables],
+            "discounts": model.discounts.tolist(),
+            "empty_context": model.empty_context.tolist(),
+            "totals": (model.texts, model.tokens, model.distinct_tokens),
+        }
+    )
+
+
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and the number of words in each text."""
     blocks = (block.lower().words(NOT_SPACE) for _, block in text_blocks(texts.to_arrow()))

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.arrays import mix, ranges
@@ -47,6 +47,15 @@ class VectorIndex:
     shards: dict[int, int]
     """The number of shards for each length of vector."""
 
+    def write(self, path: str) -> None:
+        """Keep the index beyond this application, in a folder that does not exist yet."""
+        self.nodes.write.parquet(path, compression="zstd")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> VectorIndex:
+        nodes = spark.read.schema(_NODES).parquet(path)
+        return cls(nodes, dict(nodes.groupBy("size").agg(F.max("shard") + 1).collect()))
+
 
 def build_index(
     rows: DataFrame,

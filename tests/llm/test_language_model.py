@@ -2,13 +2,18 @@
 
 import math
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from fleetcast.llm.hash_arrays import HashArrays
-from fleetcast.llm.language_model import add_text_probability, fit_language_model
+from fleetcast.llm.language_model import (
+    add_text_probability,
+    fit_language_model,
+    read_language_model,
+)
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
 
 
@@ -76,6 +81,18 @@ def test_a_model_of_no_texts_knows_nothing(spark):
     assert add_text_probability(table(spark, []), model).collect() == []
 
 
+def test_a_kept_model_scores_alike_in_place_and_from_copies_on_executors(spark, tmp_path):
+    rng = random.Random(5)
+    docs = table(spark, [*(prose(rng, 60) for _ in range(40)), *ODD_TEXTS])
+    folder = str(tmp_path / "model")
+    copied = fit_language_model(docs.where("doc_id > 9"), 2, folder=folder, local_copies=True)
+    in_place = read_language_model(spark, shutil.copytree(folder, str(tmp_path / "elsewhere")))
+    first, second = (in_order(add_text_probability(docs, model)) for model in (copied, in_place))
+    assert first == second
+    with pytest.raises(FileExistsError):
+        fit_language_model(docs, folder=folder)
+
+
 @pytest.mark.parametrize("whole_keys", [False, True])
 def test_hash_arrays_return_what_was_written(tmp_path, whole_keys):
     rng = np.random.default_rng(1)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from fleetcast.llm.neighbours import build_index, recall, search, search_exactly
+from fleetcast.llm.neighbours import VectorIndex, build_index, recall, search, search_exactly
 from fleetcast.llm.proximity_graph import (
     NONE,
     GraphSettings,
@@ -46,6 +46,15 @@ def test_recall_is_high_and_the_exact_search_is_exact(spark):
     assert recall(exact.where("rank <= 4"), exact) == 0.4
 
 
+def test_a_kept_index_gives_the_same_neighbours(spark, tmp_path):
+    table = spark.createDataFrame(list(enumerate(clustered(300).tolist())), VECTORS)
+    built = build_index(table, GraphSettings(shard_vectors=100))
+    built.write(str(tmp_path / "index"))
+    kept, queries = VectorIndex.read(spark, str(tmp_path / "index")), table.where("vec_id < 9")
+    assert kept.shards == {24: 3}
+    assert rows(search(kept, queries)) == rows(search(built, queries))
+
+
 def test_a_search_meets_few_points_but_can_reach_all():
     points = clustered(2000).astype(np.float32)
     edges = build_graph(points, GraphSettings(degree=6, build_beam=12))
