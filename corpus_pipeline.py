@@ -3,21 +3,30 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 data folder with the ``benchmark`` and ``labels`` tables. All but the last return the columns that
 they were given, whatever their names. A table without rows passes through every stage.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT --work-dir FOLDER``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast import create_session
 from fleetcast.llm import mixing
 from fleetcast.llm.decontamination import add_benchmark_overlap
-from fleetcast.llm.language_id import add_language, fit_languages
+from fleetcast.llm.language_id import add_language, fit_languages, has_letter
 from fleetcast.llm.queries import balanced_mixture, read_table
 from fleetcast.llm.repeats import remove_repeats
 from fleetcast.llm.simhash import drop_near_duplicates
-from fleetcast.llm.tables import store
+from fleetcast.llm.tables import files_version, require_new, store_once
+from fleetcast.workspace import new_folder
 
+INPUTS = ("documents", "benchmark", "labels")
 # Below one half, so that a text which is half in one known language and half in another stays.
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -26,8 +35,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null or have no letter, and those of no clear language.
 
     The network learns from the documents that state their ``lang``; the others are judged too.
+    If none states it, no language can be told from another, and every text with a letter stays.
     """
-    judged = add_language(_with_original(docs), fit_languages(docs))
+    network = fit_languages(docs)
+    if network is None:
+        return docs.where(has_letter("text"))
+    judged = add_language(_with_original(docs), network)
     return judged.where(judged.score >= MIN_LANGUAGE_SCORE).select("original.*")
 
 
@@ -74,14 +87,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each to the stored result of the one before."""
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the stored result of the one before.
+
+    In a ``work_dir`` those results outlast the application, and a run on the same input files goes
+    on after the last stage that was finished. Take a new folder after changing a stage.
+    """
+    if work_dir:
+        versions = (files_version(read_table(spark, sf_dir, name)) for name in INPUTS)
+        folder = f"{work_dir}/{'-'.join(versions)}"
+    else:
+        folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training mix of a data folder as a new Parquet table."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help=f"the folder with the tables {', '.join(INPUTS)}")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--work-dir", help="keeps finished stages, so that a stopped run can go on")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+
+    spark = create_session(args.master)
+    require_new(spark, args.output)
+    run(spark, args.data_dir, work_dir=args.work_dir).write.parquet(args.output)
+
+
 def _with_original(docs: DataFrame) -> DataFrame:
     """What operators read, beside a copy of the row that their new columns cannot touch."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    main()
