@@ -7,6 +7,8 @@ embedding), each as ``<name>.parquet``.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, encode(coalesce(text, '')) AS bytes
+    FROM documents
+),
+places AS (
+    SELECT row_no, unnest(
+        [{'place': i, 'ahead': bytes[i : i + 199]} FOR i IN range(1, octet_length(bytes) + 1)],
+        recursive := true)
+    FROM texts
+),
+starts AS (
+    SELECT row_no, place, hex(ahead[1:1]) AS byte,
+        octet_length(ahead) = 200 AND count(*) OVER (PARTITION BY md5_number(ahead)) > 1 AS repeats
+    FROM places
+),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 199 PRECEDING) AS gone
+    FROM starts
+),
+runs AS (
+    SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY row_no ORDER BY place) AS opens
+    FROM covered
+),
+totals AS (
+    SELECT row_no, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+        string_agg(byte, '' ORDER BY place) FILTER (NOT gone) AS kept
+    FROM runs GROUP BY row_no
+)
+SELECT doc_id, octet_length(bytes) AS n_bytes, coalesce(n_removed, 0) AS n_removed,
+    coalesce(n_spans, 0) AS n_spans, sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+FROM texts LEFT JOIN totals USING (row_no)
+"""
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's sampling rate and copies in a mix with balanced sources and domains."""
     docs = read_table(spark, data_dir, "documents")
@@ -107,6 +144,46 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS_SQL} AS words FROM documents
+),
+items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, least(len(words), 13) AS width,
+        unnest([words[i : i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS passage
+    FROM items WHERE len(words) > 0
+),
+places AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+ahead AS (
+    SELECT row_no, place, unnest((SELECT list(DISTINCT width) FROM windows)) AS width, next_words
+    FROM (
+        SELECT *, list(word) OVER (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+        ) AS next_words
+        FROM places
+    )
+),
+hits AS (
+    SELECT row_no, item_id, unnest(range(place, place + windows.width)) AS hit
+    FROM ahead JOIN windows ON passage = next_words[1 : ahead.width]
+),
+totals AS (
+    SELECT row_no, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM hits GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256,
+    coalesce(20 * totals.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN totals USING (row_no)
+"""
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with totals, quantiles and what such a context limit keeps."""
     docs = read_table(spark, data_dir, "documents")
@@ -149,3 +226,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     groups = group_near_duplicates(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = (
+    toxicity_scores,
+    url_verdicts,
+    repeated_passages,
+    mixing_rates,
+    benchmark_overlap,
+    token_length_histogram,
+    language_model_scores,
+    nearest_neighbours,
+    predicted_languages,
+    near_duplicate_groups,
+)

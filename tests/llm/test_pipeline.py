@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline catches what is planted for it, and nothing else."""
 
 import random
+import shutil
 
 import pytest
 
@@ -71,3 +72,40 @@ def test_an_empty_corpus_passes_through(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, data_dir))
         assert docs.isEmpty()
+
+
+def test_a_corpus_that_states_no_language_keeps_its_texts(spark, data_dir):
+    records = [(n, text, None, "a", 0) for n, text in enumerate([OPENING, "12 !", None, "é"])]
+    docs = spark.createDataFrame(records, DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert in_order(kept) == [records[0], records[3]]
+
+
+def test_a_stopped_job_goes_on_unless_its_input_changed(spark, data_dir, tmp_path, monkeypatch):
+    source, calls = shutil.copytree(data_dir, str(tmp_path / "data")), []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("raise_error('stopped') IS NULL" if len(calls) == 2 else "doc_id > 0")
+
+    def job(output):
+        corpus_pipeline.main([source, f"{tmp_path}/{output}", "--work-dir", f"{tmp_path}/work"])
+        return [row.doc_id for row in in_order(spark.read.parquet(f"{tmp_path}/{output}"))]
+
+    monkeypatch.setattr(corpus_pipeline, "create_session", lambda master: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        job("mix")
+    assert job("mix") == [1, 2]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(FileExistsError):
+        job("mix")
+
+    more = spark.createDataFrame([(2, PASSAGE)], "item_id long, text string")
+    more.write.parquet(f"{source}/benchmark.parquet", mode="append")
+    assert job("again") == [1, 2]
+    assert calls[3:] == ["first", "second"]

@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fleetcast.llm import __main__ as command_line
 from fleetcast.llm import queries
-from tests.helpers import side_by_side
+from tests.helpers import duck, side_by_side
 from tests.llm import test_decontamination, test_repeats, test_simhash
 
 QUERIES = (
@@ -89,6 +90,21 @@ def test_benchmark_overlap(result_of, docs, given):
     assert [row[2:] for row in result_of(queries.benchmark_overlap).itertuples()] == expected
 
 
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.benchmark_overlap])
+def test_results_equal_their_definitions_in_sql(result_of, sample_dir, query):
+    expected = duck(sample_dir, getattr(queries, f"{query.__name__.upper()}_SQL"))
+    pd.testing.assert_frame_equal(result_of(query), expected.sort_by("doc_id").to_pandas())
+
+
+def test_the_command_line_writes_only_new_tables(spark, sample_dir, given, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "create_session", lambda master: spark)
+    arguments = ["url_verdicts", sample_dir, str(tmp_path / "verdicts")]
+    command_line.main(arguments)
+    with pytest.raises(FileExistsError):
+        command_line.main(arguments)
+    assert sorted(pd.read_parquet(arguments[-1]).page_id) == sorted(given("pages").page_id)
+
+
 def test_mixing_rates(result_of):
     rated = result_of(queries.mixing_rates)
     shares = rated.rate * rated.n_tokens / rated.n_tokens.sum()
