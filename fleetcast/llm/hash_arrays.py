@@ -31,6 +31,22 @@ class Shard(NamedTuple):
     row_numbers: np.ndarray
     rows: np.ndarray
 
+    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+        """A row of values per hash, or of zeros. The buckets of all hashes are bisected in step."""
+        values = np.zeros((len(hashes), self.rows.shape[1]), np.int64)
+        if not len(self.keys):
+            return values
+        bucket, keys = _bucket(hashes, len(self.bucket_bounds) - 1), hashes.astype(self.keys.dtype)
+        place = self.bucket_bounds[bucket].astype(np.int64)
+        size = self.bucket_bounds[bucket + 1] - place
+        for _ in range(int(size.max()).bit_length()):
+            half = size >> 1
+            place += half * (self.keys.take(place + half, mode="clip") <= keys)
+            size -= half
+        found = np.flatnonzero((size > 0) & (self.keys.take(place, mode="clip") == keys))
+        values[found] = self.rows.take(self.row_numbers[place[found]], axis=0)
+        return values
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -56,7 +72,8 @@ class HashArrays:
         The file appears whole or not at all, so a task may fail, be repeated or run twice at once.
         """
         buckets = 1 << (len(hashes) // 12).bit_length()
-        bucket, keys = _bucket(hashes, buckets), self._keys(hashes)
+        bucket = _bucket(hashes, buckets)
+        keys = hashes if self.whole_keys else hashes.astype(np.uint32)
         order = np.lexsort((keys, bucket)) if self.whole_keys else np.argsort(bucket << 32 | keys)
         coded = pa.array(row_hashes(values)).dictionary_encode()
         row_numbers = coded.indices.to_numpy()
@@ -71,10 +88,7 @@ class HashArrays:
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in content]
         batch = pa.record_batch(lists, names=Shard._fields)
 
-        files, folder = fs.LocalFileSystem(), self._mount()
-        if not folder:
-            # What Hadoop calls s3a or s3n, Arrow calls s3.
-            files, folder = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.folder))
+        files, folder = self._storage()
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as out:
             out.write(batch)
@@ -86,43 +100,42 @@ class HashArrays:
             for shard in range(self.shards):
                 spark.sparkContext.addFile(f"{self.folder}/{self._file(shard)}")
 
-    def read(self, shard: int) -> Shard:
-        """Map a shard into memory. Workers on one machine share its pages."""
-        if shard not in self._mapped:
-            folder = SparkFiles.getRootDirectory() if self._copied() else self._mount()
-            with pa.memory_map(f"{folder}/{self._file(shard)}") as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            *index, rows = (column.values.to_numpy() for column in batch.columns)
-            self._mapped[shard] = Shard(*index, rows.reshape(-1, self.columns))
-        return self._mapped[shard]
+    def open(self, shard: int) -> Shard:
+        """One shard straight from shared storage: mapped if that is mounted, or else read."""
+        files, folder = self._storage()
+        return self._contents(files.open_input_file(f"{folder}/{self._file(shard)}"))
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The values of each hash, column by column; zeros where it is absent."""
+        """The values of each hash, column by column; zeros where it is absent.
+
+        This maps all shards that the hashes fall into, and needs :meth:`distribute` first.
+        """
         values = np.zeros((len(hashes), self.columns), np.int64)
         shards = self.shard_of(hashes)
         by_shard = np.argsort(shards, kind="stable")
         for first, count in zip(*runs(shards[by_shard])):
             asked = by_shard[first : first + count]
-            shard = self.read(int(shards[asked[0]]))
-            if len(shard.keys):
-                found, places = self._search(shard, hashes[asked])
-                values[asked[found]] = shard.rows.take(shard.row_numbers[places], axis=0)
+            values[asked] = self._map(int(shards[asked[0]])).lookup(hashes[asked])
         return values.T
 
-    def _search(self, shard: Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bisect the buckets of all hashes in step; which were found, and where."""
-        bucket, keys = _bucket(hashes, len(shard.bucket_bounds) - 1), self._keys(hashes)
-        place = shard.bucket_bounds[bucket].astype(np.int64)
-        size = shard.bucket_bounds[bucket + 1] - place
-        for _ in range(int(size.max()).bit_length()):
-            half = size >> 1
-            place += half * (shard.keys.take(place + half, mode="clip") <= keys)
-            size -= half
-        found = np.flatnonzero((size > 0) & (shard.keys.take(place, mode="clip") == keys))
-        return found, place[found]
+    def _map(self, shard: int) -> Shard:
+        """Map a shard for the rest of the task. Workers on one machine share its pages."""
+        if shard not in self._mapped:
+            folder = SparkFiles.getRootDirectory() if self._copied() else self._mount()
+            self._mapped[shard] = self._contents(pa.memory_map(f"{folder}/{self._file(shard)}"))
+        return self._mapped[shard]
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes if self.whole_keys else hashes.astype(np.uint32)
+    def _contents(self, file: pa.NativeFile) -> Shard:
+        with file:
+            batch = pa.ipc.open_file(file).get_batch(0)
+        *index, rows = (column.values.to_numpy() for column in batch.columns)
+        return Shard(*index, rows.reshape(-1, self.columns))
+
+    def _storage(self) -> tuple[fs.FileSystem, str]:
+        if mount := self._mount():
+            return fs.LocalFileSystem(use_mmap=True), mount
+        # What Hadoop calls s3a or s3n, Arrow calls s3.
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.folder))
 
     def _file(self, shard: int) -> str:
         return f"{self.name}-{shard:05}.arrow"

@@ -7,7 +7,9 @@ one to the count of its suffix, which gives Kneser-Ney's continuation counts, an
 the followers of its prefix. Tasks sum before they send, and n-grams are dealt by their own hash, so
 no word or context is hot. The task that sums a shard stores it as sorted hash arrays.
 
-Scoring maps those arrays into memory and shuffles nothing.
+To score, every machine maps those arrays into memory, and nothing is shuffled. The arrays grow with
+the corpus, so their size is checked first. Beyond what one machine can hold, each shard is mapped
+only by the tasks that answer the lookups routed to it, which gives the same scores.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -31,9 +33,11 @@ from fleetcast.llm.batches import (
     add_text_columns,
     map_batches,
     map_groups,
+    spare_name,
     text_blocks,
 )
 from fleetcast.llm.hash_arrays import HashArrays
+from fleetcast.llm.routed_lookups import Block, Excerpt, TextBlocks
 from fleetcast.llm.tables import require_new, store
 from fleetcast.llm.texts import NOT_SPACE, Texts
 from fleetcast.sources.storage import StoragePath
@@ -43,6 +47,8 @@ from fleetcast.workspace import new_folder, temporary_folder
 UNKNOWN, START, END, FIRST_WORD = range(4)
 # Discounts of the counts 0, 1, 2 and 3 or more for a corpus too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+# What one machine can keep in its page cache, for all its workers together.
+MAX_MAPPED_BYTES = 64 << 30
 
 _MANIFEST = "model.json"
 _BLOCK_BYTES = BATCH_BYTES * 5 // 4
@@ -54,9 +60,9 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 class LanguageModel:
     """The stored tables of a model, and the few numbers that belong to all of it."""
 
-    vocabulary: HashArrays
+    vocabulary: HashArrays | Excerpt
     """Number and count of each word."""
-    grams: tuple[HashArrays, ...]
+    grams: tuple[HashArrays | Excerpt, ...]
     """From unigrams up."""
     discounts: np.ndarray
     """Per order, what is taken from a count of 0, 1, 2, and 3 or more."""
@@ -64,6 +70,8 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct_tokens: int
+    routed: bool
+    """Whether the tables are too large for every machine to map them all."""
 
     def score(self, texts: Texts) -> Columns:
         """Each text's tokens, known tokens, and log10 probability under the base and the model."""
@@ -75,8 +83,7 @@ class LanguageModel:
         probability = np.full(len(at), 1 / (self.distinct_tokens + 1))
         total, spared = self.empty_context[0], self.discounts[0, 1:] @ self.empty_context[1:]
         for length, (table, discounts) in enumerate(zip(self.grams, self.discounts), 1):
-            ending_here = [np.roll(tokens, back) for back in reversed(range(length))]
-            count, *context = table.lookup(row_hashes(ending_here))
+            count, *context = table.lookup(_gram_hashes(tokens, length))
             kept = count[at] - discounts[np.minimum(count[at], 3)]
             mixed = (kept + spared * probability) / np.maximum(total, 1)
             probability = np.where(total > 0, mixed, probability)
@@ -95,6 +102,7 @@ def fit_language_model(
     *,
     folder: str | None = None,
     local_copies: bool = False,
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
     shard_grams: int = 800_000,
     text_col: str = "text",
 ) -> LanguageModel:
@@ -106,7 +114,8 @@ def fit_language_model(
 
     In a ``folder`` that has no model yet, it is kept for :func:`read_language_model`; without one
     it lasts until the application ends. Executors map the files of a mounted folder in place,
-    unless ``local_copies`` is set, which pays where the mount is slow at random reads.
+    unless ``local_copies`` is set, which pays where the mount is slow at random reads. No machine
+    maps or copies more than ``max_mapped_bytes``; lookups in larger tables go through a shuffle.
     """
     if order < 1:
         raise ValueError("the order of a model is at least 1")
@@ -130,7 +139,11 @@ def fit_language_model(
 
         sizes = [distinct, *[uses + n_texts] * (order - 1)]
         grams = [table(size, 5 if n < order else 1) for n, size in enumerate(sizes, 1)]
-        packets = map_batches(texts, _PACKET, partial(_count_grams, vocabulary, grams))
+        if _distribute_if_small(spark, [vocabulary], max_mapped_bytes):
+            packets = map_batches(texts, _PACKET, partial(_count_mapped, vocabulary, grams))
+        else:
+            blocks = _with_words(texts, vocabulary, scratch)
+            packets = blocks.map(_PACKET, lambda b: [_count_grams(b.texts, *b.excerpts, grams)])
         for length in range(order, 0, -1):
             dealt = _every_shard(packets, grams[length - 1])
             packets = map_groups(dealt, ["shard"], _PACKET, partial(_sum_shard, grams[:length]))
@@ -146,6 +159,7 @@ def fit_language_model(
         texts=n_texts,
         tokens=uses + n_texts,
         distinct_tokens=distinct + bool(n_texts),
+        routed=not _distribute_if_small(spark, grams, max_mapped_bytes),
     )
     # Written last, so that a fit which was stopped leaves nothing that counts as a model.
     StoragePath(spark, f"{folder}/{_MANIFEST}").write_text(_describe(model))
@@ -153,16 +167,18 @@ def fit_language_model(
 
 
 def read_language_model(
-    spark: SparkSession, folder: str, local_copies: bool = False
+    spark: SparkSession,
+    folder: str,
+    local_copies: bool = False,
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
 ) -> LanguageModel:
     """The model that :func:`fit_language_model` left in a folder, which may have moved since."""
     place = StoragePath(spark, folder)
     manifest = json.loads((place / _MANIFEST).read_text())
     words, *grams = (HashArrays(place.uri(), *table, local_copies) for table in manifest["tables"])
-    for table in (words, *grams):
-        table.distribute(spark)
+    routed = not _distribute_if_small(spark, [words, *grams], max_mapped_bytes)
     discounts, empty_context = (np.array(manifest[name]) for name in ("discounts", "empty_context"))
-    return LanguageModel(words, tuple(grams), discounts, empty_context, *manifest["totals"])
+    return LanguageModel(words, tuple(grams), discounts, empty_context, *manifest["totals"], routed)
 
 
 def add_text_probability(
@@ -174,7 +190,10 @@ def add_text_probability(
     the ``base_score`` of a unigram model with add-one-half smoothing. All unknown words are one
     token of the model. A null or empty text has only its end.
     """
-    scored = add_text_columns(docs, [text_col], _SCORES, model.score, _BLOCK_BYTES)
+    if model.routed:
+        scored = _score_routed(docs, model, text_col)
+    else:
+        scored = add_text_columns(docs, [text_col], _SCORES, model.score, _BLOCK_BYTES)
     return scored.withColumn("perplexity", F.pow(10.0, -scored.score / scored.n_tokens))
 
 
@@ -187,6 +206,43 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return (0.0, *estimates) if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _distribute_if_small(spark: SparkSession, tables: list[HashArrays], max_bytes: int) -> bool:
+    """Let every machine map ``tables``, if all files in their folder take at most ``max_bytes``."""
+    if small := StoragePath(spark, tables[0].folder).size() <= max_bytes:
+        for table in tables:
+            table.distribute(spark)
+    return small
+
+
+def _with_words(texts: DataFrame, vocabulary: HashArrays, folder: str) -> TextBlocks:
+    blocks = TextBlocks.of(texts, folder)
+    return blocks.consult([vocabulary], lambda block: [_word_hashes(block.texts)[0]])
+
+
+def _score_routed(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """Score each block of texts with just those entries of the model that it needs."""
+    order = len(model.grams)
+
+    def wanted_grams(block: Block) -> list[np.ndarray]:
+        tokens = _tokens(block.texts, block.excerpts[0], order)[0]
+        return [_gram_hashes(tokens, length) for length in range(1, order + 1)]
+
+    def score(block: Block) -> Iterator[Columns]:
+        words, *grams = block.excerpts
+        yield block.rows["key"], *replace(model, vocabulary=words, grams=grams).score(block.texts)
+
+    key, packed = spare_name(), spare_name()
+    digest = F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    texts = docs.select(digest.alias("key"), F.col(text_col).alias("text"))
+    with temporary_folder(docs.sparkSession, "lookups") as folder:
+        blocks = _with_words(texts, model.vocabulary, folder).consult(model.grams, wanted_grams)
+        scores = blocks.map(f"key binary, {_SCORES}", score).dropDuplicates(["key"])
+        names = scores.columns[1:]
+        scores = store(scores.select("key", F.struct(*names)).toDF(key, packed))
+    joined = docs.withColumn(key, digest).join(scores, key)
+    return joined.withColumns({name: F.col(packed)[name] for name in names}).drop(key, packed)
+
+
 def _describe(model: LanguageModel) -> str:
     tables = (model.vocabulary, *model.grams)
     return json.dumps(
@@ -206,7 +262,7 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def _tokens(texts: Texts, vocabulary: HashArrays, order: int) -> tuple[np.ndarray, ...]:
+def _tokens(texts: Texts, vocabulary: HashArrays | Excerpt, order: int) -> tuple[np.ndarray, ...]:
     """Numbers and word counts of all tokens, with starts before each text; and tokens per text."""
     hashes, words = _word_hashes(texts)
     bounds = bounds_of(words + order)
@@ -217,6 +273,11 @@ def _tokens(texts: Texts, vocabulary: HashArrays, order: int) -> tuple[np.ndarra
     return tokens, counts, words + 1
 
 
+def _gram_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each token."""
+    return row_hashes([np.roll(tokens, back) for back in reversed(range(length))])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for _, texts in text_blocks(batch["text"], _BLOCK_BYTES):
@@ -236,7 +297,6 @@ def _write_vocabulary(words: DataFrame, vocabulary: HashArrays, scratch: str) ->
     shard = F.shiftright(F.shiftrightunsigned("hash", 32) * vocabulary.shards, 32)
     dealt = _every_shard(words.withColumn("shard", shard.cast("int")), vocabulary)
     store(map_groups(dealt, ["shard"], "shard int", write), scratch)
-    vocabulary.distribute(words.sparkSession)
 
 
 def _every_shard(rows: DataFrame, table: HashArrays) -> DataFrame:
@@ -245,15 +305,19 @@ def _every_shard(rows: DataFrame, table: HashArrays) -> DataFrame:
     return rows.unionByName(shards.select(shards.id.cast("int").alias("shard")), True)
 
 
-def _count_grams(
+def _count_mapped(
     vocabulary: HashArrays, grams: list[HashArrays], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
         for _, texts in text_blocks(batch["text"], _BLOCK_BYTES):
-            tokens = _tokens(texts, vocabulary, len(grams))[0]
-            at = np.flatnonzero(tokens != START)
-            words = [tokens[at - back] for back in reversed(range(len(grams)))]
-            yield _packets(grams[-1], words, [np.ones(len(at), np.uint8)])
+            yield _count_grams(texts, vocabulary, grams)
+
+
+def _count_grams(texts: Texts, words: HashArrays | Excerpt, grams: list[HashArrays]) -> Columns:
+    tokens = _tokens(texts, words, len(grams))[0]
+    at = np.flatnonzero(tokens != START)
+    columns = [tokens[at - back] for back in reversed(range(len(grams)))]
+    return _packets(grams[-1], columns, [np.ones(len(at), np.uint8)])
 
 
 def _sum_shard(grams: list[HashArrays], group: pa.RecordBatch) -> Iterator[Columns]:
@@ -331,13 +395,11 @@ def _tally_counts(spark: SparkSession, grams: list[HashArrays]) -> list[tuple[in
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for length, table in enumerate(grams, 1):
                 if number < table.shards:
-                    shard = table.read(number)
+                    shard = table.open(number)
                     counts = shard.rows[:, 0].astype(np.int64)[shard.row_numbers]
                     by_count = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
                     yield np.array([[length, counts.sum(), *by_count]]).T
 
-    for table in grams:
-        table.distribute(spark)
     sums = ["total", "n1", "n2", "n3", "n4", "more"]
     schema = ", ".join(f"{name} long" for name in ["length", *sums])
     tallies = map_batches(spark.range(max(table.shards for table in grams)), schema, tally)

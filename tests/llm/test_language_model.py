@@ -74,8 +74,26 @@ def test_scores_equal_the_textbook_model(spark, order):
     assert sum(textbook.probability((*context, w)) for w in [*uses, "?"]) == pytest.approx(1)
 
 
-def test_a_model_of_no_texts_knows_nothing(spark):
-    model = fit_language_model(table(spark, []))
+def test_a_model_too_large_for_one_machine_scores_alike(spark, tmp_path, as_if_huge):
+    rng = random.Random(6)
+    texts = [prose(rng, rng.randrange(300)) for _ in range(600)] + [prose(rng, 60_000), *ODD_TEXTS]
+    docs = with_clashes(table(spark, texts + texts[:1] * 300), "key", "block", "table", "score")
+    train, folder = docs.where("doc_id % 4 > 0"), str(tmp_path / "model")
+    copied_before = spark.sparkContext.listFiles
+    routed = fit_language_model(
+        train, folder=folder, local_copies=True, max_mapped_bytes=0, shard_grams=4000
+    )
+    mapped = fit_language_model(train)
+    assert routed.routed and not mapped.routed
+    assert read_language_model(spark, folder, max_mapped_bytes=1000).routed
+    first, second = (in_order(add_text_probability(docs, model)) for model in (routed, mapped))
+    assert first == second
+    assert spark.sparkContext.listFiles == copied_before
+
+
+@pytest.mark.parametrize("max_mapped_bytes", [0, 1 << 30])
+def test_a_model_of_no_texts_knows_nothing(spark, max_mapped_bytes):
+    model = fit_language_model(table(spark, []), max_mapped_bytes=max_mapped_bytes)
     scored = in_order(add_text_probability(table(spark, [None, "a b"]), model))
     assert [row[2:6] for row in scored] == [(1, 0, 0.0, 0.0), (3, 0, 0.0, 0.0)]
     assert add_text_probability(table(spark, []), model).collect() == []
