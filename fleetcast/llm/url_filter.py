@@ -1,4 +1,4 @@
-"""URL verdicts from a few rules, carried along the links between hosts.
+"""URL verdicts from a few rules and lists of hosts, carried along the links between hosts.
 
 Hosts with allowed URLs seed trust, which flows along links as personalised PageRank. Hosts with
 blocked URLs seed distrust, which flows against the links, to the hosts that point at them. A URL
@@ -45,7 +45,10 @@ class Propagation:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    propagation: Propagation = Propagation(),
+    listed: DataFrame | None = None,
 ) -> DataFrame:
     """Judge each row of ``pages`` (page_id, url, html); other columns are ignored.
 
@@ -53,10 +56,13 @@ def judge_urls(
     fitting rule decides, and block wins a tie. A null URL, or one without ``://``, has an empty
     host and path and is allowed, as is a host that no seed reaches. Null HTML has no links.
     Repeated rows are judged alike. Rules are part of the plan, which suits up to some hundreds.
+
+    ``listed`` (host, verdict) is a table of trusted and blocked hosts, of any size. An entry acts
+    as a rule with an empty path. One with a null or empty host or a null verdict is ignored.
     """
-    hosts = rank_hosts(pages, rules, propagation).withColumnRenamed("verdict", "of_host")
+    hosts = rank_hosts(pages, rules, propagation, listed).withColumnRenamed("verdict", "of_host")
     urls = _apply_rules(pages.select("page_id", *split_url(F.col("url"))), rules)
-    return attach(urls, hosts, "host", spread_by="page_id").select(
+    return _overrule(attach(urls, hosts, "host", spread_by="page_id")).select(
         "page_id",
         "host",
         "path",
@@ -76,12 +82,16 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def rank_hosts(
-    pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    propagation: Propagation = Propagation(),
+    listed: DataFrame | None = None,
 ) -> DataFrame:
     """Trust, distrust and verdict of each host that a seed reaches, as a stored table.
 
     A host's seeds are the shares of allowed and of blocked among its ruled URLs, whether these
     were fetched or only linked to. Links within a host are ignored, and repeated ones count once.
+    The longest ``entry`` of ``listed`` that fits a host comes with its verdict, ``listed_as``.
     """
     own_host, _ = split_url(F.col("url"))
     links = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK))
@@ -89,12 +99,15 @@ def rank_hosts(
     own_and_linked = F.array_append(linked, pages.url)
     urls = pages.select(own_host.alias("origin"), F.explode(own_and_linked).alias("url"))
     ruled = _apply_rules(urls.select("origin", *split_url(F.col("url"))), rules)
-    tallies = [F.count_if(F.col("verdict") == kind).alias(kind) for kind in ("allow", "block")]
+    decision = ["host", "rule", "verdict"]
 
     with temporary_folder(pages.sparkSession, "hosts") as folder:
-        pairs = store(ruled.groupBy("origin", "host").agg(*tallies), folder).where("host != ''")
-        flows = _flows(pairs.where("origin != '' AND origin != host"), folder)
-        waves = [store(_seeds(pairs), folder)]
+        pairs = store(ruled.groupBy("origin", *decision).count(), folder).where("host != ''")
+        between_hosts = pairs.where("origin != '' AND origin != host").select("origin", "host")
+        flows = _flows(between_hosts.distinct(), folder)
+        entries = _fitting_entries(pairs.select("host").distinct(), listed, folder)
+        tallies = pairs.groupBy(decision).agg(F.sum("count").alias("urls"))
+        waves = [store(_seeds(_overrule(tallies.join(entries, "host", "left"))), folder)]
         while len(waves) <= propagation.steps and not waves[-1].isEmpty():
             passed_on = F.sum(F.col("mass") * F.col("share") * propagation.damping)
             arrivals = flows.join(waves[-1], ["kind", "host"]).groupBy("kind", "to").agg(passed_on)
@@ -107,7 +120,7 @@ def rank_hosts(
         hosts = reduce(DataFrame.unionByName, waves).groupBy("host").agg(*held)
         suspicion = hosts.distrust / (hosts.distrust + hosts.trust + propagation.benefit_of_doubt)
         verdict = F.when(suspicion > propagation.threshold, "block").otherwise("allow")
-        return store(hosts.withColumn("verdict", verdict))
+        return store(hosts.withColumn("verdict", verdict).join(entries, "host", "left"))
 
 
 def _apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -126,12 +139,43 @@ def _apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
 
-def _seeds(pairs: DataFrame) -> DataFrame:
-    ruled = F.sum("allow") + F.sum("block")
-    shares = pairs.groupBy("host").agg(
-        F.try_divide(F.sum("allow"), ruled).alias("trust"),
-        F.try_divide(F.sum("block"), ruled).alias("distrust"),
-    )
+def _fitting_entries(hosts: DataFrame, listed: DataFrame | None, folder: str) -> DataFrame:
+    """For each host that is listed, or lies below a listed one: the ``entry`` and ``listed_as``."""
+    if listed is None:
+        blank = F.lit(None).cast("string")
+        return hosts.withColumns({"entry": blank, "listed_as": blank}).where(F.lit(False))
+    entry = F.translate("host", ascii_uppercase, ascii_lowercase).alias("entry")
+    refusal = F.raise_error(F.concat(F.lit("a listed host must allow or block, not "), "verdict"))
+    verdict = F.when(F.col("verdict").isin("allow", "block"), F.col("verdict")).otherwise(refusal)
+    usable = listed.where("host != '' AND verdict IS NOT NULL")
+    entries = store(usable.groupBy(entry).agg(F.max(verdict).alias("listed_as")), folder)
+
+    deepest = entries.agg(F.max(F.size(F.split("entry", r"\.")))).first()[0] or 1
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(deepest)))
+    by_depth = hosts.select("host", F.explode(depths).alias("depth"))
+    parents = store(by_depth.selectExpr("host", "substring_index(host, '.', -depth) entry"), folder)
+    fitting = attach(parents, entries, "entry", spread_by="host").dropna(subset="listed_as")
+    longest = [F.max_by(name, F.length("entry")).alias(name) for name in entries.columns]
+    return store(fitting.groupBy("host").agg(*longest), folder)
+
+
+def _overrule(urls: DataFrame) -> DataFrame:
+    """Let the ``entry`` of a URL's host decide if it is longer than the ``rule``."""
+
+    def ranked(rule: str, verdict: str) -> Column:
+        fields = {"length": F.length(rule), "verdict": F.col(verdict), "rule": F.col(rule)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    longest = F.greatest(ranked("rule", "verdict"), ranked("entry", "listed_as"))
+    return urls.withColumns({"rule": longest.rule, "verdict": longest.verdict})
+
+
+def _seeds(tallies: DataFrame) -> DataFrame:
+    def share(verdict: str) -> Column:
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("urls"))) / F.sum("urls")
+
+    per_host = tallies.dropna(subset="verdict").groupBy("host")
+    shares = per_host.agg(share("allow").alias("trust"), share("block").alias("distrust"))
     return shares.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0")
 
 

@@ -11,6 +11,7 @@ from tests.helpers import physical_plan, rows
 from tests.llm.corpus import with_clashes
 
 PAGES = "page_id long, url string, html string"
+LISTED = "host string, verdict string"
 SEEDS = [Rule("allow", "good.test"), Rule("block", "bad.test")]
 
 
@@ -64,6 +65,32 @@ def test_ranks_equal_the_power_series(spark):
         assert [value for _, value in rows(judged, "page_id", kind)] == pytest.approx(expected)
 
 
+def test_a_table_of_hosts_acts_as_rules_without_paths(spark, as_if_huge):
+    entries = [("bad.test", "block"), ("ok.bad.test", "allow"), ("org", "allow")]
+    entries += [("both.test", "allow"), ("both.test", "block"), ("ok.bad.test", "allow")]
+    odd = [(None, "block"), ("", "block"), ("free.test", None), ("BAD.test", "block")]
+    listed = with_clashes(spark.createDataFrame(entries[1:] + odd, LISTED), "entry", "depth")
+    rules = [Rule("allow", "bad.test", "/open/"), Rule("block", "org", "/")]
+    hosts = ["bad.test", "a.ok.bad.test", "notbad.test", "both.test", "x.org", "free.test"]
+    urls = [f"http://{host}{path}" for host in hosts for path in ("", "/", "/open/1")]
+    urls += [None, f"http://{'a.' * 50_000}bad.test/"]
+    records = [*((n, url, None) for n, url in enumerate(urls)), page(99, "spam.test", "m.bad.test")]
+    pages = spark.createDataFrame(records, PAGES)
+
+    judged = rows(judge_urls(pages, rules, listed=listed))
+    as_rules = [Rule(verdict, host, "") for host, verdict in entries]
+    assert judged == rows(judge_urls(pages, rules + as_rules))
+    assert [row[3:5] for row in judged[-2:]] == [("bad.test", "block"), (None, "block")]
+
+
+def test_a_list_with_an_unknown_verdict_is_refused(spark):
+    pages = spark.createDataFrame([page(0, "bad.test")], PAGES)
+    listed = spark.createDataFrame([("bad.test", "deny")], LISTED)
+    with pytest.raises(Exception, match="must allow or block, not deny"):
+        judge_urls(pages, [], listed=listed)
+    assert rows(judge_urls(pages, [], listed=listed.limit(0)), "verdict") == [("allow",)]
+
+
 def test_block_wins_a_tie_and_no_pages_give_no_verdicts(spark):
     pages = spark.createDataFrame([page(None, "bad.test")], PAGES)
     assert rows(judge_urls(pages, [*SEEDS, Rule("allow", "bad.test")]), "verdict") == [("block",)]
