@@ -42,3 +42,10 @@ def test_large_types_take_turns_and_get_the_same_models(spark, readings, tmp_pat
         in_turns = segments.fit_segment_models(training, variants)
     assert events == [1, "done"] * 4
     assert_same(*(segments.score_segments(training.rows, m, [1, 2]) for m in (in_turns, together)))
+
+
+def test_the_rows_that_fits_share_are_cached_in_serialized_form(readings, tmp_path):
+    levels, wanted = [], [(19, segments.Variant("only", STUMP))]
+    training = plain_training_set(readings, tmp_path)
+    segments.fit_each(training, wanted, lambda fit: levels.append(fit.rows.storageLevel))
+    assert [(level.useMemory, level.deserialized) for level in levels] == [(True, False)]
