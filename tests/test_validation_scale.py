@@ -30,3 +30,12 @@ def test_the_months_of_a_large_backtest_take_turns(spark, odd_dir, events, monke
     monkeypatch.setattr(validation, "_backtest_month", slow_job(events, spark.range(1)))
     assert validation.backtest(data_folder.hourly(spark, odd_dir)).count() == 3
     assert events == ["start", "end"] * 3
+
+
+def test_the_methods_of_a_large_comparison_take_turns(spark, odd_dir, events, monkeypatch):
+    job = slow_job(events, Outcome(data_folder.drafts(spark, odd_dir), {}))
+    for plan in ("monthly_model", "type_models", "device_series", "hour_profile"):
+        monkeypatch.setattr(f"fleetcast.plans.{plan}.forecast", job)
+    readers = (data_folder.hourly, data_folder.raw, data_folder.devices)
+    validation.compare_methods(*(read(spark, odd_dir) for read in readers))
+    assert events == ["start", "end"] * 6
