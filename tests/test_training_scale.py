@@ -24,6 +24,11 @@ def readings(spark):
     return spark.createDataFrame(numbered(fleet))
 
 
+def test_training_tasks_do_not_grow_with_the_input(spark):
+    assert boosting.task_count(spark, 40_000) == 2
+    assert boosting.task_count(spark, 10**8) == 400
+
+
 def test_large_types_take_turns_and_get_the_same_models(spark, readings, tmp_path, monkeypatch):
     training = plain_training_set(readings, tmp_path)
     variants = segments.seed_variants(STUMP, [1, 2])
