@@ -54,3 +54,18 @@ def test_the_rows_that_fits_share_are_cached_in_serialized_form(readings, tmp_pa
     training = plain_training_set(readings, tmp_path)
     segments.fit_each(training, wanted, lambda fit: levels.append(fit.rows.storageLevel))
     assert [(level.useMemory, level.deserialized) for level in levels] == [(True, False)]
+
+
+def test_the_stages_of_a_run_share_one_shuffle_per_type(spark, readings, tmp_path, monkeypatch):
+    shuffled = []
+
+    def counted(labelled, key, row_count):
+        shuffled.append(row_count)
+        return boosting.lay_out(labelled, key, row_count)
+
+    monkeypatch.setattr(training_set, "lay_out", counted)
+    with unless_set(spark, FEW_ROWS_AT_ONCE):
+        staged = train_in_stages(str(tmp_path), readings, replace(STUMP, trees=2), stages=2)
+    assert shuffled == [40, 40]
+    stored = rows(staged.store.catalog(), "device_type", "model", "run_no")
+    assert stored == [(key, f"stage_{stage}", 1) for key in (7, 19) for stage in (1, 2)]
