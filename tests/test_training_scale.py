@@ -49,6 +49,13 @@ def test_large_types_take_turns_and_get_the_same_models(spark, readings, tmp_pat
     assert_same(*(segments.score_segments(training.rows, m, [1, 2]) for m in (in_turns, together)))
 
 
+def test_features_are_cleaned_up_to_the_largest_float_without_a_slow_remainder(spark):
+    row = spark.sql("SELECT 3.4028235677973362E38D a, 3.4028235677973366E38D b, -1e39D c")
+    features = boosting.sanitize_features(row.columns)
+    assert rows(row.select(features)) == [([float(2**128 - 2**104), 0, 0],)]
+    assert "%" not in str(features)
+
+
 def test_the_rows_that_fits_share_are_cached_in_serialized_form(readings, tmp_path):
     levels, wanted = [], [(19, segments.Variant("only", STUMP))]
     training = plain_training_set(readings, tmp_path)
