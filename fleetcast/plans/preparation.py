@@ -11,6 +11,7 @@ from fleetcast.operators import rollups
 from fleetcast.operators.selection import latest_rows, null_non_finite, present
 from fleetcast.operators.weather import attach_weather, nearest_sites
 from fleetcast.plans.outcome import log, report
+from fleetcast.session import SORTED_SCAN_SETTINGS, unless_set
 from fleetcast.sources import deliveries, tables
 from fleetcast.sources.keyed_table import KeyedTable
 from fleetcast.sources.sinks import protect_inputs, write_csv, write_table
@@ -141,10 +142,11 @@ def _hourly_from_raw(
 
 def _store_splits(readings: DataFrame, store: str, set_aside: str) -> list[DataFrame]:
     usable = F.col("period").isin(*schema.PERIODS) & F.col("device_type").isNotNull()
-    return run_together(
-        readings.sparkSession,
-        [
-            lambda: write_table(readings.where(usable), store, ["period", "device_type"]),
-            lambda: write_table(readings.where(~usable.eqNullSafe(True)), set_aside),
-        ],
-    )
+    with unless_set(readings.sparkSession, SORTED_SCAN_SETTINGS):
+        return run_together(
+            readings.sparkSession,
+            [
+                lambda: write_table(readings.where(usable), store, ["period", "device_type"]),
+                lambda: write_table(readings.where(~usable.eqNullSafe(True)), set_aside),
+            ],
+        )
