@@ -27,3 +27,10 @@ def test_splitting_sorts_a_large_table_in_small_shares(spark, large_source, tmp_
     stored = preparation.split(spark, large_source, f"{tmp_path}/store", f"{tmp_path}/aside")
     assert len(stored.inputFiles()) == 6
     assert stored.count() == 240
+
+
+def test_merging_sorts_a_large_batch_in_small_shares(spark, large_source, tmp_path):
+    table = preparation.current_readings(spark, f"{tmp_path}/table")
+    table.merge(spark.read.parquet(large_source).withColumn("task", F.spark_partition_id()))
+    assert table.read().select("task").distinct().count() == 6
+    assert table.read().count() == 240
