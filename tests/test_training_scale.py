@@ -49,6 +49,14 @@ def test_large_types_take_turns_and_get_the_same_models(spark, readings, tmp_pat
     assert_same(*(segments.score_segments(training.rows, m, [1, 2]) for m in (in_turns, together)))
 
 
+def test_each_feature_is_stored_in_a_column_of_its_own(readings, tmp_path):
+    training = plain_training_set(readings, tmp_path)
+    stored = pq.read_schema(next(tmp_path.rglob("part-*.parquet")))
+    assert [str(kind) for kind in stored.types].count("float") == len(training.features)
+    expected = readings.select("row_id", boosting.sanitize_features(training.features))
+    assert rows(training.rows, "row_id", "features") == rows(expected)
+
+
 def test_features_are_cleaned_up_to_the_largest_float_without_a_slow_remainder(spark):
     row = spark.sql("SELECT 3.4028235677973362E38D a, 3.4028235677973366E38D b, -1e39D c")
     features = boosting.sanitize_features(row.columns)
