@@ -15,6 +15,17 @@ def readings(spark):
     return spark.createDataFrame(numbered(history(1, 19, "2025-03-01", 240, 1)))
 
 
+def test_windows_over_many_readings_get_more_tasks_but_no_further_shuffle(readings):
+    features = windows.SHORT_WINDOWS[:2]
+    few, many = (
+        windows.window_pieces(readings, features, windows.plan_histories(readings, features, count))
+        for count in (240, 10**7)
+    )
+    assert physical_plan(many).count("Exchange") == 1
+    assert many.rdd.getNumPartitions() == 40
+    assert_same(many, few)
+
+
 @pytest.fixture
 def large_source(spark, readings, tmp_path):
     """Files that weigh 96 MB, since Spark counts 4 MB for opening each, and one core to read."""
