@@ -1,14 +1,16 @@
 """Tree jobs store and read only the features that they go on to use."""
 
+import re
 from dataclasses import replace
 
 import pytest
 
+from fleetcast.models import boosting, segments
 from fleetcast.models.training_set import TrainingSet
 from fleetcast.plans import type_models
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 from tests.odd_fleet import history, numbered
-from tests.test_trees import TINY
+from tests.test_trees import TINY, plain_training_set
 
 STUMP = replace(TINY, trees=1, leaves=2)
 RECIPE = type_models.TYPE_MODEL.with_trees(STUMP)
@@ -37,3 +39,15 @@ def stored(monkeypatch):
 def test_out_of_fold_scoring_stores_no_future_features(readings, stored):
     assert type_models.score_out_of_fold(readings, RECIPE).count() == 10
     assert stored == [("train", 10)]
+
+
+def test_scoring_reads_only_the_features_that_the_trees_test(readings, tmp_path):
+    training = plain_training_set(readings, tmp_path)
+    model = boosting.fit_trees(training.learner_input(19), STUMP)
+    models = {19: {variant.name: model for variant in RECIPE.variants}}
+    labelled = training.rows.where("period = 'train'")
+    from_all = rows(boosting.predict(model, boosting.with_vectors(labelled)), "x2", "prediction")
+    held_out = segments.out_of_fold(training, models)
+    for scored in (held_out, segments.score_segments(labelled, models, RECIPE.seeds)):
+        assert len(set(re.findall(r"(feature_\w+)#", physical_plan(scored)))) == 1
+        assert rows(scored, "x2", "prediction") == from_all
