@@ -8,6 +8,8 @@ import pytest
 from fleetcast.models import boosting, segments
 from fleetcast.models.training_set import TrainingSet
 from fleetcast.plans import type_models
+from fleetcast.streaming import scoring
+from fleetcast.streaming.replay import replay
 from tests.helpers import physical_plan, rows
 from tests.odd_fleet import history, numbered
 from tests.test_trees import TINY, plain_training_set
@@ -51,3 +53,24 @@ def test_scoring_reads_only_the_features_that_the_trees_test(readings, tmp_path)
     for scored in (held_out, segments.score_segments(labelled, models, RECIPE.seeds)):
         assert len(set(re.findall(r"(feature_\w+)#", physical_plan(scored)))) == 1
         assert rows(scored, "x2", "prediction") == from_all
+
+
+def test_a_stream_scores_each_type_without_storing_features(spark, tmp_path, stored, monkeypatch):
+    fleet = [
+        *history(1, 19, "2025-04-21", 12, 24, x2=0.25),
+        *history(2, 7, "2025-04-21", 13, 24, x2=-0.5),
+        *history(3, 11, "2025-04-30", 4, 24),
+    ]
+    hourly, write_table, written = spark.createDataFrame(numbered(fleet)), scoring.write_table, []
+
+    def watched(table, path):
+        written.extend(table.columns)
+        return write_table(table, path)
+
+    monkeypatch.setattr(scoring, "write_table", watched)
+    scoring.train_scorer(hourly, f"{tmp_path}/scorer", STUMP)
+    assert stored == [("train", 20)]
+    job = scoring.ModelForecast(spark, f"{tmp_path}/stream", f"{tmp_path}/scorer")
+    forecast = replay(job, [hourly])
+    assert rows(forecast, "device_id", "scored_rows", "prediction") == [(1, 2, 0.25), (2, 3, 0)]
+    assert "features" not in written
