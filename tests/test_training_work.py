@@ -7,7 +7,7 @@ import pytest
 
 from fleetcast.models import boosting, segments
 from fleetcast.models.training_set import TrainingSet
-from fleetcast.plans import type_models
+from fleetcast.plans import type_models, validation
 from fleetcast.streaming import scoring
 from fleetcast.streaming.replay import replay
 from tests.helpers import physical_plan, rows
@@ -74,3 +74,9 @@ def test_a_stream_scores_each_type_without_storing_features(spark, tmp_path, sto
     forecast = replay(job, [hourly])
     assert rows(forecast, "device_id", "scored_rows", "prediction") == [(1, 2, 0.25), (2, 3, 0)]
     assert "features" not in written
+
+
+def test_an_error_curve_stores_no_features_of_the_test_period(readings, stored):
+    curve = validation.error_curve(readings, RECIPE)
+    assert rows(curve, "tree_count", "train_rows", "valid_rows") == [(1, 10, 21)]
+    assert stored == [("train", 10), ("valid", 21)]
