@@ -32,7 +32,7 @@ def nodes(model):
     return model.toDebugString.splitlines()[1:]
 
 
-@pytest.mark.parametrize(("loss", "weight"), [("absolute", "weight")])
+@pytest.mark.parametrize(("loss", "weight"), [("absolute", "weight"), ("squared", None)])
 def test_a_fit_computes_each_row_once_and_gets_the_same_trees(counted, loss, weight, monkeypatch):
     labelled, computed = counted
     arguments = labelled, replace(SMALL, loss=loss), weight, boosting.LabelScale(0.9, 0.1)
