@@ -57,6 +57,14 @@ def test_each_feature_is_stored_in_a_column_of_its_own(readings, tmp_path):
     assert rows(training.rows, "row_id", "features") == rows(expected)
 
 
+def test_a_feature_with_few_values_is_stored_as_a_dictionary(readings, tmp_path):
+    plain_training_set(readings, tmp_path)
+    parts = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    largest = max(parts, key=lambda part: part.num_rows)
+    constant = largest.schema.names.index("feature_device_type")
+    assert largest.row_group(0).column(constant).has_dictionary_page
+
+
 def test_features_are_cleaned_up_to_the_largest_float_without_a_slow_remainder(spark):
     row = spark.sql("SELECT 3.4028235677973362E38D a, 3.4028235677973366E38D b, -1e39D c")
     features = boosting.sanitize_features(row.columns)
