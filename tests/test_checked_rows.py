@@ -6,7 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetcast.models import boosting
+from fleetcast.models import boosting, checked_rows, segments
+from fleetcast.models.training_set import ROWS_AT_ONCE_SETTING, Segment, TrainingSet
+from fleetcast.session import unless_set
 from fleetcast.settings import TreeSettings
 
 SMALL = TreeSettings(trees=2, rate=0.3, leaves=3, min_leaf_rows=2, bins=8)
@@ -52,3 +54,27 @@ def test_overlapping_fits_share_their_rows_until_the_last_has_ended(counted):
     assert computed.value == ROWS
     boosting.fit_trees(labelled, replace(SMALL, trees=1), "weight")
     assert computed.value == 2 * ROWS
+
+
+def test_fits_that_take_turns_share_their_rows_and_keep_a_single_copy(spark, counted):
+    labelled, computed = counted
+    labelled = labelled.selectExpr("*", "weight AS sample_weight", "int(weight) AS fold")
+    training = TrainingSet(labelled, ("a", "b"), {7: Segment(ROWS, 0, ROWS)}, held={7: labelled})
+    settings = replace(SMALL, loss="absolute")
+    variants = [*segments.seed_variants(settings, [1, 2, 3]), segments.fold_variants(settings)[1]]
+    scale = boosting.label_scale(labelled, settings, "sample_weight")
+    for_the_trial, computed.value = computed.value, 0
+    fits, states = [], []
+
+    def note(fit):
+        fits.append(fit)
+        states.append((computed.value, *checked_rows._in_use))
+
+    with unless_set(spark, {ROWS_AT_ONCE_SETTING: str(ROWS)}):
+        segments.fit_each(training, [(7, variant) for variant in variants], note)
+    assert [state[0] for state in states[:3]] == [for_the_trial] * 3
+    assert [len(held) for _, *held in states] == [1] * 4
+    assert not any(table.storageLevel.useMemory for _, table in states)
+    for fit in fits:
+        alone = boosting.fit_trees(fit.rows, fit.variant.settings, "sample_weight", scale)
+        assert nodes(fit.model) == nodes(alone)
